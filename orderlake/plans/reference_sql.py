@@ -212,7 +212,17 @@ FROM (SELECT DISTINCT order_status AS status_id FROM silver_orders WHERE order_s
 FACT_ORDERS_SQL = _fact(_HOLIDAYS_ALL)
 FACT_ORDERS_ONE_HOLIDAY_SQL = _fact(_HOLIDAYS_ONE)
 
-# The one-holiday fact as a named expression, for reports built on it.
+
+
+def _as_cte(sql: str) -> str:
+    return sql.replace("WITH " + LAYER_CTES + ",", "WITH ", 1)
+
+
+# Gold tables as named expressions, for queries built on them: ``fact`` is the
+# one-holiday order fact, ``fact_all`` the fact with holiday repeats and
+# ``dim_date_all`` the date dimension with holiday repeats.
 FACT_CTES = f"""{LAYER_CTES},
-fact AS ({FACT_ORDERS_ONE_HOLIDAY_SQL.replace("WITH " + LAYER_CTES + ",", "WITH ", 1)})
+fact AS ({_as_cte(FACT_ORDERS_ONE_HOLIDAY_SQL)}),
+fact_all AS ({_as_cte(FACT_ORDERS_SQL)}),
+dim_date_all AS ({_as_cte(DIM_DATE_SQL)})
 """

@@ -175,7 +175,16 @@ class EmptySampleError(RuntimeError):
 
 
 def related_sample_parts(raw: RawTables, n: int | None = DEFAULT_SAMPLE_LIMIT) -> dict[str, DataFrame]:
-    """The three parts of a referentially consistent sample, in bronze form."""
+    """The three parts of a referentially consistent sample, in bronze form.
+
+    With ``n`` None nothing is sampled and the parts are the whole bronze tables.
+    """
+    if n is None:
+        return {
+            "orders": bronze.build_bronze_orders(raw.orders()),
+            "customers": bronze.build_bronze_customers(raw.customers()),
+            "order_items": bronze.build_bronze_order_items(raw.order_items()),
+        }
     first = build_first_rows(raw.orders(), raw.landed_files(), n)
     orders = first.select(
         *ORDER_COLUMNS,

@@ -30,19 +30,16 @@ def build_session(master: str | None = None, app_name: str = "orderlake", conf:
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (as in a local test), ``fallback`` is set as the
-    checkpoint folder; without either, this fails rather than guess a
-    machine-local path.
+    When the session names none, ``fallback`` is used if given, else a
+    ``_checkpoints`` folder under the session's ``spark.sql.warehouse.dir``;
+    either is set on the session so that ``DataFrame.checkpoint`` writes there.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set; pass a shared folder")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    if not current:
+        current = fallback or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.conf.set("spark.checkpoint.dir", current)
+    spark.sparkContext.setCheckpointDir(current)
+    return current
 
 
 def work_dir(spark: SparkSession, name: str, fallback: str | None = None) -> str:

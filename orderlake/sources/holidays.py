@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,27 +149,26 @@ def fetch_payloads(
     timeout that fails on an HTTP error. Each action fetches again, so stage
     the result before using it twice.
     """
-    years = list(range(start_year, end_year + 1))
-    get = fetch or _http_get(timeout)
+    years = end_year - start_year + 1
+    get = fetch
     template = url_template
 
-    def fetch_partition(rows: Iterator) -> Iterator:
-        for row in rows:
-            url = template.format(year=row[0])
-            yield (row[0], url, get(url))
-
-    rdd = spark.sparkContext.parallelize([(y,) for y in years], max(1, len(years)))
-    return spark.createDataFrame(rdd.mapPartitions(fetch_partition), PAYLOAD_SCHEMA)
-
-
-def _http_get(timeout: float) -> Callable[[str], str]:
-    def get(url: str) -> str:
+    def fetch_years(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import urllib.request
 
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.read().decode("utf-8")
+        def http_get(url: str) -> str:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                return resp.read().decode("utf-8")
+
+        for pdf in batches:
+            rows = []
+            for year in pdf["id"].tolist():
+                url = template.format(year=int(year))
+                rows.append((int(year), url, (get or http_get)(url)))
+            yield pd.DataFrame(rows, columns=["year", "url", "body"])
 
-    return get
+    ids = spark.range(start_year, end_year + 1, 1, max(1, years))
+    return ids.mapInPandas(fetch_years, PAYLOAD_SCHEMA)
 
 
 def payload_check(payloads: DataFrame) -> DataFrame:

@@ -158,3 +158,21 @@ def test_sample_has_no_orphans_and_grows_with_n(spark, sf001):
     assert orphans.where(F.col("order_id").isNotNull()).count() == 0
     for part in small:
         assert large[part].count() >= small[part].count()
+
+
+def test_holiday_source_fetches_one_response_per_year(spark, tmp_path):
+    # Responses are made-up files served from the local file system.
+    for year in (2016, 2017):
+        (tmp_path / f"{year}.json").write_text(json.dumps([{"date": f"{year}-01-01", "name": "Ano Novo", "type": "national"}]))
+    from orderlake.sources.holidays import fetch_payloads
+
+    template = "file://" + str(tmp_path) + "/{year}.json"
+
+    def read(url):
+        with open(url[len("file://"):]) as f:
+            return f.read()
+
+    payloads = fetch_payloads(spark, 2016, 2017, template, fetch=read)
+    rows = sorted((r.year, r.url.endswith(f"{r.year}.json")) for r in payloads.collect())
+    assert rows == [(2016, True), (2017, True)]
+    assert bronze.build_bronze_holidays(payloads).count() == 2

@@ -28,6 +28,7 @@ from orderlake.plans.silver import (
     type_order_items,
     type_orders,
 )
+from orderlake.session import checkpoint_dir
 from orderlake.sources.tables import CUSTOMER_COLUMNS, ITEM_COLUMNS, KIND_COLUMNS, ORDER_COLUMNS
 from orderlake.streaming.keyed import CandidateTable, LatestTable
 
@@ -123,9 +124,9 @@ class OrderUpsert:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         rows = _bronze("orders", batch)
-        before = self.alerts.current().select("order_id")
-        self.orders.append(rows, batch_id)
         touched = rows.select("order_id").distinct()
+        before = self.alerts.current_for(touched, before_batch=batch_id).select("order_id")
+        self.orders.append(rows, batch_id)
         now = self.current_alerts(self.orders.current_for(touched))
         # New or still-active alerts of touched orders, and withdrawals of alerts they no longer meet.
         withdrawn = (
@@ -223,6 +224,20 @@ def tag_kind(lines: DataFrame, kind: str) -> DataFrame:
     return lines.select(*cols)
 
 
+def daily_figures(fact: DataFrame, sign: int) -> DataFrame:
+    """Per purchase date: orders, delivered, late and value of fact rows, times ``sign``."""
+    return (
+        fact.where(F.col("purchase_date_id").isNotNull())
+        .groupBy(F.col("purchase_date_id").alias("purchase_date"))
+        .agg(
+            (F.count(F.lit(1)) * sign).alias("orders"),
+            (F.count_if("is_delivered") * sign).alias("delivered_orders"),
+            (F.count_if("is_late") * sign).alias("late_orders"),
+            (F.sum("total_value") * sign).alias("total_value"),
+        )
+    )
+
+
 @dataclass
 class FactUpkeep:
     """The one-holiday order fact and its daily metrics, kept current from a
@@ -231,7 +246,8 @@ class FactUpkeep:
     Per batch: candidates are appended to the three silver tables, the orders
     the batch touched are found (its orders, the orders of its items, and the
     orders of its customers), only their fact rows are recomputed and upserted,
-    and only the purchase days those orders left or entered are re-aggregated.
+    and the daily table is corrected by the difference between those orders'
+    new and previous rows, so its work grows with the batch, not the table.
     """
 
     spark: SparkSession
@@ -239,6 +255,7 @@ class FactUpkeep:
     holidays: DataFrame
 
     def __post_init__(self):
+        checkpoint_dir(self.spark)
         self.tables = candidate_tables(self.spark, self.root)
         self.fact = LatestTable(self.spark, f"{self.root}/fact", _fact_schema(), ["order_id"], deleted="removed")
         self.daily = LatestTable(self.spark, f"{self.root}/daily", DAILY_SCHEMA, ["purchase_date"], deleted="empty")
@@ -260,38 +277,41 @@ class FactUpkeep:
         by_kind = {k: _bronze(k, batch.where(F.col("kind") == k)) for k in KIND_COLUMNS}
         for k, rows in by_kind.items():
             self.tables[k].append(rows, batch_id)
-        orders_now = self.tables["orders"].current()
+        # Orders of changed customers: any order line ever naming them (a superset is harmless).
+        changed_customers = by_kind["customers"].select("customer_id").distinct()
+        via_customers = (
+            self.tables["orders"].candidates().join(changed_customers, "customer_id", "left_semi").select("order_id")
+        )
         touched = (
             by_kind["orders"].select("order_id")
             .unionByName(by_kind["order_items"].select("order_id"))
-            .unionByName(
-                orders_now.join(by_kind["customers"].select("customer_id").distinct(), "customer_id", "left_semi").select("order_id")
-            )
+            .unionByName(via_customers)
             .distinct()
+            .checkpoint()
         )
-        old_days = self.fact.current().join(touched, "order_id", "left_semi").select("purchase_date_id")
-        o = type_orders(orders_now.join(touched, "order_id", "left_semi"))
-        items = type_order_items(self.tables["order_items"].current_for(touched.select("order_id")))
+        # Daily figures of the touched orders as they were before this batch, taken
+        # out below; read from rows written before the batch, so a replay is exact.
+        old = daily_figures(self.fact.current_for(touched, before_batch=batch_id), -1)
+        o = type_orders(self.tables["orders"].current_for(touched))
+        items = type_order_items(self.tables["order_items"].current_for(touched))
         customers = type_customers(self.tables["customers"].current_for(o.select("customer_id").distinct()))
         fact = build_fact_orders(o, customers, items, self.holidays, one_holiday_per_date=True)
         self.fact.upsert(fact.withColumn("removed", F.lit(False)), batch_id)
-        days = old_days.unionByName(fact.select("purchase_date_id")).where(F.col("purchase_date_id").isNotNull()).distinct()
-        current = self.fact.current().join(days, "purchase_date_id", "left_semi")
-        per_day = current.groupBy(F.col("purchase_date_id").alias("purchase_date")).agg(
-            F.count(F.lit(1)).alias("orders"),
-            F.count_if("is_delivered").alias("delivered_orders"),
-            F.count_if("is_late").alias("late_orders"),
-            F.sum("total_value").alias("total_value"),
+        delta = (
+            old.unionByName(daily_figures(self.fact.batch(batch_id), 1))
+            .groupBy("purchase_date")
+            .agg(*[F.sum(c).alias(c) for c in ("orders", "delivered_orders", "late_orders", "total_value")])
         )
-        emptied = days.join(per_day, days["purchase_date_id"] == per_day["purchase_date"], "left_anti").select(
-            F.col("purchase_date_id").alias("purchase_date"),
-            F.lit(0).cast("long").alias("orders"),
-            F.lit(0).cast("long").alias("delivered_orders"),
-            F.lit(0).cast("long").alias("late_orders"),
-            F.lit(0.0).alias("total_value"),
-            F.lit(True).alias("empty"),
+        before = self.daily.current_for(delta.select("purchase_date"), before_batch=batch_id)
+        b = before.select("purchase_date", *[F.col(c).alias(f"_{c}") for c in ("orders", "delivered_orders", "late_orders", "total_value")])
+        summed = delta.join(b, "purchase_date", "left").select(
+            "purchase_date",
+            *[
+                (F.col(c) + F.coalesce(F.col(f"_{c}"), F.lit(0))).alias(c)
+                for c in ("orders", "delivered_orders", "late_orders", "total_value")
+            ],
         )
-        self.daily.upsert(per_day.withColumn("empty", F.lit(False)).unionByName(emptied), batch_id)
+        self.daily.upsert(summed.withColumn("empty", F.col("orders") == 0), batch_id)
 
     def fact_orders(self) -> DataFrame:
         return self.fact.current()

@@ -80,11 +80,28 @@ class LatestTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         rows.select(*self.schema.fieldNames()).write.mode("append").parquet(f"{self.root}/{BATCH}={batch_id}")
 
-    def current(self) -> DataFrame:
-        rows = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])).parquet(self.root)
+    def _rows(self, before_batch: int | None) -> DataFrame:
+        schema = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
+        rows = self.spark.read.schema(schema).parquet(self.root)
+        return rows if before_batch is None else rows.where(F.col(BATCH) < before_batch)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
         # A batch replayed after a restart writes equal rows again, so any row of the latest batch will do.
         order = [F.col(BATCH).desc()] + [F.col(c).asc_nulls_last() for c in self.schema.fieldNames() if c not in self.keys]
         latest = keep_first(rows, self.keys, order)
         if self.deleted:
             latest = latest.where(~F.col(self.deleted))
         return latest.select(*[c for c in self.schema.fieldNames() if c != self.deleted])
+
+    def current(self, before_batch: int | None = None) -> DataFrame:
+        """Current rows, or the rows as they were before batch ``before_batch``."""
+        return self._latest(self._rows(before_batch))
+
+    def current_for(self, keys: DataFrame, before_batch: int | None = None) -> DataFrame:
+        """Current rows of the given keys only (semi join before the choice)."""
+        return self._latest(self._rows(before_batch).join(keys, list(keys.columns), "left_semi"))
+
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows one batch wrote."""
+        rows = self._rows(None).where(F.col(BATCH) == batch_id)
+        return rows.select(*self.schema.fieldNames()).distinct()

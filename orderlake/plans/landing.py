@@ -131,27 +131,27 @@ def file_order(lines: DataFrame, landed: DataFrame) -> DataFrame:
 def build_first_rows(raw_orders: DataFrame, landed: DataFrame, n: int | None = DEFAULT_SAMPLE_LIMIT) -> DataFrame:
     """The first ``n`` order lines in landing order (all lines when ``n`` is None).
 
-    Whole files before the cut are kept by a semi join; only the one file
-    holding the cut is ranked by line number. No global sort is needed, so the
-    cost does not depend on ``n``.
+    Whole files before the cut are kept by a semi join with their names (at
+    most ``n`` files, as each holds a line). Of the one file holding the cut,
+    the first lines are taken by an ordered limit, whose tasks each keep at
+    most that many rows, however large the file. No global sort is needed.
     """
     values = [null_missing(c).alias(c) for c in ORDER_COLUMNS]
     if n is None:
         return raw_orders.select("source_file", "line_no", *values)
     files = file_order(raw_orders, landed).where(F.col("_before") < n)
     whole = files.where(F.col("_before") + F.col("_lines") <= n).select("source_file")
-    cut = files.where(F.col("_before") + F.col("_lines") > n).select(
-        "source_file", (F.lit(n) - F.col("_before")).alias("_take")
-    )
-    whole_lines = raw_orders.join(F.broadcast(whole), "source_file", "left_semi")
-    by_line = Window.partitionBy("source_file").orderBy("line_no")
-    cut_lines = (
-        raw_orders.join(F.broadcast(cut), "source_file", "inner")
-        .withColumn("_rank", F.row_number().over(by_line))
-        .where(F.col("_rank") <= F.col("_take"))
-        .drop("_rank", "_take")
-    )
-    return whole_lines.unionByName(cut_lines).select("source_file", "line_no", *values)
+    out = raw_orders.join(F.broadcast(whole), "source_file", "left_semi")
+    cut = files.where(F.col("_before") + F.col("_lines") > n).select("source_file", "_before").first()
+    if cut is not None:
+        # The row limit is the feature: the first lines of the file holding the cut.
+        head = (
+            raw_orders.where(F.col("source_file") == cut["source_file"])
+            .orderBy("line_no")
+            .limit(n - cut["_before"])
+        )
+        out = out.unionByName(head)
+    return out.select("source_file", "line_no", *values)
 
 
 def _sample_keys(sample: DataFrame, key: str, n: int | None) -> DataFrame:

@@ -42,6 +42,11 @@ class IncrementalIngest:
         self.root = root.rstrip("/")
         self.raw = raw
 
+    def quarantined(self) -> DataFrame:
+        """Files logged as quarantined, with the reasons their headers failed."""
+        q = self.log().where(F.col("status") == "quarantined").select("source_file")
+        return build_header_conformance(self.raw.landed_files()).join(q, "source_file", "left_semi")
+
     @property
     def log_path(self) -> str:
         return f"{self.root}/_ingestion_log"

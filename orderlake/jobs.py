@@ -164,6 +164,10 @@ def run_full_refresh(
         "silver": run_silver_refresh(warehouse, fail_on_violation),
         "gold": run_gold_refresh(warehouse, one_holiday_per_date, fail_on_violation),
     }
+    from orderlake.quarantine import store_report
+
+    for layer, report in reports.items():
+        store_report(warehouse, layer, report)
     return published_row_counts(warehouse), reports
 
 

@@ -11,14 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.dedupe import keep_first
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.plans.gold import GoldTables, build_dim_date
 from orderlake.plans.silver import SilverTables
 
-# Calendar rows (one per day) that may be broadcast; bounded by the span of dates, not by orders.
-CALENDAR_BROADCAST_ROWS = 200_000
-
-
 def month_of(c) -> F.Column:
     return F.trunc(c, "month")
 
@@ -88,9 +83,8 @@ def build_holiday_sales_effect(fact: DataFrame, dim_date: DataFrame) -> DataFram
         .groupBy("purchase_date_id")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("total_value").alias("total_value"))
     )
-    cal = bounded_broadcast(
-        dim_date.select(F.col("date_id"), "is_holiday", "is_weekend"), CALENDAR_BROADCAST_ROWS
-    )
+    # Both sides hold one row per day; adaptive execution picks the join.
+    cal = dim_date.select(F.col("date_id"), "is_holiday", "is_weekend")
     joined = per_day.join(cal, per_day["purchase_date_id"] == cal["date_id"], "inner")
     return (
         joined.groupBy("is_holiday", "is_weekend")

@@ -55,11 +55,13 @@ def raw_frames(spark):
         "order_id string, order_item_id string, product_id string, seller_id string,"
         " shipping_limit_date string, price string, freight_value string, source_file string",
     )
+    from orderlake.sources.tables import KIND_COLUMNS
+
     landed = spark.createDataFrame(
         [
-            ("orders_a.csv", "orders", ",".join(["order_id", "customer_id"]), 100, datetime(2018, 6, 1)),
-            ("customers_a.csv", "customers", "customer_id", 100, datetime(2018, 6, 1)),
-            ("items_a.csv", "order_items", "order_id", 100, datetime(2018, 6, 1)),
+            ("orders_a.csv", "orders", ",".join(KIND_COLUMNS["orders"]), 100, datetime(2018, 6, 1)),
+            ("customers_a.csv", "customers", ",".join(KIND_COLUMNS["customers"]), 100, datetime(2018, 6, 1)),
+            ("items_a.csv", "order_items", ",".join(KIND_COLUMNS["order_items"]), 100, datetime(2018, 6, 1)),
         ],
         "source_file string, kind string, header_line string, byte_size long, landed_at timestamp_ntz",
     )

@@ -176,3 +176,52 @@ def test_holiday_source_fetches_one_response_per_year(spark, tmp_path):
     rows = sorted((r.year, r.url.endswith(f"{r.year}.json")) for r in payloads.collect())
     assert rows == [(2016, True), (2017, True)]
     assert bronze.build_bronze_holidays(payloads).count() == 2
+
+
+def test_quarantine_tables(spark, sf001, warehouse):
+    from orderlake.plans.checks import unparseable_values
+    from orderlake.quarantine import quarantine_negative_amounts, quarantine_unparseable_lines
+
+    raw = RawTables(spark, sf001)
+    written = quarantine_unparseable_lines(warehouse, raw)
+    report = {(r.table_name, r.column_name): r.unparseable for r in unparseable_values(spark, sf001).collect()}
+    assert written["raw_orders"].count() >= max(v for (t, _), v in report.items() if t == "raw_orders")
+    assert written["raw_orders"].count() <= sum(v for (t, _), v in report.items() if t == "raw_orders")
+    neg = quarantine_negative_amounts(warehouse, silver.silver_order_items(spark, sf001))
+    q = {r.check_name: r.observed for r in checks.silver_quality_report(spark, sf001).collect()}
+    assert neg.count() == q["order_items_preco_negativo"]
+
+
+def test_incremental_ingest_quarantines_bad_headers_and_survives_stops(spark, tmp_path):
+    from datetime import datetime
+
+    from orderlake.incremental import IncrementalIngest
+
+    orders, customers, items, landed, payloads = raw_frames(spark)
+    extra = spark.createDataFrame(
+        [("orders_b.csv", "orders", "order id,customer id", 50, datetime(2018, 7, 1))], landed.schema
+    )
+
+    class Raw(RawTables):
+        def __init__(self):
+            pass
+
+        def landed_files(self):
+            return landed.unionByName(extra)
+
+        def lines(self, kind):
+            return {"orders": orders, "customers": customers, "order_items": items}[kind]
+
+    job = IncrementalIngest(spark, str(tmp_path / "inc"), Raw())
+
+    def stop(batch):
+        # Simulated crash after the lines were written, before the log entry.
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        job.run(max_files=2, before_commit=stop)
+    job.run_all(max_files=2)
+    summary = {r.kind: (r.files_loaded, r.lines_loaded) for r in job.summary().collect()}
+    assert summary == {"orders": (1, 7), "customers": (1, 4), "order_items": (1, 6)}
+    assert job.bronze("orders").count() == 7
+    assert [r.source_file for r in job.quarantined().collect()] == ["orders_b.csv"]

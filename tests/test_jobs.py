@@ -225,3 +225,32 @@ def test_incremental_ingest_quarantines_bad_headers_and_survives_stops(spark, tm
     assert summary == {"orders": (1, 7), "customers": (1, 4), "order_items": (1, 6)}
     assert job.bronze("orders").count() == 7
     assert [r.source_file for r in job.quarantined().collect()] == ["orders_b.csv"]
+
+
+def test_csv_reader_parses_quotes_breaks_tokens_and_short_rows(spark, tmp_path):
+    from orderlake.operators.dedupe import multiset_difference
+    from orderlake.sources.csv import read_landed_csv
+
+    # A made-up orders file with a quoted comma, doubled quotes, a quoted line
+    # break, missing-value tokens (quoted and padded) and a short row.
+    text = (
+        "Order ID,customer_id,order_status,order_purchase_timestamp,order_approved_at,"
+        "order_delivered_carrier_date,order_delivered_customer_date,order_estimated_delivery_date\n"
+        'o1,c1,"a, b",2018-01-01 00:00:00,,,,\n'
+        'o2,c2,"say ""hi""",NA,"null", NA,,\n'
+        'o3,c3,"two\nlines",2018-01-02 00:00:00,,,,\n'
+        "o4,c4\n"
+    )
+    path = tmp_path / "orders_x.csv"
+    path.write_text(text, encoding="utf-8")
+    got = read_landed_csv(spark, str(path), "orders")
+    rows = {r.order_id: r for r in got.collect()}
+    assert rows["o1"].order_status == "a, b"
+    assert rows["o2"].order_status == 'say "hi"'
+    assert rows["o2"].order_purchase_timestamp is None and rows["o2"].order_approved_at is None
+    assert rows["o2"].order_delivered_carrier_date == " NA"
+    assert rows["o3"].order_status == "two\nlines"
+    assert rows["o4"].order_status is None and rows["o4"].customer_id == "c4"
+    assert {r._ingestion_source_file for r in rows.values()} == {"orders_x.csv"}
+    assert multiset_difference(got, got.unionByName(got.limit(1))).count() == 1
+    assert multiset_difference(got, got).isEmpty()

@@ -43,6 +43,9 @@ ORDER_CANDIDATES = _text_schema(ORDER_COLUMNS)
 CUSTOMER_CANDIDATES = _text_schema(CUSTOMER_COLUMNS)
 ITEM_CANDIDATES = _text_schema(ITEM_COLUMNS)
 
+# Batches between snapshots of each table a stream keeps.
+COMPACT_EVERY = 8
+
 LINE_KEYS = {"orders": ["order_id"], "customers": ["customer_id"], "order_items": ["order_id", "order_item_id"]}
 
 
@@ -106,6 +109,7 @@ class OrderUpsert:
 
     spark: SparkSession
     root: str
+    compact_every: int = COMPACT_EVERY
 
     def __post_init__(self):
         self.orders = candidate_tables(self.spark, self.root)["orders"]
@@ -119,6 +123,9 @@ class OrderUpsert:
         batch = batch.persist()
         try:
             self._process(batch, batch_id)
+            if (batch_id + 1) % self.compact_every == 0:
+                self.orders.compact(batch_id)
+                self.alerts.compact(batch_id)
         finally:
             batch.unpersist()
 
@@ -169,6 +176,7 @@ class ItemUpsert:
 
     spark: SparkSession
     root: str
+    compact_every: int = COMPACT_EVERY
 
     def __post_init__(self):
         self.items = candidate_tables(self.spark, self.root)["order_items"]
@@ -178,6 +186,8 @@ class ItemUpsert:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.items.append(_bronze("order_items", batch), batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.items.compact(batch_id)
 
     def silver_order_items(self) -> DataFrame:
         return type_order_items(self.items.current())
@@ -253,6 +263,7 @@ class FactUpkeep:
     spark: SparkSession
     root: str
     holidays: DataFrame
+    compact_every: int = COMPACT_EVERY
 
     def __post_init__(self):
         checkpoint_dir(self.spark)
@@ -270,6 +281,9 @@ class FactUpkeep:
         batch = batch.persist()
         try:
             self._process(batch, batch_id)
+            if (batch_id + 1) % self.compact_every == 0:
+                for t in (*self.tables.values(), self.fact, self.daily):
+                    t.compact(batch_id)
         finally:
             batch.unpersist()
 

@@ -1,15 +1,21 @@
-"""Keyed tables kept current by appending candidate rows per batch.
+"""Keyed tables kept current by appending rows per batch.
 
 A silver table keeps, per key, the row that comes first under a total
 preference order (the silver rule). Choosing the first is associative and
 idempotent, so the current table is the first row per key over the union of
 every batch's candidates: a late line wins only when the rule prefers it, and
-a batch applied twice (after a restart) changes nothing. Each batch writes its
-candidates to its own folder and deletes nothing.
+a batch applied twice (after a restart) changes nothing.
+
+Each batch writes to its own folder and nothing is deleted. ``compact`` writes
+the current state up to a batch as a snapshot and records it in a small log
+after it is complete; reads then take the latest recorded snapshot plus the
+batches after it, so their cost follows the table's size and recent batches,
+not its whole history.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +25,59 @@ from pyspark.sql import types as T
 from orderlake.operators.dedupe import keep_first
 
 BATCH = "batch_id"
+SNAPSHOT_LOG_SCHEMA = T.StructType([T.StructField("upto", T.LongType()), T.StructField("path", T.StringType())])
+
+
+class _BatchFolders:
+    """Batch folders under a root, with optional snapshots (folders starting
+    with '_' are not read as batches)."""
+
+    spark: SparkSession
+    root: str
+    schema: T.StructType
+
+    @property
+    def _stored_schema(self) -> T.StructType:
+        return T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
+
+    def initialize(self) -> None:
+        """Create the table with no rows, so that it can be read before the first batch."""
+        self.spark.createDataFrame([], self.schema).write.mode("append").parquet(f"{self.root}/{BATCH}=-1")
+        self.spark.createDataFrame([], SNAPSHOT_LOG_SCHEMA).write.mode("append").parquet(f"{self.root}/_snapshot_log")
 
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.select(*self.schema.fieldNames()).write.mode("append").parquet(f"{self.root}/{BATCH}={batch_id}")
 
-class CandidateTable:
+    def _latest_snapshot(self):
+        log = self.spark.read.schema(SNAPSHOT_LOG_SCHEMA).parquet(f"{self.root}/_snapshot_log")
+        return log.orderBy(F.col("upto").desc()).first()
+
+    def _stored(self, before_batch: int | None = None) -> DataFrame:
+        """Stored rows with their batch id: the latest snapshot and the batches after it."""
+        rows = self.spark.read.schema(self._stored_schema).parquet(self.root)
+        snap = self._latest_snapshot()
+        if snap is not None and (before_batch is None or snap["upto"] < before_batch):
+            rows = rows.where(F.col(BATCH) > snap["upto"]).unionByName(
+                self.spark.read.schema(self._stored_schema).parquet(snap["path"])
+            )
+        if before_batch is not None:
+            rows = rows.where(F.col(BATCH) < before_batch)
+        return rows
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def compact(self, upto_batch: int) -> None:
+        """Snapshot the state of batches up to ``upto_batch``, then record it."""
+        state = self._resolve(self._stored(before_batch=upto_batch + 1))
+        path = f"{self.root}/_snapshots/upto={upto_batch}-{uuid.uuid4().hex[:8]}"
+        state.write.parquet(path)
+        self.spark.createDataFrame([(upto_batch, path)], SNAPSHOT_LOG_SCHEMA).write.mode("append").parquet(
+            f"{self.root}/_snapshot_log"
+        )
+
+
+class CandidateTable(_BatchFolders):
     """Candidates of a keyed table, one folder per batch, resolved on read."""
 
     def __init__(
@@ -38,31 +94,29 @@ class CandidateTable:
         self.keys = list(keys)
         self.preference = preference
 
-    def initialize(self) -> None:
-        """Create the table with no rows, so that it can be read before the first batch."""
-        self.spark.createDataFrame([], self.schema).write.mode("append").parquet(f"{self.root}/{BATCH}=-1")
-
     def append(self, candidates: DataFrame, batch_id: int) -> None:
         """Add a batch's candidates (the batch-local first row per key)."""
-        winners = keep_first(candidates, self.keys, self.preference(candidates))
-        winners.select(*self.schema.fieldNames()).write.mode("append").parquet(f"{self.root}/{BATCH}={batch_id}")
+        self._write(keep_first(candidates, self.keys, self.preference(candidates)), batch_id)
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        # Keeps the batch id of each winner, so a snapshot can be read like a batch.
+        return keep_first(rows, self.keys, self.preference(rows))
 
     def candidates(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.root).select(*self.schema.fieldNames())
+        return self._stored().select(*self.schema.fieldNames())
 
     def current(self) -> DataFrame:
         """The first row per key over all batches."""
-        rows = self.candidates()
-        return keep_first(rows, self.keys, self.preference(rows))
+        return self._resolve(self._stored()).select(*self.schema.fieldNames())
 
     def current_for(self, keys: DataFrame) -> DataFrame:
         """Current rows whose key columns match a row of ``keys`` (a semi join on the
         columns ``keys`` has, before the choice)."""
-        rows = self.candidates().join(keys, list(keys.columns), "left_semi")
-        return keep_first(rows, self.keys, self.preference(rows))
+        rows = self._stored().join(keys, list(keys.columns), "left_semi")
+        return self._resolve(rows).select(*self.schema.fieldNames())
 
 
-class LatestTable:
+class LatestTable(_BatchFolders):
     """Rows upserted by key: each batch writes the new rows of the keys it
     touched, and the current row of a key is the one of its latest batch.
     Rows flagged by ``deleted`` remove their key."""
@@ -74,34 +128,28 @@ class LatestTable:
         self.keys = list(keys)
         self.deleted = deleted
 
-    def initialize(self) -> None:
-        self.spark.createDataFrame([], self.schema).write.mode("append").parquet(f"{self.root}/{BATCH}=-1")
-
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("append").parquet(f"{self.root}/{BATCH}={batch_id}")
-
-    def _rows(self, before_batch: int | None) -> DataFrame:
-        schema = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
-        rows = self.spark.read.schema(schema).parquet(self.root)
-        return rows if before_batch is None else rows.where(F.col(BATCH) < before_batch)
+        self._write(rows, batch_id)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
+    def _resolve(self, rows: DataFrame) -> DataFrame:
         # A batch replayed after a restart writes equal rows again, so any row of the latest batch will do.
         order = [F.col(BATCH).desc()] + [F.col(c).asc_nulls_last() for c in self.schema.fieldNames() if c not in self.keys]
-        latest = keep_first(rows, self.keys, order)
+        return keep_first(rows, self.keys, order)
+
+    def _visible(self, latest: DataFrame) -> DataFrame:
         if self.deleted:
             latest = latest.where(~F.col(self.deleted))
         return latest.select(*[c for c in self.schema.fieldNames() if c != self.deleted])
 
     def current(self, before_batch: int | None = None) -> DataFrame:
         """Current rows, or the rows as they were before batch ``before_batch``."""
-        return self._latest(self._rows(before_batch))
+        return self._visible(self._resolve(self._stored(before_batch)))
 
     def current_for(self, keys: DataFrame, before_batch: int | None = None) -> DataFrame:
         """Current rows of the given keys only (semi join before the choice)."""
-        return self._latest(self._rows(before_batch).join(keys, list(keys.columns), "left_semi"))
+        return self._visible(self._resolve(self._stored(before_batch).join(keys, list(keys.columns), "left_semi")))
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows one batch wrote."""
-        rows = self._rows(None).where(F.col(BATCH) == batch_id)
+        rows = self.spark.read.schema(self._stored_schema).parquet(self.root).where(F.col(BATCH) == batch_id)
         return rows.select(*self.schema.fieldNames()).distinct()

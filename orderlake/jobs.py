@@ -248,3 +248,14 @@ __all__ = [
     "silver_refresh",
     "warehouse_sql",
 ]
+
+
+def run_single_file_load(
+    warehouse: Warehouse, raw: RawTables, source_file: str, sample_limit: int | None = DEFAULT_SAMPLE_LIMIT
+) -> tuple[str, int]:
+    """Stage the first ``sample_limit`` lines of one orders file in bronze form; returns
+    the staged path and its row count."""
+    from orderlake.plans.landing import build_single_file_load
+
+    path = warehouse.stage("bronze_orders_file", build_single_file_load(raw.orders(), source_file, sample_limit))
+    return path, warehouse.spark.read.parquet(path).count()

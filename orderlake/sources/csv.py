@@ -80,3 +80,23 @@ def file_line_counts(lines: DataFrame, kind: str) -> DataFrame:
     return lines.groupBy("_ingestion_source_file").agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(kind).alias("table_name"), "_ingestion_source_file", "row_count"
     )
+
+
+def landed_file_listing(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """(path, length) of the files under ``folder`` matching ``pattern``, listed by
+    Spark's file index; only the listing columns are selected, so no file
+    content is read. Zero-byte files are not listed."""
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select("path", "length")
+    )
+
+
+def missing_files(spark: SparkSession, folder: str, expected: list[str]) -> list[str]:
+    """Expected file names absent (or empty) under ``folder``, all at once."""
+    listed = landed_file_listing(spark, folder).select(F.element_at(F.split("path", "/"), -1).alias("name"))
+    want = spark.createDataFrame([(n,) for n in expected], "name string")
+    return sorted(r["name"] for r in want.join(listed, "name", "left_anti").collect())

@@ -254,3 +254,25 @@ def test_csv_reader_parses_quotes_breaks_tokens_and_short_rows(spark, tmp_path):
     assert {r._ingestion_source_file for r in rows.values()} == {"orders_x.csv"}
     assert multiset_difference(got, got.unionByName(got.limit(1))).count() == 1
     assert multiset_difference(got, got).isEmpty()
+
+
+def test_missing_files_names_every_absent_input(spark, tmp_path):
+    from orderlake.sources.csv import missing_files
+
+    (tmp_path / "orders.csv").write_text("order_id\no1\n")
+    (tmp_path / "empty.csv").write_text("")
+    assert missing_files(spark, str(tmp_path), ["orders.csv", "customers.csv", "empty.csv"]) == [
+        "customers.csv",
+        "empty.csv",
+    ]
+
+
+def test_single_file_load_stages_and_counts(spark, sf0001, warehouse):
+    from orderlake.plans.landing import first_orders_file
+
+    raw = RawTables(spark, sf0001)
+    name = first_orders_file(raw)
+    path, n = jobs.run_single_file_load(warehouse, raw, name, 5)
+    assert n == 5 and spark.read.parquet(path).count() == 5
+    with pytest.raises(FileNotFoundError):
+        jobs.run_single_file_load(warehouse, raw, "no_such_file.csv", 5)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.casts import parse_double, parse_int, parse_timestamp
-from orderlake.operators.quality import Rule, row_count_report, rule_report
+from orderlake.operators.quality import Rule, fail_on_empty, row_count_report, rule_report
 from orderlake.plans import bronze
 from orderlake.plans.gold import GoldTables, build_dim_customer, build_dim_date, build_dim_order_status, build_fact_orders
 from orderlake.plans.silver import SilverTables
@@ -90,8 +90,11 @@ def layer_tables(spark: SparkSession, folder: str, run_time: datetime = STANDARD
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count and emptiness of every table of a full unsampled refresh."""
-    return row_count_report(layer_tables(spark, folder))
+    """Row count and emptiness of every table of a full unsampled refresh; fails
+    naming every empty table. The twelve counted rows are returned as computed."""
+    report = row_count_report(layer_tables(spark, folder))
+    rows = fail_on_empty(report)
+    return spark.createDataFrame(rows, report.schema)
 
 
 # --- diagnostics ----------------------------------------------------------

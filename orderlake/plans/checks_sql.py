@@ -149,7 +149,7 @@ c AS (
     count(e.e) AS n,
     count_if(e.e IS NOT NULL AND json_extract_string(e.e, '$.date') IS NULL) AS without_date,
     count_if(e.e IS NOT NULL AND json_extract_string(e.e, '$.name') IS NULL) AS without_name,
-    count_if(e.e IS NOT NULL AND NOT coalesce(starts_with(json_extract_string(e.e, '$.date'), lpad(CAST(p.year AS VARCHAR), 4, '0')), false)) AS outside_year
+    count_if(e.e IS NOT NULL AND NOT starts_with(json_extract_string(e.e, '$.date'), lpad(CAST(p.year AS VARCHAR), 4, '0'))) AS outside_year
   FROM p LEFT JOIN e ON p.pid = e.pid GROUP BY p.pid)
 SELECT p.year, p.is_array,
   CASE WHEN p.is_array THEN c.n END AS elements,

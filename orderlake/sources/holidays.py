@@ -172,8 +172,8 @@ def fetch_payloads(
 
 
 def payload_check(payloads: DataFrame) -> DataFrame:
-    """Per payload row: is the body an array, its length, and elements lacking date or name
-    or dated outside the requested year."""
+    """Per payload row: is the body an array, its length, elements lacking a date or a
+    name, and elements whose date text does not start with the requested year."""
     n = F.json_array_length("body")
     elems = F.from_json("body", T.ArrayType(T.StringType()))
     is_array = n.isNotNull()
@@ -188,14 +188,13 @@ def payload_check(payloads: DataFrame) -> DataFrame:
         )
 
     def outside_year():
+        # Elements without a date text are counted under without_date, not here.
         prefix = F.format_string("%04d", F.col("year"))
         return F.aggregate(
             elems,
             F.lit(0).cast("long"),
             lambda acc, e: acc
-            + F.when(
-                F.coalesce(F.get_json_object(e, "$.date").startswith(prefix), F.lit(False)), 0
-            ).otherwise(1).cast("long"),
+            + F.when(~F.get_json_object(e, "$.date").startswith(prefix), 1).otherwise(0).cast("long"),
         )
 
     return payloads.select(

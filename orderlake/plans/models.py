@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -62,9 +62,16 @@ def _feature_stages():
     ]
 
 
-def build_late_delivery_classifier(fact: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, seed: int = 7) -> DataFrame:
+def build_late_delivery_classifier(
+    fact: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, reg_param: float = 0.01
+) -> DataFrame:
     """Chance of late delivery for delivered orders bought on or after ``cutoff``,
-    learnt from those bought before it (gradient-boosted trees, fixed seed)."""
+    learnt from those bought before it.
+
+    Logistic regression: its fit is deterministic (no sampling), so the same
+    input gives the same probabilities, and it trains in a few distributed
+    passes however many orders there are.
+    """
     rows = approval_features(
         fact.where(
             F.col("is_delivered")
@@ -76,7 +83,7 @@ def build_late_delivery_classifier(fact: DataFrame, cutoff: dt.date = DEFAULT_CU
     train = rows.where(F.to_date("purchased_at") < F.lit(cutoff))
     score = rows.where(F.to_date("purchased_at") >= F.lit(cutoff))
     model = Pipeline(
-        stages=[*_feature_stages(), GBTClassifier(maxIter=20, maxDepth=5, seed=seed, labelCol="label")]
+        stages=[*_feature_stages(), LogisticRegression(maxIter=50, regParam=reg_param, labelCol="label")]
     ).fit(train)
     scored = model.transform(score)
     return scored.select("order_id", vector_to_array("probability")[1].alias("late_probability"))

@@ -121,13 +121,13 @@ def fact(spark, sf001):
 
 
 def test_classifier_auc_and_determinism(fact):
-    scored = models.build_late_delivery_classifier(fact, seed=3)
+    scored = models.build_late_delivery_classifier(fact)
     labelled = scored.join(fact.select("order_id", F.col("is_late").cast("double").alias("label")), "order_id")
     auc = BinaryClassificationEvaluator(rawPredictionCol="late_probability", labelCol="label").evaluate(labelled)
     assert auc >= 0.65
     probs = scored.select("late_probability").collect()
     assert all(0.0 <= p[0] <= 1.0 for p in probs)
-    again = models.build_late_delivery_classifier(fact, seed=3)
+    again = models.build_late_delivery_classifier(fact)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, scored.collect()))
 
 

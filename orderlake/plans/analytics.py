@@ -393,35 +393,35 @@ def build_approx_delivery_days_quantiles(fact: DataFrame, accuracy: int = 10_000
 # --- (spark, folder) entry points ------------------------------------------
 
 
-def _fact(spark: SparkSession, folder: str) -> DataFrame:
-    return GoldTables(spark, folder).fact_orders(one_holiday_per_date=True)
+def _fact(spark: SparkSession, folder: str, customer_place: bool = True) -> DataFrame:
+    return GoldTables(spark, folder).fact_orders(one_holiday_per_date=True, customer_place=customer_place)
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, items and value per purchase month."""
-    return build_monthly_revenue(_fact(spark, folder))
+    return build_monthly_revenue(_fact(spark, folder, customer_place=False))
 
 
 def cumulative_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Month value with running order and value totals."""
-    return build_cumulative_monthly_revenue(build_monthly_revenue(_fact(spark, folder)))
+    return build_cumulative_monthly_revenue(build_monthly_revenue(_fact(spark, folder, customer_place=False)))
 
 
 def status_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each cleaned status among the orders of each month."""
-    return build_status_mix_by_month(_fact(spark, folder))
+    return build_status_mix_by_month(_fact(spark, folder, customer_place=False))
 
 
 def weekday_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and value per ISO weekday of purchase."""
-    return build_weekday_sales(_fact(spark, folder))
+    return build_weekday_sales(_fact(spark, folder, customer_place=False))
 
 
 def holiday_sales_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Daily volume and value on holidays, weekends and ordinary days."""
     g = GoldTables(spark, folder)
     return build_holiday_sales_effect(
-        g.fact_orders(one_holiday_per_date=True), g.dim_date(one_holiday_per_date=True)
+        g.fact_orders(one_holiday_per_date=True, customer_place=False), g.dim_date(one_holiday_per_date=True)
     )
 
 
@@ -447,7 +447,7 @@ def city_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact percentiles of order value over orders with items."""
-    return build_order_value_quantiles(_fact(spark, folder))
+    return build_order_value_quantiles(_fact(spark, folder, customer_place=False))
 
 
 def seller_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -476,13 +476,15 @@ def seller_shipping_limit_breaches(spark: SparkSession, folder: str) -> DataFram
 def seller_late_delivery_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each seller's delivered orders that arrived late."""
     g = GoldTables(spark, folder)
-    return build_seller_late_delivery_share(g.silver.order_items(), g.fact_orders(one_holiday_per_date=True))
+    return build_seller_late_delivery_share(
+        g.silver.order_items(), g.fact_orders(one_holiday_per_date=True, customer_place=False)
+    )
 
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, spend and first and last purchase per person."""
     g = GoldTables(spark, folder)
-    return build_customer_lifetime_value(g.fact_orders(one_holiday_per_date=True), g.silver.customers())
+    return build_customer_lifetime_value(g.fact_orders(one_holiday_per_date=True, customer_place=False), g.silver.customers())
 
 
 def repeat_buyer_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -493,19 +495,19 @@ def repeat_buyer_summary(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Days since the same person's previous order, for every repeat purchase."""
     g = GoldTables(spark, folder)
-    return build_repeat_purchase_gaps(g.fact_orders(one_holiday_per_date=True), g.silver.customers())
+    return build_repeat_purchase_gaps(g.fact_orders(one_holiday_per_date=True, customer_place=False), g.silver.customers())
 
 
 def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Buyers of each first-purchase month who buy again in later months."""
     g = GoldTables(spark, folder)
-    return build_monthly_cohort_retention(g.fact_orders(one_holiday_per_date=True), g.silver.customers())
+    return build_monthly_cohort_retention(g.fact_orders(one_holiday_per_date=True, customer_place=False), g.silver.customers())
 
 
 def approx_distinct_buyers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch estimate of distinct buyers per purchase month."""
     g = GoldTables(spark, folder)
-    return build_approx_distinct_buyers_by_month(g.fact_orders(one_holiday_per_date=True), g.silver.customers())
+    return build_approx_distinct_buyers_by_month(g.fact_orders(one_holiday_per_date=True, customer_place=False), g.silver.customers())
 
 
 def approx_delivery_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,9 +141,14 @@ def build_fact_orders(
     silver_items: DataFrame,
     silver_holidays: DataFrame,
     one_holiday_per_date: bool = False,
+    customer_place: bool = True,
 ) -> DataFrame:
     """One row per silver order (and per holiday on its purchase date).
 
+    Silver customers hold one row per customer id, so the customer join never
+    changes the rows; with ``customer_place`` False it is left out together
+    with the two place columns, for readers that do not need them.
+
     Items are totalled per order before joining, so the fact stays at order
     grain. Silver orders and the totals are both hash-partitioned by order id,
     so their join needs no further exchange. The customer join is a shuffle
@@ -158,20 +163,19 @@ def build_fact_orders(
     )
     h = bounded_broadcast(holidays_by_date(silver_holidays, one_holiday_per_date), HOLIDAY_BROADCAST_ROWS)
     o = silver_orders.withColumn("purchase_date_id", F.to_date("order_purchase_timestamp"))
-    joined = (
-        o.join(totals, "order_id", "left")
-        .join(customers, "customer_id", "left")
-        .join(h, F.col("purchase_date_id") == h["holiday_date"], "left")
-    )
+    joined = o.join(totals, "order_id", "left")
+    if customer_place:
+        joined = joined.join(customers, "customer_id", "left")
+    joined = joined.join(h, F.col("purchase_date_id") == h["holiday_date"], "left")
     delivered = F.col("order_delivered_customer_date")
     estimated = F.col("order_estimated_delivery_date")
+    place = [F.col("_state").alias("customer_state"), F.col("_city").alias("customer_city")] if customer_place else []
     return joined.select(
         "order_id",
         "customer_id",
         "purchase_date_id",
         F.col("order_status").alias("status_id"),
-        F.col("_state").alias("customer_state"),
-        F.col("_city").alias("customer_city"),
+        *place,
         F.coalesce(F.col("item_count"), F.lit(0)).cast("long").alias("item_count"),
         F.coalesce(F.col("product_value"), F.lit(0.0)).alias("product_value"),
         F.coalesce(F.col("freight_value"), F.lit(0.0)).alias("freight_value"),
@@ -206,10 +210,10 @@ class GoldTables:
     def dim_order_status(self) -> DataFrame:
         return build_dim_order_status(self.silver.orders())
 
-    def fact_orders(self, one_holiday_per_date: bool = False) -> DataFrame:
+    def fact_orders(self, one_holiday_per_date: bool = False, customer_place: bool = True) -> DataFrame:
         s = self.silver
         return build_fact_orders(
-            s.orders(), s.customers(), s.order_items(), s.holidays(), one_holiday_per_date
+            s.orders(), s.customers(), s.order_items(), s.holidays(), one_holiday_per_date, customer_place
         )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlake.functions.text import _col, clean_trim
+from orderlake.functions.text import clean_trim
 
 # YYYY-MM-DD, optionally a space or 'T' and HH:MM or HH:MM:SS with up to six
 # fraction digits. Day-of-month validity is left to the cast.
@@ -46,7 +46,3 @@ def parse_int(c: str | Column) -> Column:
 def parse_double(c: str | Column) -> Column:
     """Double from decimal text with a point and optional exponent; '49,90' is NULL."""
     return _shaped(c, DOUBLE_PATTERN, "double")
-
-
-def column_or_name(c: str | Column) -> Column:
-    return _col(c)

@@ -18,7 +18,7 @@ from orderlake.functions.casts import parse_date, parse_double, parse_int, parse
 from orderlake.functions.text import clean_lower, clean_trim, clean_upper
 from orderlake.operators.dedupe import asc_last, drop_null_keys, keep_first
 from orderlake.plans import bronze
-from orderlake.sources.holidays import DEFAULT_SOURCE_TAG, STANDARD_RUN_TIME, utc_naive
+from orderlake.sources.holidays import DEFAULT_SOURCE_TAG, STANDARD_RUN_TIME
 from orderlake.sources.tables import ORDER_TIMESTAMP_COLUMNS, RawTables
 
 LINEAGE = ("_ingestion_source_file", "_ingestion_layer")
@@ -184,7 +184,3 @@ class SilverTables:
         return build_silver_holidays(
             bronze.build_bronze_holidays(self.raw.holiday_payloads(), self.run_time)
         )
-
-
-def ingestion_time(run_time: datetime) -> datetime:
-    return utc_naive(run_time)

@@ -64,12 +64,6 @@ def iso_utc(run_time: datetime) -> str:
     return run_time.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%f+00:00")
 
 
-def utc_naive(run_time: datetime) -> datetime:
-    if run_time.tzinfo is None:
-        return run_time
-    return run_time.astimezone(timezone.utc).replace(tzinfo=None)
-
-
 def flatten_holiday_payloads(
     payloads: DataFrame,
     run_time: datetime = STANDARD_RUN_TIME,

@@ -8,7 +8,6 @@ written table, and no earlier data is deleted.
 
 from __future__ import annotations
 
-import os
 import uuid
 from datetime import datetime, timezone
 
@@ -105,11 +104,3 @@ def publish_staged(
     if published.isEmpty():
         raise EmptyTableError(f"published table {namespace}.{table} is empty")
     return published
-
-
-def local_path(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

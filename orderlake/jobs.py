@@ -121,7 +121,8 @@ def run_gold_refresh(
         "dim_date": build_dim_date(s["orders"], s["holidays"], one_holiday_per_date),
         "dim_order_status": build_dim_order_status(s["orders"]),
         "fact_orders": build_fact_orders(
-            s["orders"], s["customers"], s["order_items"], s["holidays"], one_holiday_per_date
+            s["orders"], s["customers"], s["order_items"], s["holidays"], one_holiday_per_date,
+            split_hot_customers=True,
         ),
     }
     written = {t: warehouse.replace_table("gold", t, df) for t, df in built.items()}

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SUMMARY_SCHEMA = "value string, estimate long, part_rows long"
@@ -60,14 +60,12 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, counters: int
     its estimate reaches (share - e) of the rows: every value at ``share`` is
     reported, and none below (share - e).
     """
-    summary = misra_gries(df, column, counters)
+    summary = misra_gries(df, column, counters).persist()
+    # The row count is one number; the summary it comes from is kept for the filter.
+    n = summary.where(F.col("value").isNull()).agg(F.sum("rows")).first()[0] or 0
     slack = 1.0 / (counters + 1)
-    # The summed summary holds at most ``counters`` rows per task, so a window
-    # over all of it is small.
-    n = F.sum("rows").over(Window.partitionBy())
     return (
-        summary.withColumn("_n", n)
-        .where(F.col("value").isNotNull())
-        .where(F.col("estimate") >= (F.lit(share - slack) * F.col("_n")))
+        summary.where(F.col("value").isNotNull())
+        .where(F.col("estimate") >= F.lit((share - slack) * n))
         .select(F.col("value").alias(column), F.col("estimate").cast("double").alias("lines_estimate"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.labels import status_label
 from orderlake.operators.dedupe import keep_first
-from orderlake.operators.joins import bounded_broadcast
+from orderlake.operators.joins import bounded_broadcast, hot_key_left_join
 from orderlake.plans.silver import SilverTables
 from orderlake.sources.holidays import STANDARD_RUN_TIME
 
@@ -142,12 +142,16 @@ def build_fact_orders(
     silver_holidays: DataFrame,
     one_holiday_per_date: bool = False,
     customer_place: bool = True,
+    split_hot_customers: bool = False,
 ) -> DataFrame:
     """One row per silver order (and per holiday on its purchase date).
 
     Silver customers hold one row per customer id, so the customer join never
     changes the rows; with ``customer_place`` False it is left out together
-    with the two place columns, for readers that do not need them.
+    with the two place columns, for readers that do not need them. With
+    ``split_hot_customers`` the customer ids of many orders (such as a shared
+    guest checkout) are joined by broadcast apart from the rest, at the cost of
+    one sketch pass over the orders; use it when silver is stored.
 
     Items are totalled per order before joining, so the fact stays at order
     grain. Silver orders and the totals are both hash-partitioned by order id,
@@ -164,7 +168,9 @@ def build_fact_orders(
     h = bounded_broadcast(holidays_by_date(silver_holidays, one_holiday_per_date), HOLIDAY_BROADCAST_ROWS)
     o = silver_orders.withColumn("purchase_date_id", F.to_date("order_purchase_timestamp"))
     joined = o.join(totals, "order_id", "left")
-    if customer_place:
+    if customer_place and split_hot_customers:
+        joined = hot_key_left_join(joined, customers, "customer_id")
+    elif customer_place:
         joined = joined.join(customers, "customer_id", "left")
     joined = joined.join(h, F.col("purchase_date_id") == h["holiday_date"], "left")
     delivered = F.col("order_delivered_customer_date")

@@ -276,3 +276,31 @@ def test_single_file_load_stages_and_counts(spark, sf0001, warehouse):
     assert n == 5 and spark.read.parquet(path).count() == 5
     with pytest.raises(FileNotFoundError):
         jobs.run_single_file_load(warehouse, raw, "no_such_file.csv", 5)
+
+
+def test_hot_key_join_equals_plain_join(spark, sf001):
+    from orderlake.operators.joins import hot_key_left_join
+    from orderlake.testing import rows_differ, spark_rows
+
+    s = silver.SilverTables(spark, sf001)
+    orders = s.orders().select("order_id", "customer_id")
+    customers = s.customers().select("customer_id", "customer_state")
+    split = hot_key_left_join(orders, customers, "customer_id", share=0.01)
+    plain = orders.join(customers, "customer_id", "left")
+    assert rows_differ(spark_rows(split.select(*plain.columns)), spark_rows(plain)) is None
+    # The shared guest-checkout id is among the split keys.
+    from orderlake.operators.sketches import heavy_hitters
+
+    hot = {r[0] for r in heavy_hitters(orders, "customer_id", 0.01).collect()}
+    top = orders.groupBy("customer_id").count().orderBy(F.col("count").desc()).first()[0]
+    assert top in hot
+
+
+def test_fact_with_split_hot_customers_equals_fact(spark, sf001):
+    from orderlake.testing import rows_differ, spark_rows
+
+    s = silver.SilverTables(spark, sf001)
+    args = (s.orders(), s.customers(), s.order_items(), s.holidays())
+    a = gold.build_fact_orders(*args, split_hot_customers=True)
+    b = gold.build_fact_orders(*args)
+    assert rows_differ(spark_rows(a), spark_rows(b)) is None

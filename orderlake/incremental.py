@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,9 +62,8 @@ class IncrementalIngest:
         """Landed files not yet logged, the first ``max_files`` in landing order."""
         files = self.raw.landed_files().join(self.log().select("source_file"), "source_file", "left_anti")
         if max_files is not None:
-            # One row per file: ranking the manifest is small beside the lines it lists.
-            w = Window.orderBy("landed_at", "source_file")
-            files = files.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= max_files).drop("_rank")
+            # An ordered limit: each task keeps at most max_files files.
+            files = files.orderBy("landed_at", "source_file").limit(max_files)
         return files
 
     def run(self, max_files: int | None = None, before_commit: Callable[[str], None] | None = None) -> int:

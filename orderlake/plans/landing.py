@@ -112,20 +112,32 @@ def check_inputs(report: DataFrame) -> list:
 # --- landing order and samples --------------------------------------------
 
 
-def file_order(lines: DataFrame, landed: DataFrame) -> DataFrame:
-    """Per file of ``lines``: its line count and the lines of all files landed before it.
+def _landing_keys() -> list:
+    return [F.col("landed_at").asc_nulls_last(), F.col("source_file").asc()]
 
-    Files are ordered by landing time, then name; files missing from the
-    manifest come last. Lines are first counted per file (partial
-    aggregation), so the ordering window runs over one row per file.
+
+def files_with_lines(lines: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per file of ``lines``: its line count and landing time (NULL when unlisted).
+
+    Lines are counted per file with partial aggregation before the shuffle.
     """
     counts = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("_lines"))
     manifest = bounded_broadcast(landed.select("source_file", "landed_at"), MANIFEST_BROADCAST_ROWS)
-    files = counts.join(manifest, "source_file", "left")
-    w = Window.orderBy(F.col("landed_at").asc_nulls_last(), F.col("source_file").asc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return files.withColumn("_before", F.coalesce(F.sum("_lines").over(w), F.lit(0)))
+    return counts.join(manifest, "source_file", "left")
+
+
+def file_order(lines: DataFrame, landed: DataFrame, first_files: int) -> DataFrame:
+    """The first ``first_files`` files of ``lines`` in landing order, each with its
+    line count and the lines of the files landed before it.
+
+    Files are ordered by landing time, then name; files missing from the
+    manifest come last. Only the first files are kept (an ordered limit, whose
+    tasks each hold at most that many rows) before the running sum, so the
+    window runs over at most ``first_files`` rows however many files landed.
+    """
+    first = files_with_lines(lines, landed).orderBy(*_landing_keys()).limit(first_files)
+    w = Window.orderBy(*_landing_keys()).rowsBetween(Window.unboundedPreceding, -1)
+    return first.withColumn("_before", F.coalesce(F.sum("_lines").over(w), F.lit(0)))
 
 
 def build_first_rows(raw_orders: DataFrame, landed: DataFrame, n: int | None = DEFAULT_SAMPLE_LIMIT) -> DataFrame:
@@ -139,7 +151,8 @@ def build_first_rows(raw_orders: DataFrame, landed: DataFrame, n: int | None = D
     values = [null_missing(c).alias(c) for c in ORDER_COLUMNS]
     if n is None:
         return raw_orders.select("source_file", "line_no", *values)
-    files = file_order(raw_orders, landed).where(F.col("_before") < n)
+    # Every file holds a line, so the first n files hold at least n lines.
+    files = file_order(raw_orders, landed, n).where(F.col("_before") < n)
     whole = files.where(F.col("_before") + F.col("_lines") <= n).select("source_file")
     out = raw_orders.join(F.broadcast(whole), "source_file", "left_semi")
     cut = files.where(F.col("_before") + F.col("_lines") > n).select("source_file", "_before").first()
@@ -248,12 +261,7 @@ def build_single_file_load(raw_orders: DataFrame, source_file: str, sample_limit
 
 def first_orders_file(raw: RawTables) -> str:
     """Name of the first orders file in landing order."""
-    first = (
-        file_order(raw.orders(), raw.landed_files())
-        .orderBy(F.col("landed_at").asc_nulls_last(), "source_file")
-        .select("source_file")
-        .first()
-    )
+    first = files_with_lines(raw.orders(), raw.landed_files()).orderBy(*_landing_keys()).select("source_file").first()
     if first is None:
         raise FileNotFoundError("no landed orders file")
     return first["source_file"]

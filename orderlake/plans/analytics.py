@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.operators.quantiles import exact_percentiles
 from orderlake.plans.gold import GoldTables
 from orderlake.plans.silver import SilverTables
 
@@ -152,15 +153,17 @@ def build_city_revenue_rank(fact: DataFrame) -> DataFrame:
 
 
 def build_order_value_quantiles(fact: DataFrame) -> DataFrame:
-    """Exact nearest-rank percentiles. The aggregate buffers a count per distinct
-    value (partially aggregated per task), not every row."""
-    return fact.where(F.col("item_count") > 0).agg(
-        F.count(F.lit(1)).alias("orders"),
-        _nearest_rank(0.5, "total_value").alias("p50"),
-        _nearest_rank(0.9, "total_value").alias("p90"),
-        _nearest_rank(0.99, "total_value").alias("p99"),
-        F.max("total_value").alias("max_value"),
-    )
+    """Exact nearest-rank percentiles of order value over orders with items.
+
+    Computed by ``exact_percentiles``: values are counted per distinct value and
+    range-partitioned, and only the partitions holding the wanted ranks are
+    scanned in order, so no task holds the whole column. The one result row is
+    made from the few numbers found.
+    """
+    values = fact.where(F.col("item_count") > 0).select("total_value")
+    p = exact_percentiles(values, "total_value", (0.5, 0.9, 0.99))
+    schema = "orders long, p50 double, p90 double, p99 double, max_value double"
+    return fact.sparkSession.createDataFrame([(p["n"], p[0.5], p[0.9], p[0.99], p["max"])], schema)
 
 
 # --- builders over silver items --------------------------------------------

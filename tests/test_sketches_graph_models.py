@@ -146,3 +146,22 @@ def test_forecast_is_no_worse_than_the_mean_on_held_out_orders(fact):
     # Delivery days carry little signal in these tables; the forecast must not do
     # worse than always predicting the training mean.
     assert mae <= baseline * 1.01
+
+
+def test_exact_percentiles_match_sorting(spark):
+    import math
+    import random
+
+    from orderlake.operators.quantiles import exact_percentiles
+
+    rnd = random.Random(5)
+    # Made-up values with many ties, a NULL and extremes.
+    values = [float(rnd.randint(0, 50)) for _ in range(997)] + [None, -3.5, 1e9]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = exact_percentiles(df, "x", (0.0001, 0.5, 0.9, 0.99, 1.0), partitions=7)
+    vals = sorted(v for v in values if v is not None)
+    n = len(vals)
+    assert got["n"] == n and got["max"] == 1e9
+    for q in (0.0001, 0.5, 0.9, 0.99, 1.0):
+        k = max(1, math.ceil(q * n - 1e-9))
+        assert got[q] == vals[k - 1]

@@ -38,17 +38,20 @@ def read_landed_csv(
     paths: str | Sequence[str],
     kind: str,
     source_file: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Lines of the CSV files at ``paths`` in bronze form for ``kind``.
 
     ``_ingestion_source_file`` is the column ``source_file`` when the read
     discovers one (a partitioned folder), else the name of the file read.
-    ``multiLine`` keeps quoted line breaks intact; it reads each file in one
-    task, so parallelism comes from the number of files.
+    ``multi_line`` keeps quoted line breaks intact; it reads each file in one
+    task, so parallelism comes from the number of files. Feeds known to have
+    no line breaks inside quotes can pass False, which lets Spark split large
+    files across tasks.
     """
     columns = KIND_COLUMNS[kind]
     paths = [paths] if isinstance(paths, str) else list(paths)
-    reader = spark.read.options(**CSV_OPTIONS).schema(text_schema(columns))
+    reader = spark.read.options(**{**CSV_OPTIONS, "multiLine": str(multi_line).lower()}).schema(text_schema(columns))
     df = reader.csv(paths)
     if source_file and source_file in df.columns:
         lineage = F.col(source_file)

@@ -12,7 +12,7 @@ _W = f"WITH {FACT_CTES}"
 MONTHLY_REVENUE_SQL = f"""{_W},
 m AS (
   SELECT CAST(date_trunc('month', purchase_date_id) AS DATE) AS month, count(*) AS orders,
-    count_if(is_delivered) AS delivered_orders, CAST(sum(item_count) AS BIGINT) AS items,
+    CAST(count_if(is_delivered) AS BIGINT) AS delivered_orders, CAST(sum(item_count) AS BIGINT) AS items,
     sum(product_value) AS product_value, sum(freight_value) AS freight_value, sum(total_value) AS total_value
   FROM fact WHERE purchase_date_id IS NOT NULL GROUP BY 1)
 SELECT * FROM m
@@ -55,8 +55,8 @@ FROM f GROUP BY 1, 2
 """
 
 LATE_DELIVERY_RATE_BY_STATE_SQL = f"""{_W}
-SELECT customer_state, count(*) AS delivered_orders, count_if(is_late) AS late_orders,
-  count_if(is_late) / count(*) AS late_share
+SELECT customer_state, count(*) AS delivered_orders, CAST(count_if(is_late) AS BIGINT) AS late_orders,
+  CAST(count_if(is_late) AS BIGINT) / count(*) AS late_share
 FROM fact WHERE is_delivered GROUP BY 1
 """
 
@@ -130,8 +130,8 @@ SELECT customer_state, CAST(rk AS INTEGER) AS product_rank, product_id, item_lin
 """
 
 SELLER_SHIPPING_LIMIT_BREACHES_SQL = f"""{_W}
-SELECT seller_id, count(*) AS checked_lines, count_if(carrier_at > shipping_limit_date) AS breached_lines,
-  count_if(carrier_at > shipping_limit_date) / count(*) AS breach_share
+SELECT seller_id, count(*) AS checked_lines, CAST(count_if(carrier_at > shipping_limit_date) AS BIGINT) AS breached_lines,
+  CAST(count_if(carrier_at > shipping_limit_date) AS BIGINT) / count(*) AS breach_share
 FROM ({_ITEMS_ORDERS})
 WHERE seller_id IS NOT NULL AND shipping_limit_date IS NOT NULL AND carrier_at IS NOT NULL
 GROUP BY 1
@@ -142,8 +142,8 @@ p AS (
   SELECT DISTINCT i.seller_id, f.order_id, f.is_late
   FROM silver_order_items i JOIN fact f ON i.order_id = f.order_id
   WHERE i.seller_id IS NOT NULL AND f.is_delivered)
-SELECT seller_id, count(*) AS delivered_orders, count_if(is_late) AS late_orders,
-  count_if(is_late) / count(*) AS late_share
+SELECT seller_id, count(*) AS delivered_orders, CAST(count_if(is_late) AS BIGINT) AS late_orders,
+  CAST(count_if(is_late) AS BIGINT) / count(*) AS late_share
 FROM p GROUP BY 1
 """
 
@@ -161,8 +161,8 @@ FROM ({_PERSON_ORDERS}) GROUP BY 1
 CUSTOMER_LIFETIME_VALUE_SQL = f"{_W} {_LIFETIME}"
 
 REPEAT_BUYER_SUMMARY_SQL = f"""{_W}
-SELECT count(*) AS buyers, count_if(orders >= 2) AS repeat_buyers,
-  count_if(orders >= 2) / count(*) AS repeat_share, CAST(sum(orders) AS BIGINT) AS orders
+SELECT count(*) AS buyers, CAST(count_if(orders >= 2) AS BIGINT) AS repeat_buyers,
+  CAST(count_if(orders >= 2) AS BIGINT) / count(*) AS repeat_share, CAST(sum(orders) AS BIGINT) AS orders
 FROM ({_LIFETIME})
 """
 

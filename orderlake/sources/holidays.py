@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_SOURCE_TAG = "holiday_api"
-DEFAULT_URL_TEMPLATE = "https://brasilapi.com.br/api/feriados/v1/{year}"
 # Fixed ingestion instant used when a run does not pass its own, so that
 # rebuilding the same inputs gives identical tables.
 STANDARD_RUN_TIME = datetime(2020, 1, 1, tzinfo=timezone.utc)
@@ -133,12 +132,14 @@ def fetch_payloads(
     spark: SparkSession,
     start_year: int,
     end_year: int,
-    url_template: str = DEFAULT_URL_TEMPLATE,
+    url_template: str,
     fetch: Callable[[str], str] | None = None,
     timeout: float = 30.0,
 ) -> DataFrame:
     """Fetch one response per year, one task per year, as ``(year, url, body)`` rows.
 
+    ``url_template`` is the API's address with a ``{year}`` placeholder.
+
     ``fetch`` maps a URL to the response text; by default an HTTP GET with a
     timeout that fails on an HTTP error. Each action fetches again, so stage
     the result before using it twice.

@@ -77,7 +77,7 @@ def test_heavy_hitters_meet_their_bounds(spark, sf001):
     assert max(exact, key=exact.get) in got
 
 
-def test_approx_top_sellers_contract_bounds(spark, sf001):
+def test_approx_top_sellers_error_bounds(spark, sf001):
     items = SilverTables(spark, sf001).order_items().where(F.col("seller_id").isNotNull())
     n = items.count()
     exact = {r[0]: r[1] for r in items.groupBy("seller_id").count().collect()}

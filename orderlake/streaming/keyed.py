@@ -49,8 +49,12 @@ class _BatchFolders:
         rows.select(*self.schema.fieldNames()).write.mode("append").parquet(f"{self.root}/{BATCH}={batch_id}")
 
     def _latest_snapshot(self):
-        log = self.spark.read.schema(SNAPSHOT_LOG_SCHEMA).parquet(f"{self.root}/_snapshot_log")
-        return log.orderBy(F.col("upto").desc()).first()
+        # Read once per table object: snapshots are recorded only by ``compact``
+        # of the job that owns the table, which updates this pointer itself.
+        if not hasattr(self, "_snapshot"):
+            log = self.spark.read.schema(SNAPSHOT_LOG_SCHEMA).parquet(f"{self.root}/_snapshot_log")
+            self._snapshot = log.orderBy(F.col("upto").desc()).first()
+        return self._snapshot
 
     def _stored(self, before_batch: int | None = None) -> DataFrame:
         """Stored rows with their batch id: the latest snapshot and the batches after it."""
@@ -75,6 +79,7 @@ class _BatchFolders:
         self.spark.createDataFrame([(upto_batch, path)], SNAPSHOT_LOG_SCHEMA).write.mode("append").parquet(
             f"{self.root}/_snapshot_log"
         )
+        self._snapshot = {"upto": upto_batch, "path": path}
 
 
 class CandidateTable(_BatchFolders):

@@ -251,6 +251,51 @@ def build_seller_late_delivery_share(items: DataFrame, fact: DataFrame) -> DataF
     )
 
 
+def build_seller_delivery_scorecard(items: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per seller and purchase month: lines, revenue, shipping-limit breaches and
+    the late share of delivered orders, in one table.
+
+    Lines are first reduced to one row per (seller, month, order), so the
+    order counts need no distinct aggregate and a seller's lines are combined
+    map-side before the second grouping.
+    """
+    f = fact.where(F.col("purchased_at").isNotNull()).select(
+        "order_id", "purchased_at", "handed_to_carrier_at", "is_delivered", "is_late"
+    )
+    j = items.where(F.col("seller_id").isNotNull()).join(f, "order_id")
+    checked = F.col("shipping_limit_date").isNotNull() & F.col("handed_to_carrier_at").isNotNull()
+    per_order = j.groupBy("seller_id", month_of("purchased_at").alias("month"), "order_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.coalesce(F.col("price"), F.lit(0.0))).alias("revenue"),
+        F.count_if(checked).alias("checked"),
+        F.count_if(checked & (F.col("handed_to_carrier_at") > F.col("shipping_limit_date"))).alias("breached"),
+        F.max("is_delivered").alias("delivered"),
+        F.max("is_late").alias("late"),
+    )
+    out = per_order.groupBy("seller_id", "month").agg(
+        F.sum("lines").alias("item_lines"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("checked").alias("checked_lines"),
+        F.sum("breached").alias("breached_lines"),
+        F.count_if("delivered").alias("delivered_orders"),
+        F.count_if(F.col("delivered") & F.col("late")).alias("late_orders"),
+    )
+    return out.select(
+        "seller_id",
+        "month",
+        F.col("item_lines").cast("long"),
+        F.col("orders").cast("long"),
+        "revenue",
+        F.col("checked_lines").cast("long"),
+        F.col("breached_lines").cast("long"),
+        _ratio(F.col("breached_lines"), F.col("checked_lines")).alias("breach_share"),
+        F.col("delivered_orders").cast("long"),
+        F.col("late_orders").cast("long"),
+        _ratio(F.col("late_orders"), F.col("delivered_orders")).alias("late_share"),
+    )
+
+
 # --- buyers ---------------------------------------------------------------
 
 
@@ -483,6 +528,14 @@ def seller_late_delivery_share(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def seller_delivery_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller and month: revenue, shipping-limit breaches and late deliveries."""
+    g = GoldTables(spark, folder)
+    return build_seller_delivery_scorecard(
+        g.silver.order_items(), g.fact_orders(one_holiday_per_date=True, customer_place=False)
+    )
+
+
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, spend and first and last purchase per person."""
     g = GoldTables(spark, folder)

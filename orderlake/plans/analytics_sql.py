@@ -12,7 +12,7 @@ _W = f"WITH {FACT_CTES}"
 MONTHLY_REVENUE_SQL = f"""{_W},
 m AS (
   SELECT CAST(date_trunc('month', purchase_date_id) AS DATE) AS month, count(*) AS orders,
-    CAST(count_if(is_delivered) AS BIGINT) AS delivered_orders, CAST(sum(item_count) AS BIGINT) AS items,
+    CAST(count_if(coalesce(is_delivered, false)) AS BIGINT) AS delivered_orders, CAST(sum(item_count) AS BIGINT) AS items,
     sum(product_value) AS product_value, sum(freight_value) AS freight_value, sum(total_value) AS total_value
   FROM fact WHERE purchase_date_id IS NOT NULL GROUP BY 1)
 SELECT * FROM m
@@ -55,8 +55,8 @@ FROM f GROUP BY 1, 2
 """
 
 LATE_DELIVERY_RATE_BY_STATE_SQL = f"""{_W}
-SELECT customer_state, count(*) AS delivered_orders, CAST(count_if(is_late) AS BIGINT) AS late_orders,
-  CAST(count_if(is_late) AS BIGINT) / count(*) AS late_share
+SELECT customer_state, count(*) AS delivered_orders, CAST(count_if(coalesce(is_late, false)) AS BIGINT) AS late_orders,
+  CAST(count_if(coalesce(is_late, false)) AS BIGINT) / count(*) AS late_share
 FROM fact WHERE is_delivered GROUP BY 1
 """
 
@@ -130,8 +130,8 @@ SELECT customer_state, CAST(rk AS INTEGER) AS product_rank, product_id, item_lin
 """
 
 SELLER_SHIPPING_LIMIT_BREACHES_SQL = f"""{_W}
-SELECT seller_id, count(*) AS checked_lines, CAST(count_if(carrier_at > shipping_limit_date) AS BIGINT) AS breached_lines,
-  CAST(count_if(carrier_at > shipping_limit_date) AS BIGINT) / count(*) AS breach_share
+SELECT seller_id, count(*) AS checked_lines, CAST(count_if(coalesce(carrier_at > shipping_limit_date, false)) AS BIGINT) AS breached_lines,
+  CAST(count_if(coalesce(carrier_at > shipping_limit_date, false)) AS BIGINT) / count(*) AS breach_share
 FROM ({_ITEMS_ORDERS})
 WHERE seller_id IS NOT NULL AND shipping_limit_date IS NOT NULL AND carrier_at IS NOT NULL
 GROUP BY 1
@@ -142,8 +142,8 @@ p AS (
   SELECT DISTINCT i.seller_id, f.order_id, f.is_late
   FROM silver_order_items i JOIN fact f ON i.order_id = f.order_id
   WHERE i.seller_id IS NOT NULL AND f.is_delivered)
-SELECT seller_id, count(*) AS delivered_orders, CAST(count_if(is_late) AS BIGINT) AS late_orders,
-  CAST(count_if(is_late) AS BIGINT) / count(*) AS late_share
+SELECT seller_id, count(*) AS delivered_orders, CAST(count_if(coalesce(is_late, false)) AS BIGINT) AS late_orders,
+  CAST(count_if(coalesce(is_late, false)) AS BIGINT) / count(*) AS late_share
 FROM p GROUP BY 1
 """
 
@@ -161,8 +161,8 @@ FROM ({_PERSON_ORDERS}) GROUP BY 1
 CUSTOMER_LIFETIME_VALUE_SQL = f"{_W} {_LIFETIME}"
 
 REPEAT_BUYER_SUMMARY_SQL = f"""{_W}
-SELECT count(*) AS buyers, CAST(count_if(orders >= 2) AS BIGINT) AS repeat_buyers,
-  CAST(count_if(orders >= 2) AS BIGINT) / count(*) AS repeat_share, CAST(sum(orders) AS BIGINT) AS orders
+SELECT count(*) AS buyers, CAST(count_if(coalesce(orders >= 2, false)) AS BIGINT) AS repeat_buyers,
+  CAST(count_if(coalesce(orders >= 2, false)) AS BIGINT) / count(*) AS repeat_share, CAST(sum(orders) AS BIGINT) AS orders
 FROM ({_LIFETIME})
 """
 
@@ -190,3 +190,26 @@ sz AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
 SELECT a.cohort_month, a.months_since, count(DISTINCT a.customer_unique_id) AS active_buyers, sz.cohort_size
 FROM a JOIN sz USING (cohort_month) GROUP BY a.cohort_month, a.months_since, sz.cohort_size
 """
+
+SELLER_DELIVERY_SCORECARD_SQL = f"""{_W},
+j AS (
+  SELECT i.seller_id, CAST(date_trunc('month', f.purchased_at) AS DATE) AS month, i.order_id, i.price,
+    i.shipping_limit_date, f.handed_to_carrier_at, f.is_delivered, f.is_late
+  FROM silver_order_items i JOIN fact f ON i.order_id = f.order_id
+  WHERE i.seller_id IS NOT NULL AND f.purchased_at IS NOT NULL),
+o AS (SELECT DISTINCT seller_id, month, order_id, is_delivered, is_late FROM j),
+l AS (
+  SELECT seller_id, month, count(*) AS item_lines, sum(coalesce(price, 0)) AS revenue,
+    CAST(count_if(coalesce(shipping_limit_date IS NOT NULL AND handed_to_carrier_at IS NOT NULL, false)) AS BIGINT) AS checked_lines,
+    CAST(count_if(coalesce(handed_to_carrier_at > shipping_limit_date, false)) AS BIGINT) AS breached_lines
+  FROM j GROUP BY 1, 2),
+d AS (
+  SELECT seller_id, month, count(*) AS orders, CAST(count_if(coalesce(is_delivered, false)) AS BIGINT) AS delivered_orders,
+    CAST(count_if(coalesce(is_delivered AND is_late, false)) AS BIGINT) AS late_orders
+  FROM o GROUP BY 1, 2)
+SELECT l.seller_id, l.month, l.item_lines, d.orders, l.revenue, l.checked_lines, l.breached_lines,
+  CASE WHEN l.checked_lines > 0 THEN l.breached_lines / l.checked_lines END AS breach_share,
+  d.delivered_orders, d.late_orders,
+  CASE WHEN d.delivered_orders > 0 THEN d.late_orders / d.delivered_orders END AS late_share
+FROM l JOIN d ON l.seller_id = d.seller_id AND l.month = d.month
+"""

@@ -8,30 +8,30 @@ from orderlake.sources.tables import CUSTOMER_COLUMNS, ITEM_COLUMNS, ORDER_COLUM
 _W = f"WITH {FACT_CTES}"
 
 SILVER_QUALITY_REPORT_SQL = f"""WITH {LAYER_CTES}
-SELECT 'orders' AS table_name, 'orders_sem_order_id' AS check_name, CAST(count_if(order_id IS NULL) AS BIGINT) AS observed,
-  CAST(count_if(order_id IS NULL) AS BIGINT) = 0 AS passed, 1 AS rule_order FROM silver_orders
+SELECT 'orders' AS table_name, 'orders_sem_order_id' AS check_name, CAST(count_if(coalesce(order_id IS NULL, false)) AS BIGINT) AS observed,
+  CAST(count_if(coalesce(order_id IS NULL, false)) AS BIGINT) = 0 AS passed, 1 AS rule_order FROM silver_orders
 UNION ALL
-SELECT 'customers', 'customers_sem_customer_id', CAST(count_if(customer_id IS NULL) AS BIGINT), CAST(count_if(customer_id IS NULL) AS BIGINT) = 0, 2
+SELECT 'customers', 'customers_sem_customer_id', CAST(count_if(coalesce(customer_id IS NULL, false)) AS BIGINT), CAST(count_if(coalesce(customer_id IS NULL, false)) AS BIGINT) = 0, 2
 FROM silver_customers
 UNION ALL
-SELECT 'order_items', 'order_items_preco_negativo', CAST(count_if(price < 0 OR freight_value < 0) AS BIGINT),
-  CAST(count_if(price < 0 OR freight_value < 0) AS BIGINT) = 0, 3 FROM silver_order_items
+SELECT 'order_items', 'order_items_preco_negativo', CAST(count_if(coalesce(price < 0 OR freight_value < 0, false)) AS BIGINT),
+  CAST(count_if(coalesce(price < 0 OR freight_value < 0, false)) AS BIGINT) = 0, 3 FROM silver_order_items
 UNION ALL
-SELECT 'holidays', 'holidays_sem_data', CAST(count_if(holiday_date IS NULL) AS BIGINT), CAST(count_if(holiday_date IS NULL) AS BIGINT) = 0, 4
+SELECT 'holidays', 'holidays_sem_data', CAST(count_if(coalesce(holiday_date IS NULL, false)) AS BIGINT), CAST(count_if(coalesce(holiday_date IS NULL, false)) AS BIGINT) = 0, 4
 FROM silver_holidays
 """
 
 GOLD_QUALITY_REPORT_SQL = f"""{_W}
-SELECT 'fact_orders' AS table_name, 'fato_pedidos_sem_pedido_id' AS check_name, CAST(count_if(order_id IS NULL) AS BIGINT) AS observed,
-  CAST(count_if(order_id IS NULL) AS BIGINT) = 0 AS passed, 1 AS rule_order FROM fact_all
+SELECT 'fact_orders' AS table_name, 'fato_pedidos_sem_pedido_id' AS check_name, CAST(count_if(coalesce(order_id IS NULL, false)) AS BIGINT) AS observed,
+  CAST(count_if(coalesce(order_id IS NULL, false)) AS BIGINT) = 0 AS passed, 1 AS rule_order FROM fact_all
 UNION ALL
-SELECT 'fact_orders', 'fato_pedidos_valor_total_negativo', CAST(count_if(total_value < 0) AS BIGINT), CAST(count_if(total_value < 0) AS BIGINT) = 0, 2
+SELECT 'fact_orders', 'fato_pedidos_valor_total_negativo', CAST(count_if(coalesce(total_value < 0, false)) AS BIGINT), CAST(count_if(coalesce(total_value < 0, false)) AS BIGINT) = 0, 2
 FROM fact_all
 UNION ALL
-SELECT 'dim_customer', 'dim_cliente_sem_cliente_id', CAST(count_if(customer_id IS NULL) AS BIGINT), CAST(count_if(customer_id IS NULL) AS BIGINT) = 0, 3
+SELECT 'dim_customer', 'dim_cliente_sem_cliente_id', CAST(count_if(coalesce(customer_id IS NULL, false)) AS BIGINT), CAST(count_if(coalesce(customer_id IS NULL, false)) AS BIGINT) = 0, 3
 FROM silver_customers WHERE customer_id IS NOT NULL
 UNION ALL
-SELECT 'dim_date', 'dim_tempo_sem_data_id', CAST(count_if(date_id IS NULL) AS BIGINT), CAST(count_if(date_id IS NULL) AS BIGINT) = 0, 4
+SELECT 'dim_date', 'dim_tempo_sem_data_id', CAST(count_if(coalesce(date_id IS NULL, false)) AS BIGINT), CAST(count_if(coalesce(date_id IS NULL, false)) AS BIGINT) = 0, 4
 FROM dim_date_all
 """
 
@@ -94,7 +94,7 @@ def _unparseable(table: str, source: str, column: str, rule) -> str:
     bad = f"({column} IS NOT NULL AND ({rule(column)}) IS NULL)"
     return (
         f"SELECT '{table}' AS table_name, '{column}' AS column_name, count({column}) AS present, "
-        f"CAST(count_if({bad}) AS BIGINT) AS unparseable, min({column}) FILTER (WHERE {bad}) AS example FROM {source}"
+        f"CAST(count_if(coalesce({bad}, false)) AS BIGINT) AS unparseable, min({column}) FILTER (WHERE {bad}) AS example FROM {source}"
     )
 
 
@@ -147,9 +147,9 @@ e AS (
 c AS (
   SELECT p.pid,
     count(e.e) AS n,
-    CAST(count_if(e.e IS NOT NULL AND json_extract_string(e.e, '$.date') IS NULL) AS BIGINT) AS without_date,
-    CAST(count_if(e.e IS NOT NULL AND json_extract_string(e.e, '$.name') IS NULL) AS BIGINT) AS without_name,
-    CAST(count_if(e.e IS NOT NULL AND NOT starts_with(json_extract_string(e.e, '$.date'), lpad(CAST(p.year AS VARCHAR), 4, '0'))) AS BIGINT) AS outside_year
+    CAST(count_if(coalesce(e.e IS NOT NULL AND json_extract_string(e.e, '$.date') IS NULL, false)) AS BIGINT) AS without_date,
+    CAST(count_if(coalesce(e.e IS NOT NULL AND json_extract_string(e.e, '$.name') IS NULL, false)) AS BIGINT) AS without_name,
+    CAST(count_if(coalesce(e.e IS NOT NULL AND NOT starts_with(json_extract_string(e.e, '$.date'), lpad(CAST(p.year AS VARCHAR), 4, '0')), false)) AS BIGINT) AS outside_year
   FROM p LEFT JOIN e ON p.pid = e.pid GROUP BY p.pid)
 SELECT p.year, p.is_array,
   CASE WHEN p.is_array THEN c.n END AS elements,

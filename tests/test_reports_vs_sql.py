@@ -21,6 +21,7 @@ REPORTS = {
     "top_products_by_state": (A.top_products_by_state, S.TOP_PRODUCTS_BY_STATE_SQL),
     "seller_shipping_limit_breaches": (A.seller_shipping_limit_breaches, S.SELLER_SHIPPING_LIMIT_BREACHES_SQL),
     "seller_late_delivery_share": (A.seller_late_delivery_share, S.SELLER_LATE_DELIVERY_SHARE_SQL),
+    "seller_delivery_scorecard": (A.seller_delivery_scorecard, S.SELLER_DELIVERY_SCORECARD_SQL),
     "customer_lifetime_value": (A.customer_lifetime_value, S.CUSTOMER_LIFETIME_VALUE_SQL),
     "repeat_buyer_summary": (A.repeat_buyer_summary, S.REPEAT_BUYER_SUMMARY_SQL),
     "repeat_purchase_gaps": (A.repeat_purchase_gaps, S.REPEAT_PURCHASE_GAPS_SQL),

@@ -304,3 +304,25 @@ def test_fact_with_split_hot_customers_equals_fact(spark, sf001):
     a = gold.build_fact_orders(*args, split_hot_customers=True)
     b = gold.build_fact_orders(*args)
     assert rows_differ(spark_rows(a), spark_rows(b)) is None
+
+
+def test_header_conformance_reports_missing_extra_and_repeated_names(spark):
+    from datetime import datetime
+
+    from orderlake.sources.tables import KIND_COLUMNS
+
+    good = ",".join(KIND_COLUMNS["customers"])
+    # Made-up header lines: a repeated and an empty name, a renamed column, and
+    # spellings that normalise to the expected names.
+    rows = [
+        ("a.csv", "customers", good, 1, datetime(2018, 1, 1)),
+        ("b.csv", "customers", "Customer ID,customer_id,,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state", 1, datetime(2018, 1, 1)),
+        ("c.csv", "customers", "customer_id,customer_unique_id,zip,customer_city,customer_state", 1, datetime(2018, 1, 1)),
+        ("d.csv", "customers", " CUSTOMER-ID ,__customer_unique_id__,Customer Zip Code Prefix,customer city,Customer_State", 1, datetime(2018, 1, 1)),
+    ]
+    landed = spark.createDataFrame(rows, "source_file string, kind string, header_line string, byte_size long, landed_at timestamp_ntz")
+    got = {r.source_file: (r.missing, r.extra, r.duplicated) for r in landing.build_header_conformance(landed).collect()}
+    assert got == {
+        "b.csv": ("", "", ",customer_id"),
+        "c.csv": ("customer_zip_code_prefix", "zip", ""),
+    }

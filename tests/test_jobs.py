@@ -326,3 +326,13 @@ def test_header_conformance_reports_missing_extra_and_repeated_names(spark):
         "b.csv": ("", "", ",customer_id"),
         "c.csv": ("customer_zip_code_prefix", "zip", ""),
     }
+
+
+def test_full_refresh_on_odd_tables_matches_row_counts(spark, odd, duck_odd, warehouse):
+    from conftest import assert_same
+    from orderlake.plans.checks_sql import TABLE_ROW_COUNTS_SQL
+
+    counts, reports = jobs.run_full_refresh(warehouse, RawTables(spark, odd), 2015, 2019)
+    assert_same(counts, duck_odd, TABLE_ROW_COUNTS_SQL)
+    assert set(reports) == {"silver", "gold"}
+    assert warehouse.table("silver", "_quality_report").count() == 4

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import checkpoint_dir
+
 
 def connected_components(links: DataFrame, node: str, via: str, max_iterations: int = 100) -> DataFrame:
     """Group ``node`` values that share a ``via`` value, transitively.
@@ -17,6 +19,7 @@ def connected_components(links: DataFrame, node: str, via: str, max_iterations:
     loop stops when no label changes; the label is then the smallest node of
     the component. Returns (node, group_id, group_size).
     """
+    checkpoint_dir(links.sparkSession)
     edges = links.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct()
     edges = edges.checkpoint()
     labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()

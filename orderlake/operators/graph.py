@@ -1,4 +1,4 @@
-"""Connected components of a bipartite link table by iterated minimum labels."""
+"""Connected components of link tables."""
 
 from __future__ import annotations
 
@@ -8,29 +8,50 @@ from pyspark.sql import functions as F
 from orderlake.session import checkpoint_dir
 
 
-def connected_components(links: DataFrame, node: str, via: str, max_iterations: int = 100) -> DataFrame:
-    """Group ``node`` values that share a ``via`` value, transitively.
+def edge_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """The connected component of every node of an undirected edge table, named by its smallest node.
 
-    ``links`` holds (node, via) pairs. Every node starts labelled with itself;
-    each round gives every ``via`` the smallest label of its nodes, then every
-    node the smallest label of its ``via`` values. Both steps are partially
-    aggregated group-bys, so a ``via`` shared by very many nodes is reduced map
-    side. Labels are checkpointed each round to cut the growing lineage. The
-    loop stops when no label changes; the label is then the smallest node of
-    the component. Returns (node, group_id, group_size).
+    Each node points to a smaller or equal node of its component. In every round a
+    node, and the node that it points to, take the smallest pointer's pointer among the
+    neighbours, then pointers skip a step. The rounds end when no pointer changes and grow
+    with the logarithm of the longest chain. Edges with a null end are ignored. Returns
+    (node, component).
     """
-    checkpoint_dir(links.sparkSession)
-    edges = links.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct()
-    edges = edges.checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    for _ in range(max_iterations):
-        via_min = edges.join(labels, node).groupBy(via).agg(F.min("label").alias("via_label"))
-        new = edges.join(via_min, via).groupBy(node).agg(F.min("via_label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), node).where(F.col("label") < F.col("_old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not settle within {max_iterations} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("group_id"), "group_size")
+    checkpoint_dir(edges.sparkSession)
+    ends = edges.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    both = ends.select(F.col(a).alias("node"), F.col(b).alias("other")).unionByName(
+        ends.select(F.col(b).alias("node"), F.col(a).alias("other"))
+    )
+    both = both.distinct().checkpoint()
+    pointers = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("next"))
+    changed = True
+    while changed:
+        skipped = pointers.select(F.col("node").alias("next"), F.col("next").alias("after"))
+        pointers = pointers.join(skipped, "next").select("node", "next", "after").checkpoint()
+        changed = not pointers.where("after < next").isEmpty()
+        near = both.join(pointers.select(F.col("node").alias("other"), "after"), "other")
+        least = near.groupBy("node").agg(F.min("after").alias("least"))
+        seen = pointers.join(least, "node")
+        if not changed:
+            changed = not seen.where("least < after").isEmpty()
+        if changed:
+            hooked = seen.select("node", F.least("after", "least").alias("next"))
+            hooked = hooked.unionByName(seen.select(F.col("next").alias("node"), F.col("least").alias("next")))
+            pointers = hooked.groupBy("node").agg(F.min("next").alias("next"))
+    return pointers.select("node", F.col("next").alias("component"))
+
+
+def connected_components(links: DataFrame, node: str, via: str) -> DataFrame:
+    """Group ``node`` values that share a ``via`` value, across any number of steps.
+
+    ``links`` holds (node, via) pairs. Every node is linked to the smallest node of each of
+    its ``via`` values, so a ``via`` shared by very many nodes gives one link each. The
+    group is named by its smallest node. Returns (node, group_id, group_size).
+    """
+    pairs = links.select(node, via).where(F.col(node).isNotNull() & F.col(via).isNotNull()).distinct()
+    hubs = pairs.groupBy(via).agg(F.min(node).alias("hub"))
+    groups = edge_components(pairs.join(hubs, via), node, "hub")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias(node), F.col("component").alias("group_id"), "group_size"
+    )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings this library relies on: adaptive execution re-plans joins and
@@ -27,21 +25,17 @@ def build_session(master: str | None = None, app_name: str = "orderlake", conf:
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder that the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none, ``fallback`` is used if given, else a
-    ``_checkpoints`` folder under the session's ``spark.sql.warehouse.dir``;
-    either is set on the session so that ``DataFrame.checkpoint`` writes there.
+    A local session that names none gets a ``_checkpoints`` folder in its warehouse; a
+    cluster must name one, as its machines don't share the default folders.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = fallback or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if not spark.sparkContext.master.partition("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        current = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
-
-
-def work_dir(spark: SparkSession, name: str, fallback: str | None = None) -> str:
-    """A sub-folder of the checkpoint folder for tables a job writes to cut lineage."""
-    return os.path.join(checkpoint_dir(spark, fallback), name)

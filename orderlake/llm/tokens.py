@@ -40,6 +40,8 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
+        same = [found.ids for found in self.tokenizer.encode_batch(["\n Word ", "word"], add_special_tokens=False)]
+        self.folds = same[0] == same[1]  # neither case nor white space matters
 
     def encode(self, texts: Iterable[str | None], end_id: int) -> list[bytes]:
         """The ids of each text (null counts as empty), followed by ``end_id``."""
@@ -50,12 +52,6 @@ class PieceEncoder:
         self._learn(set().union(*split).difference(self.known))
         return [b"".join(map(self.known.__getitem__, pieces)) + end for pieces in split]
 
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        if "  " in text or "\0" in text:
-            return PIECES.split(text)
-        return text.replace(" ", "\0 ").split("\0")
-
     def _learn(self, pieces: set[str]) -> None:
         """Encode unseen pieces; punctuation after a word is looked up apart from the word."""
         parts = {}
@@ -69,6 +65,13 @@ class PieceEncoder:
         for piece, (word, rest) in parts.items():
             self.known[piece] = self.known[word] + self.known[rest]
 
+    def _pieces(self, text: str) -> list[str]:
+        if self.folds:
+            return (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
+        if "  " in text or "\0" in text:
+            return PIECES.split(text)
+        return text.replace(" ", "\0 ").split("\0")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""

@@ -78,12 +78,12 @@ def run_bronze_file_ingest(
 def run_holiday_ingest(
     warehouse: Warehouse,
     payloads: DataFrame,
-    start_year: int = 2016,
-    end_year: int = 2018,
+    start_year: int | None = 2016,
+    end_year: int | None = 2018,
     run_time: datetime = STANDARD_RUN_TIME,
     source_tag: str = DEFAULT_SOURCE_TAG,
 ) -> DataFrame:
-    """Flatten one response per year of the range, stage, validate and publish ``bronze.holidays``."""
+    """Flatten the responses of the years of the range (None: all), stage, validate and publish ``bronze.holidays``."""
     spark = warehouse.spark
     selected = payloads_for_years(payloads, start_year, end_year)
     rows = build_bronze_holidays(selected, run_time, source_tag)
@@ -151,8 +151,8 @@ def published_row_counts(warehouse: Warehouse) -> DataFrame:
 def run_full_refresh(
     warehouse: Warehouse,
     raw: RawTables,
-    start_year: int = 2016,
-    end_year: int = 2018,
+    start_year: int | None = 2016,
+    end_year: int | None = 2018,
     run_time: datetime = STANDARD_RUN_TIME,
     fail_on_violation: bool = False,
     one_holiday_per_date: bool = False,
@@ -177,9 +177,7 @@ def run_full_refresh(
 
 def _publish_unsampled_bronze(warehouse: Warehouse, raw: RawTables, run_time: datetime = STANDARD_RUN_TIME) -> None:
     run_bronze_file_ingest(warehouse, raw, sample_limit=None)
-    years = [r["year"] for r in raw.holiday_payloads().agg(F.min("year").alias("year")).union(
-        raw.holiday_payloads().agg(F.max("year").alias("year"))).collect()]
-    run_holiday_ingest(warehouse, raw.holiday_payloads(), years[0], years[1], run_time)
+    run_holiday_ingest(warehouse, raw.holiday_payloads(), None, None, run_time)
 
 
 def bronze_file_ingest(spark: SparkSession, folder: str, sample_limit: int | None = DEFAULT_SAMPLE_LIMIT) -> DataFrame:
@@ -231,7 +229,7 @@ GROUP BY s.status_label
 def warehouse_sql(spark: SparkSession, folder: str, text: str = STATUS_SUMMARY_SQL) -> DataFrame:
     """Refresh every layer, then run SQL text over the published tables."""
     wh = Warehouse.from_session(spark)
-    run_full_refresh(wh, RawTables(spark, folder))
+    run_full_refresh(wh, RawTables(spark, folder), start_year=None, end_year=None)
     return wh.sql(text)
 
 

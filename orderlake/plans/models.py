@@ -9,6 +9,7 @@ Delivery and carrier times are never features.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.plans.gold import GoldTables
+from orderlake.session import checkpoint_dir
 
 NUMERIC_FEATURES = (
     "promised_days",
@@ -33,6 +35,8 @@ NUMERIC_FEATURES = (
     "freight_value",
     "holiday_purchase",
 )
+# What is known at the time of purchase, before an order is approved.
+PURCHASE_FEATURES = tuple(name for name in NUMERIC_FEATURES if not name.startswith("approval_"))
 DEFAULT_CUTOFF = dt.date(2018, 7, 1)
 
 
@@ -54,11 +58,17 @@ def approval_features(fact: DataFrame) -> DataFrame:
     )
 
 
-def _feature_stages():
+def kept_features(rows: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and the features, written once: fitting and scoring read them several times."""
+    checkpoint_dir(rows.sparkSession)
+    return rows.select(*columns, *NUMERIC_FEATURES, "state_text").checkpoint()
+
+
+def _feature_stages(numeric: Sequence[str] = NUMERIC_FEATURES):
     return [
         StringIndexer(inputCol="state_text", outputCol="state_index", handleInvalid="keep"),
         OneHotEncoder(inputCols=["state_index"], outputCols=["state_vector"], handleInvalid="keep"),
-        VectorAssembler(inputCols=[*NUMERIC_FEATURES, "state_vector"], outputCol="features", handleInvalid="keep"),
+        VectorAssembler(inputCols=[*numeric, "state_vector"], outputCol="features", handleInvalid="keep"),
     ]
 
 
@@ -80,6 +90,7 @@ def build_late_delivery_classifier(
             & F.col("estimated_delivery_at").isNotNull()
         )
     ).withColumn("label", F.col("is_late").cast("double"))
+    rows = kept_features(rows, "order_id", "purchased_at", "label")
     train = rows.where(F.to_date("purchased_at") < F.lit(cutoff))
     score = rows.where(F.to_date("purchased_at") >= F.lit(cutoff))
     model = Pipeline(
@@ -97,13 +108,16 @@ def build_delivery_days_forecast(fact: DataFrame, reg_param: float = 1.0) -> Dat
     coefficients shrink towards zero and the forecast towards the typical
     delivery time, rather than fitting noise.
     """
-    rows = approval_features(fact.where(F.col("purchased_at").isNotNull()))
+    rows = kept_features(
+        approval_features(fact.where(F.col("purchased_at").isNotNull())),
+        "order_id", "status_id", "purchased_at", "estimated_delivery_at", "is_delivered", "delivered_at", "days_to_deliver",
+    )
     train = rows.where(F.col("is_delivered") & F.col("days_to_deliver").isNotNull()).withColumn(
         "label", F.col("days_to_deliver").cast("double")
     )
     pending = rows.where(~F.col("is_delivered") & F.col("delivered_at").isNull())
     model = Pipeline(
-        stages=[*_feature_stages(), LinearRegression(regParam=reg_param, elasticNetParam=0.5, labelCol="label")]
+        stages=[*_feature_stages(PURCHASE_FEATURES), LinearRegression(regParam=reg_param, elasticNetParam=0.5, labelCol="label")]
     ).fit(train)
     return model.transform(pending).select(
         "order_id",

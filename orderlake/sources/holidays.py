@@ -23,14 +23,12 @@ STANDARD_RUN_TIME = datetime(2020, 1, 1, tzinfo=timezone.utc)
 # Text written for a field that is absent from a holiday object or JSON null.
 ABSENT_FIELD_TEXT = "None"
 
-HOLIDAY_ELEMENTS = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("date", T.StringType()),
-            T.StructField("name", T.StringType()),
-            T.StructField("type", T.StringType()),
-        ]
-    )
+HOLIDAY_ELEMENT = T.StructType(
+    [
+        T.StructField("date", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("type", T.StringType()),
+    ]
 )
 
 HOLIDAY_COLUMNS = (
@@ -70,16 +68,19 @@ def flatten_holiday_payloads(
 ) -> DataFrame:
     """One all-text row per array element of each payload row.
 
-    An absent key or JSON null gives the text 'None'. Extra keys are ignored, an
-    empty array gives no rows, and a year fetched twice gives its rows twice.
+    An absent key or JSON null gives the text 'None', and so do all keys of an
+    element that isn't an object. Extra keys are ignored, an empty array gives no
+    rows, and a year fetched twice gives its rows twice.
     """
+    # Elements are parsed one by one, so that an odd one doesn't spoil the whole array.
+    elements = F.explode(F.from_json("body", "array<string>"))
     h = F.col("h")
 
     def field(name: str):
         return F.coalesce(h.getField(name), F.lit(ABSENT_FIELD_TEXT))
 
-    return payloads.select(
-        "year", "url", F.explode(F.from_json("body", HOLIDAY_ELEMENTS)).alias("h")
+    return payloads.select("year", "url", elements.alias("element")).withColumn(
+        "h", F.from_json("element", HOLIDAY_ELEMENT)
     ).select(
         field("date").alias("holiday_date"),
         field("name").alias("holiday_name"),
@@ -92,8 +93,8 @@ def flatten_holiday_payloads(
     )
 
 
-def reject_non_array_payloads(payloads: DataFrame, max_named: int = 20) -> None:
-    """Fail, naming the years, if any body is not a JSON array.
+def reject_non_array_payloads(payloads: DataFrame) -> None:
+    """Fail, naming every such year, if any body is not a JSON array.
 
     ``from_json`` would wrap a lone object in an array, so the shape is checked
     with ``json_array_length``, which is NULL for anything but an array.
@@ -103,7 +104,6 @@ def reject_non_array_payloads(payloads: DataFrame, max_named: int = 20) -> None:
         .select("year")
         .distinct()
         .orderBy("year")
-        .limit(max_named)
         .collect()
     )
     if bad:
@@ -118,8 +118,10 @@ def check_holiday_columns(df: DataFrame) -> None:
         raise ValueError(f"holiday table lacks required column(s): {', '.join(missing)}")
 
 
-def payloads_for_years(payloads: DataFrame, start_year: int, end_year: int) -> DataFrame:
-    """Payload rows of an inclusive year range; fail if a year of the range has none."""
+def payloads_for_years(payloads: DataFrame, start_year: int | None, end_year: int | None) -> DataFrame:
+    """Payload rows of an inclusive year range; fail if a year of the range has none. Without a range, all rows."""
+    if start_year is None or end_year is None:
+        return payloads
     selected = payloads.where(F.col("year").between(start_year, end_year))
     have = {r["year"] for r in selected.select("year").distinct().collect()}
     missing = [y for y in range(start_year, end_year + 1) if y not in have]
@@ -169,7 +171,7 @@ def fetch_payloads(
 def payload_check(payloads: DataFrame) -> DataFrame:
     """Per payload row: is the body an array, its length, elements lacking a date or a
     name, and elements whose date text does not start with the requested year."""
-    n = F.json_array_length("body")
+    n = F.when(F.rtrim("body").endswith("]"), F.json_array_length("body"))  # which overlooks text after the array
     elems = F.from_json("body", T.ArrayType(T.StringType()))
     is_array = n.isNotNull()
 

@@ -7,6 +7,8 @@ import pytest
 ROOT = Path(__file__).resolve().parents[1]
 if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
+# Spark's Python workers import the library by this path.
+os.environ["PYTHONPATH"] = f"{ROOT}:{os.environ.get('PYTHONPATH', '')}"
 
 RAW_TABLES = ("raw_orders", "raw_customers", "raw_order_items", "landed_files", "holiday_payloads")
 

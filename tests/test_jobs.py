@@ -144,10 +144,11 @@ def test_negative_price_breaks_both_amount_rules(spark):
     assert g["fato_pedidos_valor_total_negativo"] == 1
 
 
-def test_header_rules():
-    from orderlake.functions.text import normalize_name_text
+def test_header_rules(spark):
+    from orderlake.functions.text import normalize_name
 
-    assert [normalize_name_text(n) for n in ("Order ID", "Preço (R$)", "__a--b__")] == ["order_id", "pre_o_r", "a_b"]
+    names = spark.createDataFrame([("Order ID",), ("Preço (R$)",), ("__a--b__",)], "name string")
+    assert [r[0] for r in names.select(normalize_name("name")).collect()] == ["order_id", "pre_o_r", "a_b"]
 
 
 def test_sample_has_no_orphans_and_grows_with_n(spark, sf001):

@@ -123,9 +123,9 @@ def rounded(rows: DataFrame, groups: int) -> DataFrame:
     start = F.pmod(F.xxhash64("source_key", "group"), F.lit(1_000_000)) / 1e6
     upto = F.floor(start + F.sum("rate").over(group.rowsBetween(Window.unboundedPreceding, 0)))
     before = F.coalesce(F.sum("rate").over(group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-    return rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "size"), F.lit(groups))).withColumn(
-        "copies", upto - F.floor(start + before)
-    )
+    # Dealt anew, as rows may come from a join by source alone, which would leave a large source in one task.
+    grouped = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "size"), F.lit(groups))).repartition("source_key", "group")
+    return grouped.withColumn("copies", upto - F.floor(start + before))
 
 
 def evened(rows: DataFrame, targets: DataFrame, copies: int) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.sketches import heavy_hitters
+
 # Rows a side may hold and still be broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 200_000
 
@@ -25,22 +27,20 @@ def hot_key_left_join(
     right: DataFrame,
     key: str,
     share: float = 0.01,
-    counters: int = 2000,
 ) -> DataFrame:
     """``left`` left-joined to ``right`` on ``key``, with hot keys split off.
 
     ``right`` must hold at most one row per key (a dimension). Keys carrying at
-    least ``share`` of the left rows are found with a Misra-Gries sketch (at
-    most 1/share of them, plus those just below the cut); left rows with those
-    keys are joined to the matching right rows by broadcast, which is bounded by
-    the number of hot keys, and all other rows by the usual shuffle join. No
-    task receives a hot key's rows, however many there are. Costs one extra
-    pass over ``left``, so use it on stored inputs.
+    least ``share`` of the left rows are found with a frequent-items sketch and
+    collected, which fixes them for all branches of the plan: there are hardly
+    more than 1/share. Left rows with those keys are joined to the matching right
+    rows by broadcast, and all other rows by the usual shuffle join. No task
+    receives a hot key's rows, however many there are. Costs one extra pass over
+    ``left``, so use it on stored inputs.
     """
-    from orderlake.operators.sketches import heavy_hitters
-
-    hot = heavy_hitters(left.select(key), key, share, counters).select(key)
-    hot_right = right.join(F.broadcast(hot), key, "left_semi")
-    hot_rows = left.join(F.broadcast(hot), key, "left_semi").join(F.broadcast(hot_right), key, "left")
-    other_rows = left.join(F.broadcast(hot), key, "left_anti").join(right, key, "left")
-    return hot_rows.unionByName(other_rows)
+    hot_keys = [row[0] for row in heavy_hitters(left, key, share).collect()]
+    if not hot_keys:
+        return left.join(right, key, "left")
+    is_hot = F.coalesce(F.col(key).isin(hot_keys), F.lit(False))
+    hot_rows = left.where(is_hot).join(F.broadcast(right.where(is_hot)), key, "left")
+    return hot_rows.unionByName(left.where(~is_hot).join(right, key, "left"))

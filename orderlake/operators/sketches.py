@@ -1,71 +1,33 @@
-"""Heavy hitters with mergeable Misra-Gries summaries.
+"""Heavy hitters in one pass and bounded memory.
 
-Each task summarises its rows in ``counters`` counters: after adding a batch's
-counts, every counter drops by the (counters+1)-th largest count and counters
-at or below zero are dropped. A summary undercounts each value by at most
-rows/(counters+1); summaries of different tasks add up, so the summed estimate
-of a value undercounts by at most N/(counters+1) over all N rows. Memory per
-task is bounded by ``counters`` plus one Arrow batch.
+Spark's ``approx_top_k`` keeps a frequent-items sketch of fixed size per task and merges
+them. Its estimates never fall below a value's true count and exceed it by at most
+``overcount(tracked)`` of all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "value string, estimate long, part_rows long"
 
+def overcount(tracked: int) -> float:
+    """The largest overcount of a sketch that tracks ``tracked`` values, as a share of all rows."""
+    return 3.5 * 0.75 / tracked
 
-def misra_gries(df: DataFrame, column: str, counters: int = 2000) -> DataFrame:
-    """(value, estimate) summed over per-task summaries, and the rows seen.
 
-    The result has one row per value kept by some task (at most ``counters``
-    per task) plus one row with a NULL value holding the total row count in
-    ``part_rows``.
-    """
-
-    # Everything the task needs is defined here, so the function ships to
-    # executors by value without importing this package there.
-    def reduce(counts: pd.Series) -> pd.Series:
-        if len(counts) <= counters:
-            return counts
-        cut = counts.nlargest(counters + 1).iloc[-1]
-        reduced = counts - cut
-        return reduced[reduced > 0]
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            col = pdf[column].dropna()
-            rows += len(col)
-            summary = summary.add(col.value_counts(), fill_value=0).astype("int64")
-            summary = reduce(summary)
-        out = pd.DataFrame({"value": summary.index.astype(str), "estimate": summary.values.astype("int64")})
-        out["part_rows"] = 0
-        total = pd.DataFrame({"value": [None], "estimate": [0], "part_rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    parts = df.select(column).mapInPandas(summarize, SUMMARY_SCHEMA)
-    return parts.groupBy("value").agg(F.sum("estimate").alias("estimate"), F.sum("part_rows").alias("rows"))
-
-
-def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, counters: int = 2000) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Values holding at least ``share`` of the non-NULL rows, with estimated counts.
 
-    With error bound e = 1/(counters+1) of the rows, a value is reported when
-    its estimate reaches (share - e) of the rows: every value at ``share`` is
-    reported, and none below (share - e).
+    Every such value is reported, and none below ``share - overcount(tracked)``.
     """
-    summary = misra_gries(df, column, counters).persist()
-    # The row count is one number; the summary it comes from is kept for the filter.
-    n = summary.where(F.col("value").isNull()).agg(F.sum("rows")).first()[0] or 0
-    slack = 1.0 / (counters + 1)
+    most = ceil(1 / (share - overcount(tracked)))
     return (
-        summary.where(F.col("value").isNotNull())
-        .where(F.col("estimate") >= F.lit((share - slack) * n))
-        .select(F.col("value").alias(column), F.col("estimate").cast("double").alias("lines_estimate"))
+        df.where(F.col(column).isNotNull())
+        .agg(F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("_top"), F.count(F.lit(1)).alias("_rows"))
+        .select(F.inline("_top"), "_rows")
+        .where(F.col("count") >= share * F.col("_rows"))
+        .select(F.col("item").alias(column), F.col("count").cast("double").alias("lines_estimate"))
     )

@@ -308,15 +308,23 @@ def orders_with_person(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def build_customer_lifetime_value(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders are totalled per customer id before the join, so that a customer id with
+    very many orders (the shared guest checkout) joins its person as a single row."""
+    per_customer = fact.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("total_value").alias("total_value"),
+        F.min("purchased_at").alias("first_purchase"),
+        F.max("purchased_at").alias("last_purchase"),
+    )
     return (
-        orders_with_person(fact, customers)
+        orders_with_person(per_customer, customers)
         .groupBy("customer_unique_id")
         .agg(
-            F.count_distinct("customer_id").alias("customer_ids"),
-            F.count(F.lit(1)).alias("orders"),
+            F.count(F.lit(1)).alias("customer_ids"),
+            F.sum("orders").alias("orders"),
             F.sum("total_value").alias("total_value"),
-            F.min("purchased_at").alias("first_purchase"),
-            F.max("purchased_at").alias("last_purchase"),
+            F.min("first_purchase").alias("first_purchase"),
+            F.max("last_purchase").alias("last_purchase"),
         )
     )
 

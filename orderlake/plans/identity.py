@@ -22,9 +22,9 @@ def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return build_customer_identity_groups(bronze_customers(spark, folder))
 
 
-def build_approx_top_sellers(silver_items: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
+def build_approx_top_sellers(silver_items: DataFrame, share: float = 0.01) -> DataFrame:
     """Sellers with at least ``share`` of the item lines, counted in bounded memory."""
-    return heavy_hitters(silver_items, "seller_id", share, counters)
+    return heavy_hitters(silver_items, "seller_id", share)
 
 
 def approx_top_sellers(spark: SparkSession, folder: str) -> DataFrame:

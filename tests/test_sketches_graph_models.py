@@ -5,7 +5,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from orderlake.operators.graph import connected_components
-from orderlake.operators.sketches import heavy_hitters
+from orderlake.operators.sketches import heavy_hitters, overcount
 from orderlake.plans import analytics, identity, models
 from orderlake.plans.gold import GoldTables
 from orderlake.plans.silver import SilverTables
@@ -65,15 +65,15 @@ def test_heavy_hitters_meet_their_bounds(spark, sf001):
     items = SilverTables(spark, sf001).order_items().where(F.col("seller_id").isNotNull())
     n = items.count()
     exact = {r[0]: r[1] for r in items.groupBy("seller_id").count().collect()}
-    # Few counters and many partitions, so the summaries really drop values.
-    got = {r[0]: r[1] for r in heavy_hitters(items.repartition(16), "seller_id", 0.01, counters=300).collect()}
-    bound = n / 301
+    # Few tracked values and many partitions, so the sketches really drop values.
+    got = {r[0]: r[1] for r in heavy_hitters(items.repartition(16), "seller_id", 0.01, tracked=384).collect()}
+    bound = n * overcount(384)
     for seller, count in exact.items():
         if count >= 0.01 * n:
             assert seller in got
     for seller, est in got.items():
-        assert exact[seller] - bound <= est <= exact[seller]
-        assert exact[seller] >= (0.01 - 1 / 301) * n
+        assert exact[seller] <= est <= exact[seller] + bound
+        assert exact[seller] >= 0.01 * n - bound
     assert max(exact, key=exact.get) in got
 
 

@@ -1,6 +1,7 @@
 """Command line: run a layer job or write a query's result.
 
     python -m orderlake full-refresh --input <landing folder> --warehouse <root>
+    python -m orderlake csv-load --input <folder of CSV files> --warehouse <root>
     python -m orderlake query monthly_revenue --input <landing folder> --output <parquet folder>
 """
 
@@ -10,6 +11,7 @@ import argparse
 import sys
 
 from orderlake import incremental, jobs
+from orderlake.csv_load import load_csv_folder
 from orderlake.plans import analytics, bronze, checks, gold, identity, landing, models, silver
 from orderlake.session import build_session
 from orderlake.sources.tables import RawTables
@@ -29,7 +31,7 @@ def find_query(name: str):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="orderlake")
     sub = parser.add_subparsers(dest="command", required=True)
-    for cmd in ("full-refresh", "bronze-ingest", "holiday-ingest", "silver-refresh", "gold-refresh", "incremental-ingest"):
+    for cmd in ("full-refresh", "csv-load", "bronze-ingest", "holiday-ingest", "silver-refresh", "gold-refresh", "incremental-ingest"):
         p = sub.add_parser(cmd)
         p.add_argument("--input", required=cmd not in ("silver-refresh", "gold-refresh"))
         p.add_argument("--warehouse", required=True)
@@ -56,6 +58,8 @@ def main(argv: list[str] | None = None) -> int:
             fail_on_violation=gate, one_holiday_per_date=args.one_holiday_per_date,
         )
         counts.show(truncate=False)
+    elif args.command == "csv-load":
+        load_csv_folder(wh, args.input).show(truncate=False)
     elif args.command == "bronze-ingest":
         jobs.run_bronze_file_ingest(wh, RawTables(spark, args.input), args.sample_limit).show()
     elif args.command == "holiday-ingest":

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.casts import parse_timestamp
-from orderlake.functions.text import normalize_name, null_missing
+from orderlake.functions.text import normalize_name, normalized_names, null_missing
 from orderlake.operators.joins import bounded_broadcast
 from orderlake.plans import bronze
 from orderlake.sources.tables import KIND_COLUMNS, KINDS, ORDER_COLUMNS, RawTables
@@ -57,9 +57,8 @@ def build_header_conformance(landed: DataFrame) -> DataFrame:
     """Files whose normalised headers are not exactly the expected set of their
     kind, or repeat a name, or have an empty name. Works per file on its own
     header array, so no shuffle is needed."""
-    names = F.transform(header_names(), lambda n: normalize_name(n))
     expected = _expected_names(F.col("kind"))
-    f = landed.select("source_file", "kind", names.alias("_names"), expected.alias("_expected"))
+    f = landed.select("source_file", "kind", normalized_names("header_line").alias("_names"), expected.alias("_expected"))
     missing = F.array_sort(F.array_except("_expected", "_names"))
     extra = F.array_sort(
         F.filter(F.array_except("_names", "_expected"), lambda n: n != F.lit(""))

@@ -1,10 +1,8 @@
 """Landed CSV files: header row, every column text, missing tokens as NULL.
 
-Files of one kind are read together with one all-text schema of that kind's
-canonical column names; each file's own header row is skipped, as header
-spellings differ between files but positions do not (files whose headers do
-not conform are quarantined before loading). Quoted commas, doubled quotes and
-line breaks inside quotes are parsed, and a short row is padded with NULL.
+Each file's values are placed by the names in its own header row, so files of one kind
+may order and spell their columns differently. Quoted commas, doubled quotes and line
+breaks inside quotes are parsed, and a short row is padded with NULL.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.functions.text import null_missing
+from orderlake.functions.text import normalized_names, null_missing
 from orderlake.sources.tables import KIND_COLUMNS
 
 CSV_OPTIONS = {
@@ -23,43 +21,78 @@ CSV_OPTIONS = {
     "enforceSchema": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "mode": "PERMISSIVE",
     "encoding": "UTF-8",
 }
 
+# The SQL expression that names a line's file, unless the caller gives another.
+SOURCE_NAME = "_metadata.file_name"
+
 
 def text_schema(columns: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
 
+def landed_headers(spark: SparkSession, paths: str | Sequence[str], source_name: str = SOURCE_NAME) -> DataFrame:
+    """(path, source_file, header_line, byte_size) of each CSV file, its first line that isn't blank.
+
+    Folders are searched at any depth. Empty files aren't listed.
+    """
+    lines = (
+        spark.read.schema("value string")
+        .option("recursiveFileLookup", "true")
+        .text(paths)
+        .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+        .select(
+            "value",
+            F.monotonically_increasing_id().alias("position"),
+            F.col("_metadata.file_path").alias("path"),
+            F.expr(source_name).alias("source_file"),
+            F.col("_metadata.file_size").alias("byte_size"),
+        )
+    )
+    # The first block of a file is read by one task, in which positions follow the lines.
+    return lines.groupBy("path", "source_file", "byte_size").agg(F.min_by("value", "position").alias("header_line"))
+
+
 def read_landed_csv(
     spark: SparkSession,
     paths: str | Sequence[str],
     kind: str,
-    source_file: str | None = None,
+    source_name: str = SOURCE_NAME,
     multi_line: bool = True,
+    headers: DataFrame | None = None,
 ) -> DataFrame:
     """Lines of the CSV files at ``paths`` in bronze form for ``kind``.
 
-    ``_ingestion_source_file`` is the column ``source_file`` when the read
-    discovers one (a partitioned folder), else the name of the file read.
+    ``source_name`` is the SQL expression that names a line's file in
+    ``_ingestion_source_file``. ``headers`` lists the files to read, as
+    ``landed_headers`` gives them; by default all. A column that a file's header
+    lacks is NULL; leave files with more columns than the kind has out of ``headers``.
     ``multi_line`` keeps quoted line breaks intact; it reads each file in one
     task, so parallelism comes from the number of files. Feeds known to have
     no line breaks inside quotes can pass False, which lets Spark split large
     files across tasks.
     """
     columns = KIND_COLUMNS[kind]
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    reader = spark.read.options(**{**CSV_OPTIONS, "multiLine": str(multi_line).lower()}).schema(text_schema(columns))
-    df = reader.csv(paths)
-    if source_file and source_file in df.columns:
-        lineage = F.col(source_file)
-    else:
-        lineage = F.col("_metadata.file_name")
-    return df.select(
-        *[null_missing(c).alias(c) for c in columns],
-        lineage.alias("_ingestion_source_file"),
+    if headers is None:
+        headers = landed_headers(spark, paths, source_name)
+    names = normalized_names("header_line")
+    places = headers.select("path", *[(F.array_position(names, c) - 1).cast("int").alias(f"at_{c}") for c in columns])
+    fields = [f"field_{i}" for i in range(len(columns))]
+    lines = (
+        spark.read.options(**CSV_OPTIONS, multiLine=str(multi_line).lower(), recursiveFileLookup="true")
+        .schema(text_schema(fields))
+        .csv(paths)
+        .select(
+            F.array(*fields).alias("fields"),
+            F.col("_metadata.file_path").alias("path"),
+            F.expr(source_name).alias("_ingestion_source_file"),
+        )
+    )
+    return lines.join(places, "path").select(
+        *[null_missing(F.get("fields", F.col(f"at_{c}"))).alias(c) for c in columns],
+        "_ingestion_source_file",
         F.lit("bronze").alias("_ingestion_layer"),
     )
 
@@ -73,11 +106,6 @@ def csv_field(c: str) -> F.Column:
     return F.when(col.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(col)
 
 
-def csv_line(columns: Sequence[str]) -> F.Column:
-    """The CSV text line of a row's columns."""
-    return F.concat_ws(",", *[csv_field(c) for c in columns])
-
-
 def file_line_counts(lines: DataFrame, kind: str) -> DataFrame:
     """(table_name, _ingestion_source_file, row_count) of bronze-form lines read from files."""
     return lines.groupBy("_ingestion_source_file").agg(F.count(F.lit(1)).alias("row_count")).select(

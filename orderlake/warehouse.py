@@ -64,8 +64,14 @@ class Warehouse:
     def point_table(self, namespace: str, table: str, path: str) -> DataFrame:
         """Point the catalog entry of ``namespace.table`` at a complete Parquet folder."""
         name = f"`{namespace}`.`{table}`"
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(f"{namespace}.{table}", path=path, source="parquet")
+        new = self.spark.read.parquet(path)
+        if self.has_table(namespace, table) and self.spark.table(name).dtypes == new.dtypes:
+            # With the same columns the entry changes in one step, so readers always find a table.
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.catalog.createTable(f"{namespace}.{table}", path=path, source="parquet")
         return self.spark.table(name)
 
     def table(self, namespace: str, table: str) -> DataFrame:
@@ -90,6 +96,8 @@ def publish_staged(
 
     The staged data must exist and hold a row, else this fails before writing
     and any earlier table of that name stays. Column names and order are kept.
+    Data that the warehouse staged itself and that is all text is published where it
+    lies; other data is copied.
     """
     spark = warehouse.spark
     try:
@@ -98,8 +106,10 @@ def publish_staged(
         raise FileNotFoundError(f"staged dataset {staged_path} is missing: {exc}") from exc
     if staged.isEmpty():
         raise EmptyTableError(f"staged dataset {staged_path} has no rows")
-    text = staged.select([F.col(c).cast("string").alias(c) for c in staged.columns])
     warehouse.create_namespace(namespace)
+    if staged_path.startswith(f"{warehouse.root}/") and all(t == "string" for _, t in staged.dtypes):
+        return warehouse.point_table(namespace, table, staged_path)
+    text = staged.select([F.col(c).cast("string").alias(c) for c in staged.columns])
     published = warehouse.replace_table(namespace, table, text)
     if published.isEmpty():
         raise EmptyTableError(f"published table {namespace}.{table} is empty")

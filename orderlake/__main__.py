@@ -12,12 +12,12 @@ import sys
 
 from orderlake import incremental, jobs
 from orderlake.csv_load import load_csv_folder
-from orderlake.plans import analytics, bronze, checks, gold, identity, landing, models, silver
+from orderlake.plans import analytics, bronze, buyers, checks, gold, identity, landing, models, sales, silver
 from orderlake.session import build_session
 from orderlake.sources.tables import RawTables
 from orderlake.warehouse import Warehouse
 
-QUERY_MODULES = (bronze, silver, gold, analytics, checks, landing, identity, models)
+QUERY_MODULES = (bronze, silver, gold, analytics, buyers, sales, checks, landing, identity, models)
 
 
 def find_query(name: str):

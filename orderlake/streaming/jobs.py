@@ -257,7 +257,8 @@ class FactUpkeep:
     the batch touched are found (its orders, the orders of its items, and the
     orders of its customers), only their fact rows are recomputed and upserted,
     and the daily table is corrected by the difference between those orders'
-    new and previous rows, so its work grows with the batch, not the table.
+    new and previous rows. Joins, shuffles and writes grow with the batch; to find
+    the touched rows, each batch still scans the stored tables once.
     """
 
     spark: SparkSession

@@ -137,7 +137,8 @@ class LatestTable(_BatchFolders):
         self._write(rows, batch_id)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
-        # A batch replayed after a restart writes equal rows again, so any row of the latest batch will do.
+        # A batch replayed after a restart writes its rows again, and sums of doubles can then differ
+        # in the last bit. The full order picks the same one of them in every read.
         order = [F.col(BATCH).desc()] + [F.col(c).asc_nulls_last() for c in self.schema.fieldNames() if c not in self.keys]
         return keep_first(rows, self.keys, order)
 
@@ -155,6 +156,6 @@ class LatestTable(_BatchFolders):
         return self._visible(self._resolve(self._stored(before_batch).join(keys, list(keys.columns), "left_semi")))
 
     def batch(self, batch_id: int) -> DataFrame:
-        """The rows one batch wrote."""
+        """The rows one batch wrote, one per key however often it was replayed."""
         rows = self.spark.read.schema(self._stored_schema).parquet(self.root).where(F.col(BATCH) == batch_id)
-        return rows.select(*self.schema.fieldNames()).distinct()
+        return self._resolve(rows).select(*self.schema.fieldNames())

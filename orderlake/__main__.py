@@ -31,8 +31,9 @@ def find_query(name: str):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="orderlake")
     sub = parser.add_subparsers(dest="command", required=True)
-    for cmd in ("full-refresh", "csv-load", "bronze-ingest", "holiday-ingest", "silver-refresh", "gold-refresh", "incremental-ingest"):
+    for cmd in ("full-refresh", "csv-load", "holiday-load", "bronze-ingest", "holiday-ingest", "silver-refresh", "gold-refresh", "incremental-ingest"):
         p = sub.add_parser(cmd)
+        # For holiday-load, the API's address with {year} in place of the year.
         p.add_argument("--input", required=cmd not in ("silver-refresh", "gold-refresh"))
         p.add_argument("--warehouse", required=True)
         p.add_argument("--sample-limit", type=int, default=None)
@@ -60,6 +61,8 @@ def main(argv: list[str] | None = None) -> int:
         counts.show(truncate=False)
     elif args.command == "csv-load":
         load_csv_folder(wh, args.input).show(truncate=False)
+    elif args.command == "holiday-load":
+        jobs.run_holiday_api_load(wh, args.input, args.start_year, args.end_year).select("year", "url", "holidays").show(truncate=False)
     elif args.command == "bronze-ingest":
         jobs.run_bronze_file_ingest(wh, RawTables(spark, args.input), args.sample_limit).show()
     elif args.command == "holiday-ingest":

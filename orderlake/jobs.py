@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.quality import QualityGateError, fail_on_empty, gate, row_count_report
+from orderlake.operators.quality import QualityGateError, fail_on_empty, row_count_report
 from orderlake.plans import checks
 from orderlake.plans.bronze import build_bronze_holidays
 from orderlake.plans.gold import build_dim_customer, build_dim_date, build_dim_order_status, build_fact_orders
@@ -34,7 +34,9 @@ from orderlake.plans.silver import (
 from orderlake.sources.holidays import (
     DEFAULT_SOURCE_TAG,
     STANDARD_RUN_TIME,
+    array_length,
     check_holiday_columns,
+    fetch_payloads,
     payloads_for_years,
 )
 from orderlake.sources.tables import RawTables
@@ -94,6 +96,25 @@ def run_holiday_ingest(
     return publish_staged(warehouse, path, "holidays", "bronze")
 
 
+def run_holiday_api_load(
+    warehouse: Warehouse,
+    url_template: str,
+    start_year: int = 2016,
+    end_year: int = 2018,
+    run_time: datetime = STANDARD_RUN_TIME,
+) -> DataFrame:
+    """Fetch each year's holidays from the API and publish ``bronze.holidays``.
+
+    ``url_template`` is the address with a ``{year}`` placeholder. Fails naming every year
+    without a JSON array as its response. Returns each year's address, response and number
+    of holidays; the responses are kept in ``bronze._holiday_responses``.
+    """
+    fetched = fetch_payloads(warehouse.spark, start_year, end_year, url_template)
+    responses = warehouse.replace_table("bronze", "_holiday_responses", fetched)
+    run_holiday_ingest(warehouse, responses, start_year, end_year, run_time)
+    return responses.select("year", "url", "body", array_length().cast("long").alias("holidays"))
+
+
 def run_silver_refresh(warehouse: Warehouse, fail_on_violation: bool = True) -> DataFrame:
     """Rebuild the four silver tables from bronze, check them and gate on the silver rules."""
     b = {t: warehouse.table("bronze", t) for t in SILVER_TABLES}
@@ -108,7 +129,7 @@ def run_silver_refresh(warehouse: Warehouse, fail_on_violation: bool = True) ->
     report = checks.build_silver_quality_report(
         written["orders"], written["customers"], written["order_items"], written["holidays"]
     )
-    return _gated(report, fail_on_violation)
+    return checks.gated(report, fail_on_violation)
 
 
 def run_gold_refresh(
@@ -130,14 +151,7 @@ def run_gold_refresh(
     report = checks.build_gold_quality_report(
         written["fact_orders"], written["dim_customer"], written["dim_date"]
     )
-    return _gated(report, fail_on_violation)
-
-
-def _gated(report: DataFrame, fail_on_violation: bool) -> DataFrame:
-    rows = report.collect()
-    if fail_on_violation:
-        gate(report.sparkSession.createDataFrame(rows, report.schema))
-    return report.sparkSession.createDataFrame(rows, report.schema)
+    return checks.gated(report, fail_on_violation)
 
 
 def published_row_counts(warehouse: Warehouse) -> DataFrame:
@@ -194,7 +208,7 @@ def holiday_ingest(
     )
 
 
-def silver_refresh(spark: SparkSession, folder: str, fail_on_violation: bool = False) -> DataFrame:
+def silver_refresh(spark: SparkSession, folder: str, fail_on_violation: bool = True) -> DataFrame:
     """Publish unsampled bronze, then rebuild silver and report the silver rules."""
     wh = Warehouse.from_session(spark)
     _publish_unsampled_bronze(wh, RawTables(spark, folder))
@@ -202,7 +216,7 @@ def silver_refresh(spark: SparkSession, folder: str, fail_on_violation: bool = F
 
 
 def gold_refresh(
-    spark: SparkSession, folder: str, one_holiday_per_date: bool = False, fail_on_violation: bool = False
+    spark: SparkSession, folder: str, one_holiday_per_date: bool = False, fail_on_violation: bool = True
 ) -> DataFrame:
     """Publish unsampled bronze and silver, then rebuild gold and report the gold rules."""
     wh = Warehouse.from_session(spark)

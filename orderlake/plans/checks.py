@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.casts import parse_double, parse_int, parse_timestamp
-from orderlake.operators.quality import Rule, fail_on_empty, row_count_report, rule_report
+from orderlake.operators.quality import Rule, fail_on_empty, gate, row_count_report, rule_report
 from orderlake.plans import bronze
 from orderlake.plans.gold import GoldTables, build_dim_customer, build_dim_date, build_dim_order_status, build_fact_orders
 from orderlake.plans.silver import SilverTables
@@ -41,6 +41,14 @@ def build_gold_quality_report(fact, dim_customer, dim_date) -> DataFrame:
     return rule_report({"fact_orders": fact, "dim_customer": dim_customer, "dim_date": dim_date}, GOLD_RULES)
 
 
+def gated(report: DataFrame, fail_on_violation: bool = True) -> DataFrame:
+    """The small ``report`` evaluated once; fails on its first broken rule if asked to."""
+    stored = report.sparkSession.createDataFrame(report.collect(), report.schema)
+    if fail_on_violation:
+        gate(stored)
+    return stored
+
+
 def silver_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of bad rows for the four silver rules."""
     s = SilverTables(spark, folder)

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,14 +93,18 @@ def flatten_holiday_payloads(
     )
 
 
-def reject_non_array_payloads(payloads: DataFrame) -> None:
-    """Fail, naming every such year, if any body is not a JSON array.
+def array_length(body: str = "body") -> Column:
+    """Elements of a body that is a JSON array, NULL for any other body.
 
-    ``from_json`` would wrap a lone object in an array, so the shape is checked
-    with ``json_array_length``, which is NULL for anything but an array.
+    ``json_array_length`` overlooks text after the array, so the end is checked too.
     """
+    return F.when(F.rtrim(body, F.lit(" \t\r\n")).endswith("]"), F.json_array_length(body))
+
+
+def reject_non_array_payloads(payloads: DataFrame) -> None:
+    """Fail, naming every such year, if any body is absent or not a JSON array."""
     bad = (
-        payloads.where(F.json_array_length("body").isNull())
+        payloads.where(array_length().isNull())
         .select("year")
         .distinct()
         .orderBy("year")
@@ -143,8 +147,9 @@ def fetch_payloads(
     ``url_template`` is the API's address with a ``{year}`` placeholder.
 
     ``fetch`` maps a URL to the response text; by default an HTTP GET with a
-    timeout that fails on an HTTP error. Each action fetches again, so stage
-    the result before using it twice.
+    timeout. A year whose response is missing or an error gets a NULL body, so that
+    the check of the bodies can name all such years. Each action fetches again, so
+    stage the result before using it twice.
     """
     years = end_year - start_year + 1
     get = fetch
@@ -161,7 +166,11 @@ def fetch_payloads(
             rows = []
             for year in pdf["id"].tolist():
                 url = template.format(year=int(year))
-                rows.append((int(year), url, (get or http_get)(url)))
+                try:
+                    body = (get or http_get)(url)
+                except (OSError, UnicodeDecodeError):  # which include HTTP errors and timeouts
+                    body = None
+                rows.append((int(year), url, body))
             yield pd.DataFrame(rows, columns=["year", "url", "body"])
 
     ids = spark.range(start_year, end_year + 1, 1, max(1, years))
@@ -171,7 +180,7 @@ def fetch_payloads(
 def payload_check(payloads: DataFrame) -> DataFrame:
     """Per payload row: is the body an array, its length, elements lacking a date or a
     name, and elements whose date text does not start with the requested year."""
-    n = F.when(F.rtrim("body").endswith("]"), F.json_array_length("body"))  # which overlooks text after the array
+    n = array_length()
     elems = F.from_json("body", T.ArrayType(T.StringType()))
     is_array = n.isNotNull()
 

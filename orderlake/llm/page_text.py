@@ -30,7 +30,8 @@ MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+|[^<>]*+)(?:>|(?=<)|\Z)""",
     re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# Every attribute in turn, so that neither data-id nor the text of a title is taken for a class or an id.
+ATTRIBUTE = re.compile(r"""([^\s"'<>/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 # Elements whose content isn't markup, or never text of the page.
 UNREAD = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "math", "object", "xmp"}
@@ -45,40 +46,49 @@ INLINE = {
 # Elements that end where the next of their kind starts, if they aren't closed.
 SELF_CLOSING = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}}
 SELF_CLOSING |= {"td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
-# Words of a class, id or role that mark boilerplate.
+# Whole class names, ids and roles that mark boilerplate.
 MARKS = {
     "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disclaimer", "footer", "gdpr", "login", "menu", "modal",
     "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "respond",
     "search", "share", "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+    "ad-banner", "ad-container", "ad-slot", "comment-list", "comments-area", "cookie-banner", "cookie-consent", "cookie-notice",
+    "main-nav", "nav-menu", "newsletter-signup", "related-posts", "share-buttons", "site-footer", "skip-link", "social-links",
+    "widget-area",
 }
 
 
 def marked(attributes: str) -> tuple[bool, bool]:
     """Whether a tag's attributes mark boilerplate, and whether they mark the main text."""
-    words = set()
-    for _, *values in ATTRIBUTE.findall(attributes):
-        words.update(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", "".join(values)).lower()))
-    return bool(words & MARKS), "role" in attributes and "main" in words
+    boilerplate = main = False
+    for name, *values in ATTRIBUTE.findall(attributes):
+        if (name := name.lower()) in ("class", "id", "role"):
+            words = "".join(values).lower().split()
+            boilerplate |= not MARKS.isdisjoint(words)
+            main |= name == "role" and "main" in words
+    return boilerplate, main
 
 
 def blocks(page: str | None) -> tuple[list[str], bool]:
     """The text blocks of a page in order, and whether they come from a part marked as its main text.
 
     Where there is such a part, only its blocks are returned. References are decoded and
-    white space in a block becomes one space. Boilerplate elements are left out.
+    white space in a block becomes one space. Boilerplate elements are left out. So is what
+    a class, id or role marks as boilerplate, unless it holds an article or main element:
+    themes give such names to wrappers of the whole page as well.
     """
     page = page or ""
-    found: list[tuple[bool, str]] = []
-    parts: list[str] = []
-    stack = [("", False, False)]  # name, boilerplate, main
+    found: list[tuple[bool, list[tuple[int, str]]]] = []
+    parts: list[tuple[int, str]] = []  # each with the innermost marked element around it
+    kept = [True]  # for each marked element, whether it stays; the first stands for none
+    stack = [("", False, False, 0)]  # name, boilerplate, main, innermost marked element
     at = 0
 
     def end_block() -> None:
+        nonlocal parts
         if parts:
-            if text := " ".join(html.unescape("".join(parts)).split()):
-                found.append((stack[-1][2], text))
-            parts.clear()
+            found.append((stack[-1][2], parts))
+            parts = []
 
     def cut_to(names: set[str], through: set[str]) -> None:
         """Close the innermost open element of ``names`` if only elements of ``through`` are open inside it."""
@@ -92,7 +102,7 @@ def blocks(page: str | None) -> tuple[list[str], bool]:
     while at < len(page):
         tag = MARKUP.search(page, at)
         if not stack[-1][1]:
-            parts.append(page[at : tag.start()] if tag else page[at:])
+            parts.append((stack[-1][3], page[at : tag.start()] if tag else page[at:]))
         if not tag:
             break
         at = tag.end()
@@ -102,7 +112,7 @@ def blocks(page: str | None) -> tuple[list[str], bool]:
         name = name.lower()
         if name in INLINE:
             if name == "br" and not stack[-1][1]:
-                parts.append(" ")
+                parts.append((stack[-1][3], " "))
         else:
             end_block()
         if closing:
@@ -115,15 +125,24 @@ def blocks(page: str | None) -> tuple[list[str], bool]:
         elif name not in VOID:
             if name not in INLINE:
                 cut_to(SELF_CLOSING.get(name, {"p"}), INLINE | {"p"})
-            _, dropped, main = stack[-1]
+            _, dropped, main, mark = stack[-1]
             boilerplate, role = marked(attributes) if "=" in attributes else (False, False)
-            boilerplate |= name in BOILERPLATE or name == "header" and not main
-            if name not in ("html", "body"):
-                dropped |= boilerplate
-            stack.append((name, dropped, main or name in MAIN or role))
+            if name in MAIN or role:
+                for *_, around in reversed(stack):
+                    if kept[around]:
+                        break
+                    kept[around] = True
+                main = True
+            elif boilerplate and name not in ("html", "body"):
+                mark = len(kept)
+                kept.append(False)
+            dropped |= name in BOILERPLATE or name == "header" and not main
+            stack.append((name, dropped, main, mark))
     end_block()
-    main = [text for inside, text in found if inside]
-    return (main, True) if main else ([text for _, text in found], False)
+    texts = [(inside, "".join(text for mark, text in block if kept[mark])) for inside, block in found]
+    texts = [(inside, " ".join(html.unescape(text).split())) for inside, text in texts]
+    main = [text for inside, text in texts if inside and text]
+    return (main, True) if main else ([text for _, text in texts if text], False)
 
 
 def host(url: str | None) -> str:

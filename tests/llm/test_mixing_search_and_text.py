@@ -52,6 +52,21 @@ def test_marked_articles_are_kept_whole():
     assert page_text.blocks(None) == page_text.blocks("") == ([], False)
 
 
+def test_class_names_of_wrappers_drop_no_article():
+    for opening in (
+        '<div class="has-sidebar"><article>',
+        '<div class="sidebar widget"><div id="search"><main>',
+        '<article class="post comments-open">',
+        '<article class="post comments">',
+        '<div class="banner" role="main">',
+        '<div data-id="menu" title="the class=ad rule"><p>',
+    ):
+        assert page_text.blocks(f"{opening}the text")[0] == ["the text"], opening
+    page = '<div class="sidebar"><p class="ad">buy</p><article>text<span class="share">tell</span></article></div><div class="ad">more</div>'
+    assert page_text.blocks(page) == (["text"], True)
+    assert page_text.blocks('<div class="Cookie-Banner">ok?</div><div class="download">text') == (["text"], False)
+
+
 def test_text_that_pages_of_a_host_share_is_dropped_where_no_article_is_marked(spark):
     shared = " ".join(f"shared{i}" for i in range(15))
     rows = [(i, "http://h/", f"<div>{shared}</div><p>{i}own text {i}") for i in range(4)] + [(9, "http://other/", f"<p>{shared}"), (10, None, None)]

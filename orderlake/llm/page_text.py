@@ -194,7 +194,7 @@ def unmarked_pages(pages: DataFrame) -> DataFrame:
 def without_repeats(unmarked: DataFrame, shared_by: int) -> DataFrame:
     """page_id, url and text of unmarked pages, without the runs of tokens that enough pages of their host share.
 
-    A run counts once per page. Copies of a page count as pages.
+    A run counts once per distinct text: copies of a page under several addresses are one page.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -202,8 +202,9 @@ def without_repeats(unmarked: DataFrame, shared_by: int) -> DataFrame:
             texts = [unique_text(b, [] if s is None else s) for b, s in zip(batch["blocks"], batch["starts"])]
             yield batch[["page_id", "url"]].assign(text=texts)
 
-    suffixes = unmarked.select("row", F.posexplode("heads").alias("start", "head"))
-    shared = suffixes.select("row", "head").distinct().groupBy("head").count().where(F.col("count") >= shared_by)
+    content = F.xxhash64(F.array_join("blocks", " ")).alias("content")
+    suffixes = unmarked.select("row", content, F.posexplode("heads").alias("start", "head"))
+    shared = suffixes.select("content", "head").distinct().groupBy("head").count().where(F.col("count") >= shared_by)
     covered = suffixes.join(shared, "head").groupBy("row").agg(F.collect_list("start").alias("starts"))
     joined = unmarked.join(covered, "row", "left").select("page_id", "url", "blocks", "starts")
     return joined.mapInPandas(run, "page_id long, url string, text string")

@@ -74,6 +74,13 @@ def test_text_that_pages_of_a_host_share_is_dropped_where_no_article_is_marked(s
     assert {row.page_id: row.text for row in found} == {**{i: f"{i}own text {i}" for i in range(4)}, 9: shared, 10: ""}
 
 
+def test_copies_of_an_unmarked_page_keep_their_text(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    rows = [(i, f"http://h/{i}", f"<p>{text}") for i in range(3)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [row.text for row in found] == [text] * 3
+
+
 def test_classifiers_on_made_up_texts(spark):
     # Made up for the test: two "languages" and shouted junk.
     random.seed(5)

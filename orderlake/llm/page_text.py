@@ -119,6 +119,8 @@ def blocks(page: str | None) -> tuple[list[str], bool]:
             if any(name == open_name for open_name, *_ in stack[1:]):
                 while stack.pop()[0] != name:
                     pass
+        elif name in ("svg", "math") and attributes.endswith("/"):
+            continue  # only these can be closed in their own tag
         elif name in UNREAD:
             end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)

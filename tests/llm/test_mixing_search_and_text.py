@@ -67,6 +67,11 @@ def test_class_names_of_wrappers_drop_no_article():
     assert page_text.blocks('<div class="Cookie-Banner">ok?</div><div class="download">text') == (["text"], False)
 
 
+def test_icons_closed_in_their_own_tag_hide_no_text():
+    page = '<nav><svg class="icon" /></nav><article>one<math/> two<svg><text>icon</text></svg></article>'
+    assert page_text.blocks(page) == (["one", "two"], True)
+
+
 def test_text_that_pages_of_a_host_share_is_dropped_where_no_article_is_marked(spark):
     shared = " ".join(f"shared{i}" for i in range(15))
     rows = [(i, "http://h/", f"<div>{shared}</div><p>{i}own text {i}") for i in range(4)] + [(9, "http://other/", f"<p>{shared}"), (10, None, None)]

@@ -3,7 +3,8 @@
 The index has one entry for each distinct text: its 64-bit key, its SHA-256, the
 document that stays and the number of copies. A directory maps the leading bits of a key
 to a bucket; a bucket with too many entries is split by one more bit, which doubles the
-directory where that bit is new. Everything is built-in DataFrame work.
+directory where that bit is new. The directory is made from the keys alone; copies are then
+merged within their buckets. Everything is built-in DataFrame work.
 """
 
 from __future__ import annotations
@@ -28,28 +29,19 @@ def normalised(text: Column) -> Column:
     return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(slow)
 
 
-def entries(documents: DataFrame) -> DataFrame:
-    """One row per distinct text of ``documents`` (doc_id, text).
+def text_key(text: Column) -> Column:
+    """The 64-bit key that places a text in the index. Different texts may share one."""
+    return F.xxhash64(text)
 
-    Copies are merged in each task before the shuffle, so a text that a third of all
-    documents share arrives as one row per task. Grouping by the text itself compares
-    the bytes of texts whose keys collide.
-    """
-    texts = documents.select("doc_id", normalised(F.col("text")).alias("text"))
-    groups = texts.groupBy(F.xxhash64("text").alias("key"), "text").agg(
-        F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
-    )
-    return groups.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
 
-
-def directory(found: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> tuple[DataFrame, int]:
-    """The directory (slot, depth) of an index, and the number of leading key bits that a slot stands for.
+def directory(keys: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> tuple[DataFrame, int]:
+    """The directory (slot, depth) of an index of distinct ``keys``, and the number of leading key bits that a slot stands for.
 
     A slot's bucket is named by its first ``depth`` bits: one more than those of the
     longest name that still has more than ``bucket_entries`` entries.
     """
-    bits = max(0, math.ceil(math.log2(max(1, found.count()) / bucket_entries))) + SPARE_BITS
-    slots = found.groupBy(slot(F.col("key"), bits).alias("slot")).count()
+    bits = max(0, math.ceil(math.log2(max(1, keys.count()) / bucket_entries))) + SPARE_BITS
+    slots = keys.groupBy(slot(F.col("key"), bits).alias("slot")).count()
     named = slots.select("slot", "count", F.explode(F.sequence(F.lit(0), F.lit(bits))).alias("depth")).withColumn(
         "bucket", F.expr(f"shiftright(slot, {bits} - depth)")
     )
@@ -64,22 +56,32 @@ def slot(key: Column, bits: int) -> Column:
     return F.shiftrightunsigned(F.shiftrightunsigned(key, 1), 63 - bits)
 
 
+def entries(texts: DataFrame, slots: DataFrame, bits: int) -> DataFrame:
+    """One row per distinct text of ``texts`` (doc_id, text, key), with the bucket that the directory names.
+
+    Copies are merged in each task before the shuffle, so a text that a third of all
+    documents share arrives as one row per task. Within a bucket, texts whose keys are
+    equal are told apart by their bytes.
+    """
+    bucket = F.concat_ws("-", "depth", F.expr(f"shiftright(slot, {bits} - depth)"))
+    placed = texts.withColumn("slot", slot(F.col("key"), bits)).join(F.broadcast(slots), "slot").withColumn("bucket", bucket)
+    groups = placed.groupBy("bucket", "key", "text").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    return groups.select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size", "bucket")
+
+
 def build_index(documents: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
     """Write the index of ``documents`` to the shared folder, a folder per bucket, and return it read back.
 
     The task that owns a bucket sorts its entries by key, so that different texts with
-    one key follow each other as a chain.
+    one key follow each other as a chain. Each task holds the directory, which has fewer
+    than 16 rows for every ``bucket_entries`` entries.
     """
-    found = stored(entries(documents), "texts")
-    slots, bits = directory(found, bucket_entries)
-    bucket = F.concat_ws("-", "depth", F.expr(f"shiftright(slot, {bits} - depth)"))
-    owned = found.withColumn("slot", slot(F.col("key"), bits)).join(slots, "slot").withColumn("bucket", bucket)
-    folder = new_folder(documents.sparkSession, "text-index")
-    owned.drop("slot", "depth").repartition("bucket").sortWithinPartitions("bucket", "key", "text_sha256").write.partitionBy(
-        "bucket"
-    ).parquet(folder)
     spark = documents.sparkSession
-    return spark.read.schema(found.withColumn("bucket", F.lit("")).schema).parquet(folder)
+    texts = documents.select("doc_id", normalised(F.col("text")).alias("text")).withColumn("key", text_key(F.col("text")))
+    found = entries(texts, *directory(stored(texts.select("key").distinct(), "text-keys"), bucket_entries))
+    folder = new_folder(spark, "text-index")
+    found.repartition("bucket").sortWithinPartitions("bucket", "key", "text_sha256").write.partitionBy("bucket").parquet(folder)
+    return spark.read.schema(found.schema).parquet(folder)
 
 
 def mark_duplicates(documents: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
@@ -92,7 +94,7 @@ def mark_duplicates(documents: DataFrame, bucket_entries: int = BUCKET_ENTRIES)
     """
     index = build_index(documents, bucket_entries)
     text = normalised(F.col("text"))
-    rows = documents.select("doc_id", F.xxhash64(text).alias("key"), F.sha2(text, 256).alias("text_sha256"))
+    rows = documents.select("doc_id", text_key(text).alias("key"), F.sha2(text, 256).alias("text_sha256"))
     counted = rows.groupBy("doc_id", "key", "text_sha256").agg(F.count(F.lit(1)).alias("rows"))
     return (
         counted.join(index, ["key", "text_sha256"])

@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from orderlake.llm import exact_dedup, simhash
 
@@ -39,6 +40,15 @@ def test_exact_index_splits_full_buckets(spark):
     assert exact_dedup.mark_duplicates(documents, bucket_entries=50).where("kept").count() == 400
 
 
+def test_texts_that_share_a_key_are_told_apart_in_their_bucket(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "text_key", lambda text: F.length(text).cast("long"))
+    documents = spark.range(90).selectExpr("id AS doc_id", "'text ' || (10 + id % 30) AS text")
+    index = exact_dedup.build_index(documents)
+    chains = index.groupBy("bucket", "key").agg(F.count("*").alias("texts"), F.collect_set("group_size").alias("sizes"))
+    assert [(row.texts, row.sizes) for row in chains.collect()] == [(30, [3])]
+    assert sorted(row.doc_id for row in exact_dedup.mark_duplicates(documents).where("kept").collect()) == list(range(60, 90))
+
+
 def test_dropping_duplicates_keeps_columns_and_one_row_each(spark):
     kept = exact_dedup.drop_duplicates(odd_documents(spark))
     assert kept.columns == ["doc_id", "text", "source", "kept"]

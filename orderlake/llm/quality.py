@@ -1,9 +1,9 @@
 """Document quality: random-indexing word vectors, pooled per document, and a small neural network.
 
 Every word has a fixed sparse random vector. A word's own vector is the sum of the random
-vectors of its neighbours in the training texts, so words used alike lie close together. A
-document is the mean of its words' vectors. A two-layer network tells good documents from
-bad ones, and a temperature fitted on texts it hasn't seen makes its scores probabilities.
+vectors of its neighbours in all documents, so words used alike lie close together. A
+document is the mean of its words' vectors. A two-layer network, fitted on a sample of the
+labelled documents, tells good ones from bad ones, and a temperature fitted on texts it hasn't seen makes its scores probabilities.
 """
 
 from __future__ import annotations
@@ -65,30 +65,62 @@ def tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return found, marks
 
 
-def random_vectors() -> np.ndarray:
-    """The fixed random vector of every slot."""
+def random_ones() -> tuple[np.ndarray, np.ndarray]:
+    """The places of every slot's fixed random vector that aren't zero, and their signs. A place can be there twice."""
     random = np.random.default_rng(1)
-    out = np.zeros((WORDS, SIZE), np.float32)
-    for _ in range(ONES):
-        out[np.arange(WORDS), random.integers(0, SIZE, WORDS)] += random.choice([-1, 1], WORDS)
-    return out
+    drawn = [(random.integers(0, SIZE, WORDS), random.choice([-1, 1], WORDS)) for _ in range(ONES)]
+    places, signs = zip(*drawn)
+    return np.stack(places, axis=1), np.stack(signs, axis=1)
 
 
-def word_vectors(texts: list[np.ndarray]) -> np.ndarray:
-    """Each slot's vector: the sum of its neighbours' random vectors over all texts, of length one, plus its own."""
-    fixed = random_vectors()
-    context = np.zeros((SIZE, WORDS))
+def add_neighbours(context: np.ndarray, texts: list[np.ndarray], ones: tuple[np.ndarray, np.ndarray]) -> None:
+    """Add to each slot's row of ``context`` the random vectors of its neighbours in ``texts``."""
+    places, signs = ones
     gap = np.full(NEIGHBOURS, -1)  # keeps apart the words of texts that follow each other
     joined = np.concatenate([gap, *(part for found in texts for part in (found, gap))])
-    near = [step for step in range(-NEIGHBOURS, NEIGHBOURS + 1) if step]
-    for at in range(NEIGHBOURS, len(joined) - NEIGHBOURS, 100_000):
-        own = np.arange(at, min(at + 100_000, len(joined) - NEIGHBOURS))
-        own = own[joined[own] >= 0]
-        around = sum(fixed[joined[own + step]] * (joined[own + step] >= 0)[:, None] for step in near)
-        for place in range(SIZE):
-            context[place] += np.bincount(joined[own], around[:, place], WORDS)
-    length = np.linalg.norm(context, axis=0)
-    return ((context / np.maximum(length, 1)).T + fixed / np.sqrt(ONES)).astype(np.float32)
+    flat = context.reshape(-1)
+    for at in range(0, len(joined), 100_000):
+        part = joined[at : at + 100_000 + NEIGHBOURS]
+        for step in range(1, NEIGHBOURS + 1):
+            left = part[: min(100_000, len(part) - step)]
+            right = part[step : step + len(left)]
+            both = (left >= 0) & (right >= 0)
+            left, right = left[both], right[both]
+            for own, near in ((left, right), (right, left)):
+                np.add.at(flat, (own[:, None] * SIZE + places[near]).reshape(-1), signs[near].reshape(-1))
+
+
+def word_contexts(documents: DataFrame) -> np.ndarray:
+    """For each slot, the sum of its neighbours' random vectors over the texts of all ``documents``.
+
+    Each task adds up its own documents; the tables of the tasks, whose size doesn't depend
+    on that of the documents, are then summed by slot.
+    """
+    names = [f"v{place}" for place in range(SIZE)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        context, ones = np.zeros((WORDS, SIZE), np.int64), random_ones()
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                add_neighbours(context, [tokens(text)[0] for text in batch["text"].slice(at, 1000).to_pylist()], ones)
+        used = np.flatnonzero(context.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, context[used].T.copy())], ["slot", *names])
+
+    found = documents.select("text").mapInArrow(run, ", ".join(f"{name} long" for name in ["slot", *names]))
+    sums = found.groupBy("slot").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+    context = np.zeros((WORDS, SIZE), np.int64)
+    for place, name in enumerate(names):
+        context[sums["slot"].to_numpy(), place] = sums[name].to_numpy()
+    return context
+
+
+def word_vectors(context: np.ndarray) -> np.ndarray:
+    """Each slot's vector: the sum of its neighbours' random vectors, of length one, plus its own."""
+    fixed = np.zeros((WORDS, SIZE), np.float32)
+    for place, sign in zip(*(part.T for part in random_ones())):
+        fixed[np.arange(WORDS), place] += sign
+    length = np.linalg.norm(context, axis=1, keepdims=True)
+    return (context / np.maximum(length, 1) + fixed / np.sqrt(ONES)).astype(np.float32)
 
 
 def pooled(vectors: np.ndarray, text: str | None) -> np.ndarray:
@@ -124,9 +156,8 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def train(texts: list[str | None], good: np.ndarray) -> QualityModel:
-    """Fit a model. Every fifth text is kept from the network and sets the temperature."""
-    vectors = word_vectors([tokens(text)[0] for text in texts])
+def train(texts: list[str | None], good: np.ndarray, vectors: np.ndarray) -> QualityModel:
+    """Fit a model on word vectors. Every fifth text is kept from the network and sets the temperature."""
     features = np.array([pooled(vectors, text) for text in texts]).reshape(len(texts), SIZE + MARKS)
     held = np.arange(len(texts)) % 5 == 4
     x, y = features[~held], good[~held].astype(float)
@@ -173,7 +204,7 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 
 
 def fit(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> QualityModel:
-    """A model from up to ``most`` documents that have a quality label and aren't held out.
+    """A model from the word vectors of all ``documents`` and up to ``most`` that have a quality label and aren't held out.
 
     Documents with several labels take part once for each. The sample is by the hash of
     doc_id, so it is the same in every run.
@@ -182,7 +213,8 @@ def fit(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS)
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
     rows = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").limit(most).collect()
     rows.sort(key=lambda row: (zlib.crc32(str(row["doc_id"]).encode()), row["doc_id"], row["quality"], row["text"] or ""))
-    return train([row["text"] for row in rows], np.array([row["quality"] for row in rows], int))
+    vectors = word_vectors(word_contexts(documents))
+    return train([row["text"] for row in rows], np.array([row["quality"] for row in rows], int), vectors)
 
 
 def score(documents: DataFrame, model: QualityModel) -> DataFrame:

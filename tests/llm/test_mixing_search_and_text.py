@@ -86,6 +86,20 @@ def test_copies_of_an_unmarked_page_keep_their_text(spark):
     assert [row.text for row in found] == [text] * 3
 
 
+def test_words_without_a_label_get_vectors_from_their_use(spark):
+    # Made up for the test: "zebra" and "okapi" are used alike, in documents without labels only.
+    rows = [(i, f"the {('zebra', 'okapi')[i % 2]} grazes here") for i in range(40)] + [(100 + i, "good words") for i in range(5)]
+    documents = spark.createDataFrame(rows + [(200, None)], "doc_id long, text string").repartition(3)
+    vectors = quality.fit(documents, spark.createDataFrame([(100 + i, 1) for i in range(5)], "doc_id long, quality int")).vectors
+    a, b = (vectors[quality.slot(word)] for word in ("zebra", "okapi"))
+    assert a @ b / np.linalg.norm(a) / np.linalg.norm(b) > 0.4
+    places, signs = quality.random_ones()
+    expected = np.zeros(quality.SIZE)
+    for word in ("the", "grazes", "here"):
+        np.add.at(expected, places[quality.slot(word)], 20 * signs[quality.slot(word)])
+    assert quality.word_contexts(documents)[quality.slot("okapi")].tolist() == expected.tolist()
+
+
 def test_classifiers_on_made_up_texts(spark):
     # Made up for the test: two "languages" and shouted junk.
     random.seed(5)

@@ -27,3 +27,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, with underscores before them as long as ``df`` has columns of such names."""
+    taken = {column.lower() for column in df.columns}
+    while taken.intersection(names):
+        names = tuple(f"_{name}" for name in names)
+    return list(names)

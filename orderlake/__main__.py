@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--input", required=cmd not in ("silver-refresh", "gold-refresh"))
         p.add_argument("--warehouse", required=True)
         p.add_argument("--sample-limit", type=int, default=None)
+        p.add_argument("--single-line-fields", action="store_true", help="no CSV field holds a line break, so large files can be split")
         p.add_argument("--start-year", type=int, default=2016)
         p.add_argument("--end-year", type=int, default=2018)
         p.add_argument("--one-holiday-per-date", action="store_true")
@@ -60,7 +61,9 @@ def main(argv: list[str] | None = None) -> int:
         )
         counts.show(truncate=False)
     elif args.command == "csv-load":
-        load_csv_folder(wh, args.input).show(truncate=False)
+        load_csv_folder(
+            wh, args.input, multi_line=not args.single_line_fields, sample_limit=args.sample_limit
+        ).show(truncate=False)
     elif args.command == "holiday-load":
         jobs.run_holiday_api_load(wh, args.input, args.start_year, args.end_year).select("year", "url", "holidays").show(truncate=False)
     elif args.command == "bronze-ingest":

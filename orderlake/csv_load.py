@@ -7,13 +7,14 @@ the lines of all others. It returns a receipt of what each column of each file h
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.quality import fail_on_empty, row_count_report
-from orderlake.plans.landing import build_missing_inputs, check_inputs
+from orderlake.jobs import publish_parts
+from orderlake.plans.landing import build_missing_inputs, build_sample_customers, build_sample_order_items, check_inputs
 from orderlake.quarantine import quarantine_headers
 from orderlake.sources.csv import SOURCE_NAME, landed_headers, read_landed_csv
 from orderlake.sources.tables import KIND_COLUMNS
@@ -29,11 +30,14 @@ def load_csv_folder(
     kind_of_file: str = KIND_OF_FILE,
     source_name: str = SOURCE_NAME,
     multi_line: bool = True,
+    sample_limit: int | None = None,
 ) -> DataFrame:
     """Publish the bronze tables of the CSV files in ``folder`` and return the load's receipt.
 
     ``kind_of_file`` is an SQL expression over a file's ``path`` and ``source_file``; files of other
-    kinds are ignored. See ``read_landed_csv`` for ``source_name`` and ``multi_line``.
+    kinds are ignored. See ``read_landed_csv`` for ``source_name`` and ``multi_line``. With
+    ``sample_limit`` only that many order lines are taken, the first in landing order, with
+    all lines of their customers and items; the receipt then covers these.
     """
     spark = warehouse.spark
     files = landed_headers(spark, folder, source_name).withColumn("kind", F.expr(kind_of_file))
@@ -41,17 +45,41 @@ def load_csv_folder(
     files = warehouse.replace_table("bronze", "_landed_files", files.where(F.col("kind").isin(*KIND_COLUMNS)))
     check_inputs(build_missing_inputs(spark, files))
     loadable = quarantine_headers(warehouse, files)
-    tables = {}
-    for kind in KIND_COLUMNS:
-        lines = read_landed_csv(
-            spark, folder, kind, source_name, multi_line, headers=loadable.where(F.col("kind") == kind)
-        )
-        tables[kind] = warehouse.replace_table("bronze", kind, lines)
-    fail_on_empty(row_count_report([("bronze", kind, lines) for kind, lines in tables.items()]))
+    def lines(kind: str, files: DataFrame, paths: str | list[str] = folder, position: str | None = None) -> DataFrame:
+        return read_landed_csv(spark, paths, kind, source_name, multi_line, files, position)
+
+    of_kind = {kind: loadable.where(F.col("kind") == kind) for kind in KIND_COLUMNS}
+    if sample_limit is None:
+        parts = {kind: lines(kind, files) for kind, files in of_kind.items()}
+    else:
+        first = first_lines(of_kind["orders"], sample_limit, lambda *of: lines("orders", *of)).persist()
+        parts = {
+            "orders": first,
+            "customers": build_sample_customers(first, lines("customers", of_kind["customers"]), sample_limit),
+            "order_items": build_sample_order_items(first, lines("order_items", of_kind["order_items"]), sample_limit),
+        }
+    publish_parts(warehouse, parts, keep=sample_limit is not None)
+    tables = {kind: warehouse.table("bronze", kind) for kind in KIND_COLUMNS}
     receipts = [load_receipt(loadable.where(F.col("kind") == kind), lines, kind) for kind, lines in tables.items()]
     return reduce(DataFrame.unionByName, receipts)
 
 
+def first_lines(files: DataFrame, n: int, lines: Callable[[DataFrame, list[str], str], DataFrame]) -> DataFrame:
+    """The first ``n`` lines of ``files`` in landing order.
+
+    Files are read in that order, each time four times as many, until they hold ``n`` lines, so a
+    sample of a large folder reads only its first files.
+    """
+    in_order = files.orderBy("landed_at", "path")
+    count, wanted = files.count(), 1
+    while True:
+        first = in_order.limit(wanted)
+        found = lines(first, [row["path"] for row in first.select("path").collect()], "position")
+        if wanted >= count or found.limit(n).count() == n:
+            return found.orderBy("position").limit(n).drop("position")
+        wanted *= 4
+
+
 def load_receipt(files: DataFrame, lines: DataFrame, kind: str) -> DataFrame:
     """Per file and column: data lines, values that aren't NULL, and the smallest and greatest value.
 

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.quality import QualityGateError, fail_on_empty, row_count_report
+from orderlake.operators.quality import QualityGateError, row_count_report
 from orderlake.plans import checks
 from orderlake.plans.bronze import build_bronze_holidays
 from orderlake.plans.gold import build_dim_customer, build_dim_date, build_dim_order_status, build_fact_orders
@@ -22,7 +22,6 @@ from orderlake.plans.landing import (
     build_missing_inputs,
     check_inputs,
     check_parts,
-    part_counts,
     related_sample_parts,
 )
 from orderlake.plans.silver import (
@@ -61,20 +60,27 @@ def run_bronze_file_ingest(
     """
     spark = warehouse.spark
     check_inputs(build_missing_inputs(spark, raw.landed_files()))
-    warehouse.create_namespace("bronze")
-    parts = related_sample_parts(raw, sample_limit)
-    check_parts(part_counts(parts))
-    staged = {name: warehouse.stage(f"bronze_{name}", df) for name, df in parts.items()}
+    return publish_parts(warehouse, related_sample_parts(raw, sample_limit), keep=sample_limit is not None)
+
+
+def publish_parts(warehouse: Warehouse, parts: dict[str, DataFrame], keep: bool) -> DataFrame:
+    """Stage and publish related bronze line tables; fails before writing if one is empty.
+
+    With ``keep`` the parts, such as a sample, are computed once and kept until they are
+    written. Returns (table_name, row_count), counted during the writes.
+    """
+    if keep:
+        parts = {name: df.persist() for name, df in parts.items()}
+    try:
+        check_parts(parts)
+        staged = {name: warehouse.stage(f"bronze_{name}", df) for name, df in parts.items()}
+    finally:
+        for df in parts.values() if keep else ():
+            df.unpersist()
     for name, path in staged.items():
-        _require_rows(spark.read.parquet(path), f"staged bronze {name}")
-    published = {name: publish_staged(warehouse, path, name, "bronze") for name, path in staged.items()}
-    out = None
-    for name, df in published.items():
-        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(f"bronze_{name}").alias("table_name"), "row_count"
-        )
-        out = c if out is None else out.unionByName(c)
-    return out
+        publish_staged(warehouse, path, name, "bronze")
+    counts = [(f"bronze_{name}", warehouse.rows("bronze", name)) for name in parts]
+    return warehouse.spark.createDataFrame(counts, "table_name string, row_count long")
 
 
 def run_holiday_ingest(
@@ -115,9 +121,14 @@ def run_holiday_api_load(
     return responses.select("year", "url", "body", array_length().cast("long").alias("holidays"))
 
 
-def run_silver_refresh(warehouse: Warehouse, fail_on_violation: bool = True) -> DataFrame:
-    """Rebuild the four silver tables from bronze, check them and gate on the silver rules."""
-    b = {t: warehouse.table("bronze", t) for t in SILVER_TABLES}
+def run_silver_refresh(
+    warehouse: Warehouse, fail_on_violation: bool = True, bronze: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Rebuild the four silver tables from bronze, check them and gate on the silver rules.
+
+    ``bronze`` may give lines that take the place of published bronze tables.
+    """
+    b = {t: warehouse.table("bronze", t) for t in SILVER_TABLES} | (bronze or {})
     built = {
         "orders": build_silver_orders(b["orders"]),
         "customers": build_silver_customers(b["customers"]),
@@ -125,7 +136,7 @@ def run_silver_refresh(warehouse: Warehouse, fail_on_violation: bool = True) ->
         "holidays": build_silver_holidays(b["holidays"]),
     }
     written = {t: warehouse.replace_table("silver", t, df) for t, df in built.items()}
-    fail_on_empty(row_count_report([("silver", t, df) for t, df in written.items()]))
+    warehouse.fail_on_empty("silver", SILVER_TABLES)
     report = checks.build_silver_quality_report(
         written["orders"], written["customers"], written["order_items"], written["holidays"]
     )
@@ -147,7 +158,7 @@ def run_gold_refresh(
         ),
     }
     written = {t: warehouse.replace_table("gold", t, df) for t, df in built.items()}
-    fail_on_empty(row_count_report([("gold", t, df) for t, df in written.items()]))
+    warehouse.fail_on_empty("gold", GOLD_TABLES)
     report = checks.build_gold_quality_report(
         written["fact_orders"], written["dim_customer"], written["dim_date"]
     )
@@ -271,4 +282,4 @@ def run_single_file_load(
     from orderlake.plans.landing import build_single_file_load
 
     path = warehouse.stage("bronze_orders_file", build_single_file_load(raw.orders(), source_file, sample_limit))
-    return path, warehouse.spark.read.parquet(path).count()
+    return path, warehouse.staged_rows(path)

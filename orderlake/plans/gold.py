@@ -73,13 +73,14 @@ def build_order_item_totals(silver_items: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_customer(silver_customers: DataFrame) -> DataFrame:
+def build_dim_customer(silver_customers: DataFrame, *also: str) -> DataFrame:
     return silver_customers.where(F.col("customer_id").isNotNull()).select(
         "customer_id",
         "customer_unique_id",
         F.col("customer_zip_code_prefix").alias("zip_prefix"),
         F.col("customer_city").alias("city"),
         F.col("customer_state").alias("state"),
+        *also,
     )
 
 

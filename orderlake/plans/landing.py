@@ -219,12 +219,11 @@ def part_counts(parts: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def check_parts(counts: DataFrame) -> list:
-    rows = counts.collect()
-    empty = [r["part"] for r in rows if r["lines"] == 0]
+def check_parts(parts: dict[str, DataFrame]) -> None:
+    """Fail naming every part without lines; reads no more than it takes to find one line of each."""
+    empty = [name for name, df in parts.items() if df.isEmpty()]
     if empty:
         raise EmptySampleError(f"sample part(s) without lines: {', '.join(empty)}")
-    return rows
 
 
 def build_late_landings(raw_orders: DataFrame, landed: DataFrame, max_delay_days: int = 30) -> DataFrame:
@@ -302,9 +301,9 @@ def sample_order_items(spark: SparkSession, folder: str, n: int | None = DEFAULT
 
 def related_sample(spark: SparkSession, folder: str, n: int | None = DEFAULT_SAMPLE_LIMIT) -> DataFrame:
     """Line counts of a referentially consistent sample; fails if a part is empty."""
-    counts = part_counts(related_sample_parts(RawTables(spark, folder), n))
-    check_parts(counts)
-    return counts
+    parts = related_sample_parts(RawTables(spark, folder), n)
+    check_parts(parts)
+    return part_counts(parts)
 
 
 def late_landings(spark: SparkSession, folder: str, max_delay_days: int = 30) -> DataFrame:

@@ -75,7 +75,8 @@ def type_orders(df: DataFrame) -> DataFrame:
     )
 
 
-def type_customers(df: DataFrame) -> DataFrame:
+def type_customers(df: DataFrame, *also: str) -> DataFrame:
+    """Cleaned and typed attributes of bronze customer rows, with the columns ``also`` as they are."""
     return df.select(
         "customer_id",
         "customer_unique_id",
@@ -83,6 +84,7 @@ def type_customers(df: DataFrame) -> DataFrame:
         clean_lower("customer_city").alias("customer_city"),
         clean_upper("customer_state").alias("customer_state"),
         *LINEAGE,
+        *also,
     )
 
 

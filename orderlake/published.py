@@ -6,14 +6,19 @@ tables of the bronze, silver, gold and quarantine namespaces that other jobs and
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans import bronze, checks, gold, landing, silver
+from orderlake.plans import bronze, checks, gold, history, landing, silver
 from orderlake.quarantine import quarantine_headers, quarantine_negative_amounts, quarantine_unparseable_lines
 from orderlake.sources.tables import RawTables
 from orderlake.warehouse import Warehouse
 
 
+logger = logging.getLogger(__name__)
+
+
 def _table(namespace: str, table: str, rows: DataFrame) -> DataFrame:
     return Warehouse.from_session(rows.sparkSession).replace_table(namespace, table, rows)
 
@@ -63,6 +68,11 @@ def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     return _table("gold", "dim_customer", gold.dim_customer(spark, folder))
 
 
+def dim_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the versions of every customer."""
+    return _table("gold", "dim_customer_history", history.dim_customer_history(spark, folder))
+
+
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the date dimension."""
     return _table("gold", "dim_date", gold.dim_date(spark, folder))
@@ -107,17 +117,22 @@ def related_sample(spark: SparkSession, folder: str, n: int | None = landing.DEF
     """Stage the first n order lines with their customers and items, and count each part; fails if one is empty."""
     warehouse = Warehouse.from_session(spark)
     parts = landing.related_sample_parts(RawTables(spark, folder), n)
-    landing.check_parts(landing.part_counts(parts))
-    staged = {name: spark.read.parquet(warehouse.stage(f"sample_{name}", rows)) for name, rows in parts.items()}
-    return landing.part_counts(staged)
+    parts = {name: rows.persist() for name, rows in parts.items()} if n is not None else parts
+    landing.check_parts(parts)
+    counts = [(name, warehouse.staged_rows(warehouse.stage(f"sample_{name}", rows))) for name, rows in parts.items()]
+    for rows in parts.values():
+        rows.unpersist()
+    return spark.createDataFrame(counts, "part string, lines long")
 
 
 def single_file_load(
     spark: SparkSession, folder: str, source_file: str | None = None, sample_limit: int | None = landing.DEFAULT_SAMPLE_LIMIT
 ) -> DataFrame:
-    """Stage the first lines of one orders file, by default the first landed one, and return them."""
-    rows = landing.single_file_load(spark, folder, source_file, sample_limit)
-    return spark.read.parquet(Warehouse.from_session(spark).stage("bronze_orders_file", rows))
+    """Stage the first lines of one orders file, by default the first landed one, report their number and return them."""
+    warehouse = Warehouse.from_session(spark)
+    path = warehouse.stage("bronze_orders_file", landing.single_file_load(spark, folder, source_file, sample_limit))
+    logger.info("staged %d lines of an orders file in %s", warehouse.staged_rows(path), path)
+    return spark.read.parquet(path)
 
 
 def silver_quality_report(spark: SparkSession, folder: str, fail_on_violation: bool = True) -> DataFrame:

@@ -34,7 +34,7 @@ def text_schema(columns: Sequence[str]) -> T.StructType:
 
 
 def landed_headers(spark: SparkSession, paths: str | Sequence[str], source_name: str = SOURCE_NAME) -> DataFrame:
-    """(path, source_file, header_line, byte_size) of each CSV file, its first line that isn't blank.
+    """(path, source_file, byte_size, landed_at, header_line) of each CSV file, its first line that isn't blank.
 
     Folders are searched at any depth. Empty files aren't listed.
     """
@@ -49,10 +49,11 @@ def landed_headers(spark: SparkSession, paths: str | Sequence[str], source_name:
             F.col("_metadata.file_path").alias("path"),
             F.expr(source_name).alias("source_file"),
             F.col("_metadata.file_size").alias("byte_size"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
         )
     )
     # The first block of a file is read by one task, in which positions follow the lines.
-    return lines.groupBy("path", "source_file", "byte_size").agg(F.min_by("value", "position").alias("header_line"))
+    return lines.groupBy("path", "source_file", "byte_size", "landed_at").agg(F.min_by("value", "position").alias("header_line"))
 
 
 def read_landed_csv(
@@ -62,6 +63,7 @@ def read_landed_csv(
     source_name: str = SOURCE_NAME,
     multi_line: bool = True,
     headers: DataFrame | None = None,
+    position: str | None = None,
 ) -> DataFrame:
     """Lines of the CSV files at ``paths`` in bronze form for ``kind``.
 
@@ -72,7 +74,8 @@ def read_landed_csv(
     ``multi_line`` keeps quoted line breaks intact; it reads each file in one
     task, so parallelism comes from the number of files. Feeds known to have
     no line breaks inside quotes can pass False, which lets Spark split large
-    files across tasks.
+    files across tasks. ``position`` names an extra column by which lines sort in landing
+    order: by their file's time and name, then by their place in it.
     """
     columns = KIND_COLUMNS[kind]
     if headers is None:
@@ -88,12 +91,16 @@ def read_landed_csv(
             F.array(*fields).alias("fields"),
             F.col("_metadata.file_path").alias("path"),
             F.expr(source_name).alias("_ingestion_source_file"),
+            F.struct(
+                "_metadata.file_modification_time", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+            ).alias("position"),
         )
     )
     return lines.join(places, "path").select(
         *[null_missing(F.get("fields", F.col(f"at_{c}"))).alias(c) for c in columns],
         "_ingestion_source_file",
         F.lit("bronze").alias("_ingestion_layer"),
+        *([F.col("position").alias(position)] if position else []),
     )
 
 

@@ -2,18 +2,22 @@
 
 Each write goes to a new version folder under ``<root>/<namespace>/<table>/``;
 only after the data is complete is the catalog entry pointed at it. A failed
-write therefore leaves the previous table as it was, readers never see a half
-written table, and no earlier data is deleted.
+write therefore leaves the previous table as it was and readers never see a half
+written table. Earlier versions stay until ``remove_superseded`` is asked to
+remove those that the same ``Warehouse`` object wrote. Rows are counted while they are written.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.quality import QualityGateError
+
 
 def new_version() -> str:
     """A sortable, unique version name."""
@@ -31,6 +35,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._rows: dict[str, int] = {}  # of each folder that this object wrote
+        self._published: dict[tuple[str, str], str] = {}  # the folder that this object pointed each table at
 
     @classmethod
     def from_session(cls, spark: SparkSession, name: str = "orderlake") -> "Warehouse":
@@ -48,17 +54,45 @@ class Warehouse:
     def stage(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as a new staged Parquet dataset and return its path."""
         path = f"{self.root}/_staging/{name}/v={new_version()}"
-        df.write.mode("errorifexists").parquet(path)
+        self._write(df, path)
         return path
 
+    def _write(self, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        counted = Observation()
+        writer: DataFrameWriter = df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+        self._rows[path] = counted.get["rows"]
+
+    def staged_rows(self, path: str) -> int:
+        """The rows of a dataset that this object staged, as counted while it was written."""
+        return self._rows[path]
+
+    def rows(self, namespace: str, table: str) -> int:
+        """The rows of a published table, counted during its write where this object wrote it."""
+        path = self._published.get((namespace, table))
+        return self._rows[path] if path in self._rows else self.table(namespace, table).count()
+
+    def fail_on_empty(self, namespace: str, tables: Sequence[str]) -> None:
+        """Fail naming every one of the tables that has no rows."""
+        empty = [f"{namespace}.{table}" for table in tables if not self.rows(namespace, table)]
+        if empty:
+            raise QualityGateError(f"empty table(s): {', '.join(empty)}")
+
+    def remove_superseded(self) -> list[str]:
+        """Delete the folders that this object wrote and whose rows no table that it published holds any more."""
+        current = set(self._published.values())
+        removed = [path for path in self._rows if path not in current]
+        for path in removed:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            del self._rows[path]
+        return removed
+
     def replace_table(self, namespace: str, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new version of ``namespace.table`` and return it as read back."""
         self.create_namespace(namespace)
         path = f"{self.location(namespace, table)}/v={new_version()}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        self._write(df, path, partition_by or ())
         return self.point_table(namespace, table, path)
 
     def point_table(self, namespace: str, table: str, path: str) -> DataFrame:
@@ -72,6 +106,7 @@ class Warehouse:
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             self.spark.catalog.createTable(f"{namespace}.{table}", path=path, source="parquet")
+        self._published[namespace, table] = path
         return self.spark.table(name)
 
     def table(self, namespace: str, table: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Loading a folder of CSV files by header name."""
 
+import os
+
 import pytest
 
 from orderlake.csv_load import load_csv_folder
 from orderlake.plans.landing import MissingInputError
+from orderlake.sources.csv import read_landed_csv
 from orderlake.warehouse import Warehouse
 
 # Made-up landed files: the second customers file orders its columns differently, the third lacks some.
@@ -54,3 +57,33 @@ def test_all_missing_kinds_are_named(warehouse, tmp_path):
     folder = write(tmp_path / "landed", {"orders.csv": ORDERS, "customers.csv": ""})
     with pytest.raises(MissingInputError, match="customers, order_items"):
         load_csv_folder(warehouse, folder)
+
+
+def test_a_sample_takes_the_first_order_lines_with_their_customers_and_items(spark, warehouse, tmp_path):
+    header = ORDERS.partition("\n")[0]
+    files = {f"orders_{i}.csv": f"{header}\n" + "".join(f"o{i}{j},c{i},x,,,,,\n" for j in range(3)) for i in range(9)}
+    items = ITEMS.partition("\n")[0] + "\n" + "".join(f"o{i}{j},1,p,s,,1,1\n" * 2 for i in range(9) for j in range(3))
+    customers = CUSTOMERS["customers_a.csv"].partition("\n")[0] + "\n" + "".join(f"c{i},u,1,x,SP\n" for i in range(9))
+    folder = write(tmp_path / "landed", {**files, "order_items.csv": items, "customers.csv": customers})
+    for i in range(9):  # the last name landed first
+        os.utime(f"{folder}/orders_{i}.csv", (2_000_000_000 - i, 2_000_000_000 - i))
+    receipt = load_csv_folder(warehouse, folder, sample_limit=5).collect()
+    assert sorted(r.order_id for r in warehouse.table("bronze", "orders").collect()) == ["o70", "o71", "o80", "o81", "o82"]
+    assert sorted(r.customer_id for r in warehouse.table("bronze", "customers").collect()) == ["c7", "c8"]
+    assert warehouse.rows("bronze", "order_items") == warehouse.table("bronze", "order_items").count() == 10
+    assert {r.lines for r in receipt if r.source_file == "orders_7.csv"} == {2}
+    assert load_csv_folder(warehouse, folder, sample_limit=1000).count() > 0
+    assert warehouse.rows("bronze", "orders") == 27
+
+
+def test_large_files_without_line_breaks_in_fields_are_split(spark, tmp_path):
+    header = ORDERS.partition("\n")[0]
+    (tmp_path / "orders.csv").write_text(header + "\n" + "".join(f"o{i},c,x,,,,,\n" for i in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        lines = read_landed_csv(spark, str(tmp_path), "orders", multi_line=False, position="place")
+        assert lines.select("place.file_block_start").distinct().count() > 3
+        assert [r.order_id for r in lines.orderBy("place").collect()] == [f"o{i}" for i in range(20_000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.session import checkpoint_dir
 
@@ -35,3 +36,13 @@ def free_names(df: DataFrame, *names: str) -> list[str]:
     while taken.intersection(names):
         names = tuple(f"_{name}" for name in names)
     return list(names)
+
+
+def drawn(key: str, wanted: int, rows: Column | int) -> Column:
+    """Whether a row is among about twice ``wanted`` of ``rows``, by a hash of ``key``: the same in every run.
+
+    Before an exact choice of the first ones, this leaves each task a share of the sample that
+    shrinks as tasks are added.
+    """
+    place = F.pmod(F.xxhash64(F.lit("draw"), key), F.lit(1 << 40))
+    return place * rows < F.lit(float(2 * wanted * (1 << 40)))

@@ -4,7 +4,7 @@ Most pages mark their article, and that mark decides: what it holds is kept, eve
 other pages of the host share it. In pages without such a mark, boilerplate is what
 repeats. For these, the token streams of a host's pages are taken as one text, and its
 suffixes are brought together by their first RUN tokens, as its suffix array would order
-them. Where enough pages share such a start, those tokens are dropped; unique runs stay.
+them. Where enough pages share such a start, its tokens count as repeated; blocks of nothing else are dropped.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ ATTRIBUTE = re.compile(r"""([^\s"'<>/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^
 
 # Elements whose content isn't markup, or never text of the page.
 UNREAD = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "math", "object", "xmp"}
-BOILERPLATE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head", "fieldset", "label"}
+BOILERPLATE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head", "fieldset"}
 MAIN = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
@@ -46,16 +46,28 @@ INLINE = {
 # Elements that end where the next of their kind starts, if they aren't closed.
 SELF_CLOSING = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}}
 SELF_CLOSING |= {"td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
-# Whole class names, ids and roles that mark boilerplate.
+# Class names, ids and roles that mark boilerplate, alone or as the last part of a longer name, as in "article-comments".
 MARKS = {
     "ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "complementary", "consent", "contentinfo", "cookie", "cookies", "disclaimer", "footer", "gdpr", "login", "menu", "modal",
     "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies", "respond",
     "search", "share", "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
-    "ad-banner", "ad-container", "ad-slot", "comment-list", "comments-area", "cookie-banner", "cookie-consent", "cookie-notice",
-    "main-nav", "nav-menu", "newsletter-signup", "related-posts", "share-buttons", "site-footer", "skip-link", "social-links",
-    "widget-area",
 }
+# After such a mark, names of containers don't change it: "ad-box". Other words do: "comments-open".
+CONTAINERS = {
+    "area", "bar", "block", "box", "buttons", "container", "form", "inner", "item", "items", "link", "links", "list", "panel",
+    "posts", "section", "slot", "thread", "unit", "wrap", "wrapper",
+}
+# Before a mark, these tell how a wrapper of other content looks: "has-sidebar".
+STATES = {"has", "hide", "is", "no", "show", "with", "without"}
+
+
+def is_mark(name: str) -> bool:
+    """Whether a class name, id or role marks boilerplate."""
+    parts = [part for part in re.split("[-_]+", name) if part]
+    while len(parts) > 1 and parts[-1] in CONTAINERS:
+        parts.pop()
+    return bool(parts) and parts[-1] in MARKS and parts[0] not in STATES
 
 
 def marked(attributes: str) -> tuple[bool, bool]:
@@ -64,7 +76,7 @@ def marked(attributes: str) -> tuple[bool, bool]:
     for name, *values in ATTRIBUTE.findall(attributes):
         if (name := name.lower()) in ("class", "id", "role"):
             words = "".join(values).lower().split()
-            boilerplate |= not MARKS.isdisjoint(words)
+            boilerplate |= any(map(is_mark, words))
             main |= name == "role" and "main" in words
     return boilerplate, main
 
@@ -74,13 +86,14 @@ def blocks(page: str | None) -> tuple[list[str], bool]:
 
     Where there is such a part, only its blocks are returned. References are decoded and
     white space in a block becomes one space. Boilerplate elements are left out. So is what
-    a class, id or role marks as boilerplate, unless it holds an article or main element:
-    themes give such names to wrappers of the whole page as well.
+    a class, id or role marks as boilerplate. Themes give such names to wrappers of the whole
+    page as well, so the main text inside the fewest marked elements always stays; comments
+    and teasers lie deeper, even where each is an article element of its own.
     """
     page = page or ""
     found: list[tuple[bool, list[tuple[int, str]]]] = []
     parts: list[tuple[int, str]] = []  # each with the innermost marked element around it
-    kept = [True]  # for each marked element, whether it stays; the first stands for none
+    around = [()]  # for each marked element, it and those that hold it; the first stands for none
     stack = [("", False, False, 0)]  # name, boilerplate, main, innermost marked element
     at = 0
 
@@ -129,19 +142,17 @@ def blocks(page: str | None) -> tuple[list[str], bool]:
                 cut_to(SELF_CLOSING.get(name, {"p"}), INLINE | {"p"})
             _, dropped, main, mark = stack[-1]
             boilerplate, role = marked(attributes) if "=" in attributes else (False, False)
-            if name in MAIN or role:
-                for *_, around in reversed(stack):
-                    if kept[around]:
-                        break
-                    kept[around] = True
-                main = True
-            elif boilerplate and name not in ("html", "body"):
-                mark = len(kept)
-                kept.append(False)
+            main |= name in MAIN or role
+            if boilerplate and name not in ("html", "body"):
+                around.append((*around[mark], len(around)))
+                mark = len(around) - 1
             dropped |= name in BOILERPLATE or name == "header" and not main
             stack.append((name, dropped, main, mark))
     end_block()
-    texts = [(inside, "".join(text for mark, text in block if kept[mark])) for inside, block in found]
+    marks_of_main = [around[mark] for inside, block in found if inside for mark, text in block if text.strip()]
+    fewest = min(map(len, marks_of_main), default=0)
+    kept = {0}.union(*(marks for marks in marks_of_main if len(marks) == fewest))
+    texts = [(inside, "".join(text for mark, text in block if mark in kept)) for inside, block in found]
     texts = [(inside, " ".join(html.unescape(text).split())) for inside, text in texts]
     main = [text for inside, text in texts if inside and text]
     return (main, True) if main else ([text for _, text in texts if text], False)
@@ -160,37 +171,25 @@ def heads(tokens: list[str], name: str) -> list[int]:
     return [hash((name_code, *codes[i : i + RUN])) for name_code in [zlib.crc32(name.encode())] for i in range(len(codes) - RUN + 1)]
 
 
-def marked_pages(pages: DataFrame) -> DataFrame:
-    """page_id, url and text of the pages that mark their main text, or have none at all."""
+def read_pages(pages: DataFrame) -> DataFrame:
+    """The text of each page that marks its main text or has none; of others, the blocks and the start of every suffix of their tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["page_id", "url", "text", "blocks", "heads"]
+        kinds = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64())]
         for batch in batches:
-            found = [blocks(page.as_py()) for page in batch["html"]]
-            chosen = pa.array([main or not texts for texts, main in found], pa.bool_())
-            text = pa.array(["\n".join(texts) for texts, _ in found], pa.string())
-            columns = [batch["page_id"], batch["url"], text]
-            yield pa.RecordBatch.from_arrays([c.filter(chosen) for c in columns], ["page_id", "url", "text"])
+            for at in range(0, len(batch), 1000):
+                rows = []
+                for page_id, url, page in zip(*(batch.slice(at, 1000)[c].to_pylist() for c in ("page_id", "url", "html"))):
+                    texts, main = blocks(page)
+                    if main or not texts:
+                        rows.append((page_id, url, "\n".join(texts), None, None))
+                    else:
+                        rows.append((page_id, url, None, texts, heads(" ".join(texts).split(" "), host(url))))
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    return pages.mapInArrow(run, "page_id long, url string, text string")
-
-
-def unmarked_pages(pages: DataFrame) -> DataFrame:
-    """The other pages: their blocks, and the start of every suffix of their tokens."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["page_id", "url", "blocks", "heads"]
-        kinds = [pa.int64(), pa.string(), pa.list_(pa.string()), pa.list_(pa.int64())]
-        for batch in batches:
-            rows = []
-            for page_id, url, page in zip(*(batch[c].to_pylist() for c in ("page_id", "url", "html"))):
-                texts, main = blocks(page)
-                if texts and not main:
-                    rows.append((page_id, url, texts, heads(" ".join(texts).split(" "), host(url))))
-            columns = zip(*rows) if rows else [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
-
-    found = pages.mapInArrow(run, "page_id long, url string, blocks array<string>, heads array<long>")
-    return stored(found.withColumn("row", F.monotonically_increasing_id()), "unmarked-pages")
+    found = pages.mapInArrow(run, "page_id long, url string, text string, blocks array<string>, heads array<long>")
+    return stored(found.withColumn("row", F.monotonically_increasing_id()), "pages")
 
 
 def without_repeats(unmarked: DataFrame, shared_by: int) -> DataFrame:
@@ -213,21 +212,26 @@ def without_repeats(unmarked: DataFrame, shared_by: int) -> DataFrame:
 
 
 def unique_text(texts: list[str], starts: list[int]) -> str:
-    """The blocks without the RUN tokens from each start on."""
-    dropped = {i for start in starts for i in range(start, start + RUN)}
+    """The blocks that aren't wholly covered by the RUN tokens from each start on.
+
+    Menus and notices repeat as whole blocks. A block that only quotes what others have stays whole.
+    """
+    covered = {i for start in starts for i in range(start, start + RUN)}
     at, kept = 0, []
     for text in texts:
-        tokens = text.split(" ")
-        if left := " ".join(t for i, t in enumerate(tokens, at) if i not in dropped):
-            kept.append(left)
-        at += len(tokens)
+        end = at + text.count(" ") + 1
+        if not covered.issuperset(range(at, end)):
+            kept.append(text)
+        at = end
     return "\n".join(kept)
 
 
 def main_text(pages: DataFrame, shared_by: int = SHARED_BY) -> DataFrame:
-    """page_id, url, text and n_chars of every row of ``pages`` (page_id, url, html). Null html counts as empty."""
+    """page_id, url, text and n_chars of every row of ``pages`` (page_id, url, html). Null html counts as empty; repeated rows each get their text."""
     rows = pages.select(F.col("page_id").cast("long"), "url", "html")
-    found = marked_pages(rows).unionByName(without_repeats(unmarked_pages(rows), shared_by))
+    read = read_pages(rows)
+    marked = read.where("blocks is null").select("page_id", "url", "text")
+    found = marked.unionByName(without_repeats(read.where("blocks is not null"), shared_by))
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 

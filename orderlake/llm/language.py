@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import table
+from orderlake.llm.common import drawn, table
 
 # The most documents of each language that its model is fitted on: those whose ids have the smallest hash.
 TRAINING_DOCUMENTS = 600
 ORDER = 4
+LONGEST = 200_000  # characters of a text that models learn from
 DISCOUNT = 0.75
 UNKNOWN = "und"
 # How many of the held-back training texts the rejection threshold lets through.
@@ -178,8 +179,8 @@ def kneser_ney(texts: dict[str, list[np.ndarray]]) -> list[Order]:
 
 def train(texts: dict[str, list[str | None]]) -> LanguageModels:
     """Fit a model per language. Every fifth text is kept back and sets the temperature and the threshold."""
-    codes = {name: [c for text in own if len(c := characters(text))] for name, own in sorted(texts.items())}
-    codes = {name: own for name, own in codes.items() if own}
+    texts = {name: [text for text in own if len(characters(text))] for name, own in sorted(texts.items())}
+    codes = {name: [characters(text) for text in own] for name, own in texts.items() if own}
     if not codes:
         return LanguageModels([], [])
     fitted = {name: [c for i, c in enumerate(own) if i % 5 != 4] for name, own in codes.items()}
@@ -202,11 +203,15 @@ def held_out() -> Column:
 
 
 def fit(documents: DataFrame, most: int = TRAINING_DOCUMENTS) -> LanguageModels:
-    """Models from up to ``most`` documents of each language that have a ``lang`` and aren't held out."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out()).select("doc_id", "lang")
-    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place")
-    rows = documents.select("doc_id", "lang", "text").join(chosen.distinct(), ["doc_id", "lang"]).collect()
+    """Models from up to ``most`` documents of each language that have a ``lang`` and aren't held out.
+
+    Texts of over LONGEST characters aren't learnt from, so that the sample's size is bounded.
+    """
+    known = documents.where(F.col("lang").isNotNull() & (F.length("text") <= LONGEST) & ~held_out())
+    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "text")
+    some = known.select("doc_id", "lang", "text").join(counts, "lang").where(drawn("doc_id", most, F.col("documents")))
+    rows = some.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).collect()
     rows.sort(key=lambda row: (zlib.crc32(str(row["doc_id"]).encode()), row["doc_id"], row["text"] or ""))
     texts: dict[str, list] = {}
     for row in rows:
@@ -219,6 +224,7 @@ def identify(documents: DataFrame, model: LanguageModels) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0. ``accepted`` is false for texts
     unlike all languages: their entropy is higher than that of all but a few training texts.
+    Repeated rows each get their answer.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import stored, table
+from orderlake.llm.common import drawn, stored, table
 
 PIVOTS = 64
 PIVOT_SAMPLE = 4096  # vectors among which the pivots are chosen
@@ -33,8 +33,12 @@ def whole_vector(values: list | None) -> np.ndarray | None:
     """floor(256 * x) of each component; None if the vector is null or has a component that is null or not finite."""
     if values is None or None in values:
         return None
-    found = np.array(values, np.float64)
-    return np.floor(found * SCALE).clip(-(2**62), 2**62).astype(np.int64) if np.isfinite(found).all() else None
+    found = np.floor(np.array(values, np.float64) * SCALE)
+    if not np.isfinite(found).all():
+        return None
+    if (np.abs(found) >= 2.0**63).any():
+        raise OverflowError("a component needs more than 64 bits")
+    return found.astype(np.int64)
 
 
 def matrix(vectors: list | pd.Series, width: int | None = None) -> np.ndarray:
@@ -57,7 +61,8 @@ def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
     """``count`` pivots far from each other, from a bounded sample that depends on the vectors alone."""
-    sample = vectors.where("embedding is not null").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE)
+    usable = vectors.where("embedding is not null")
+    sample = usable.where(drawn("vec_id", PIVOT_SAMPLE, usable.count())).orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE)
     found = [v for row in sample.collect() if (v := whole_vector(row["embedding"])) is not None]
     points = matrix(found).astype(np.float64)
     if not len(points):
@@ -162,7 +167,7 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 5, pivots: int = PIVOTS) -
     and one with a null or non-finite component take no part. Vectors of different length are
     compared as if the shorter one ended in zeros. All rows but the query's own are
     candidates, so a repeated row finds its copies; ties go to the smaller vec_id, null last.
-    Scores beyond 64 bits wrap around.
+    A component beyond 64 bits is an error; scores beyond them wrap around.
     """
     centres = choose_pivots(vectors, pivots)
     members = assign(vectors, centres)

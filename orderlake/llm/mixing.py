@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import stored, table
+from orderlake.llm.common import free_names, stored, table
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents that are rounded together; more are dealt to groups by a hash of their id.
@@ -194,11 +194,11 @@ def mix_documents(documents: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
     Rows that share a doc_id, or have none, each get the average of their copies, rounded.
     """
-    taken = stored(mixed(documents, mix).groupBy("doc_id").agg(F.round(F.avg("copies")).cast("int").alias("taken_copies")), "copies")
-    taken = taken.where("taken_copies > 0").withColumnRenamed("doc_id", "taken_id")
-    joined = documents.join(taken, documents["doc_id"].eqNullSafe(taken["taken_id"]))
-    copy = F.explode(F.sequence(F.lit(1), F.col("taken_copies"))).alias("taken_copy")
-    return joined.select(*[documents[c] for c in documents.columns], copy).drop("taken_copy")
+    taken_id, copies, copy = free_names(documents, "taken_id", "taken_copies", "taken_copy")
+    taken = mixed(documents, mix).groupBy(F.col("doc_id").alias(taken_id)).agg(F.round(F.avg("copies")).cast("int").alias(copies))
+    taken = stored(taken, "copies").where(F.col(copies) > 0)
+    joined = documents.join(taken, documents["doc_id"].eqNullSafe(taken[taken_id]))
+    return joined.withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*documents.columns)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

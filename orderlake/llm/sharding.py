@@ -74,7 +74,7 @@ def add_slots(rows: DataFrame, order: str, shard: str = "shard") -> DataFrame:
     earlier = F.sum(held).over(Window.partitionBy(shard).orderBy(part).rowsBetween(Window.unboundedPreceding, -1))
     counts = counts.select(shard, part, F.coalesce(earlier, F.lit(0)).alias(before))
     place = F.row_number().over(Window.partitionBy(shard, part).orderBy(order)) - 1
-    numbered = parts.withColumn("slot", place).join(F.broadcast(counts), [shard, part])
+    numbered = parts.withColumn("slot", place).join(counts, [shard, part])
     return numbered.withColumn("slot", F.col("slot") + F.col(before)).drop(part, before)
 
 

@@ -142,7 +142,7 @@ def near_duplicates(documents: DataFrame, words: int = 3, max_bits: int = 3) ->
     """For each row of ``documents`` (doc_id, text), its fingerprint and the smallest doc_id reachable by near links.
 
     Null texts and texts without words have fingerprint zero and are linked like any
-    other. Rows without doc_id take part; component_id is null where no row of a component has one.
+    other. Repeated rows stay. Rows without doc_id take part; component_id is null where no row of a component has one.
     """
     rows = stored(fingerprints(documents, words), "fingerprints")
     distinct = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))

@@ -155,7 +155,8 @@ def read_archives(archives: DataFrame, folder: str, range_bytes: int = RANGE_BYT
 
     start = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long")))
     ranges = archives.where("size > 0").select("path", start.alias("start"))
-    return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(read, RECORDS)
+    # An explicit number of partitions, one a range, as adaptive execution would merge the few bytes of their names into one task.
+    return ranges.repartition(max(1, ranges.count())).mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderlake.llm.common import table
+from orderlake.llm.common import free_names, table
 
 # The most labelled documents that a model is fitted on: those whose ids have the smallest hash.
 TRAINING_DOCUMENTS = 8000
+LONGEST = 200_000  # characters of a text that the network learns from
 WORDS = 1 << 15  # slots for words; words that share a slot share a vector
 SIZE = 64
 ONES = 4  # places of a random vector that aren't zero
@@ -31,33 +32,31 @@ NEIGHBOURS = 2
 EPOCHS = 60
 REJECTED_BELOW = 0.3
 TOKEN = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|\n")
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 # Slots of marks that describe a word beside its letters.
 AGAIN, CAPITALS, SHORT = 0, 1, 2
 MARKS = 3
 
-_slots: dict[str, int] = {}
 
+class Slots(dict):
+    """The slot of each word, whatever its case; one for each task, so that its memory goes with the task."""
 
-def slot(word: str) -> int:
-    """The slot of a word, whatever its case."""
-    found = _slots.get(word)
-    if found is None:
-        if len(_slots) > REMEMBERED:
-            _slots.clear()
-        found = _slots[word] = MARKS + zlib.crc32(word.lower().encode("utf-8", "replace")) % (WORDS - MARKS)
-    return found
+    def __missing__(self, word: str) -> int:
+        if len(self) > REMEMBERED:
+            self.clear()
+        found = self[word] = MARKS + zlib.crc32(word.lower().encode("utf-8", "replace")) % (WORDS - MARKS)
+        return found
 
 
-def tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+def tokens(text: str | None, slots: Slots) -> tuple[np.ndarray, np.ndarray]:
     """The slots of a text's words and punctuation, and how often each mark applies.
 
     Marks: the word repeats the one before it; it is all capitals, of two letters or more;
     the text has no words at all.
     """
     words = TOKEN.findall(text or "")
-    found = np.fromiter(map(slot, words), np.int64, len(words))
+    found = np.fromiter(map(slots.__getitem__, words), np.int64, len(words))
     marks = np.zeros(MARKS)
     marks[AGAIN] = np.count_nonzero(found[1:] == found[:-1])
     marks[CAPITALS] = sum(map(str.isupper, filter(lambda w: len(w) > 1, words)))
@@ -99,10 +98,10 @@ def word_contexts(documents: DataFrame) -> np.ndarray:
     names = [f"v{place}" for place in range(SIZE)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        context, ones = np.zeros((WORDS, SIZE), np.int64), random_ones()
+        context, ones, slots = np.zeros((WORDS, SIZE), np.int64), random_ones(), Slots()
         for batch in batches:
             for at in range(0, len(batch), 1000):
-                add_neighbours(context, [tokens(text)[0] for text in batch["text"].slice(at, 1000).to_pylist()], ones)
+                add_neighbours(context, [tokens(text, slots)[0] for text in batch["text"].slice(at, 1000).to_pylist()], ones)
         used = np.flatnonzero(context.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, context[used].T.copy())], ["slot", *names])
 
@@ -123,9 +122,9 @@ def word_vectors(context: np.ndarray) -> np.ndarray:
     return (context / np.maximum(length, 1) + fixed / np.sqrt(ONES)).astype(np.float32)
 
 
-def pooled(vectors: np.ndarray, text: str | None) -> np.ndarray:
+def pooled(vectors: np.ndarray, text: str | None, slots: Slots) -> np.ndarray:
     """A text's features: the mean of its words' vectors, and the share of its words that each mark applies to."""
-    found, marks = tokens(text)
+    found, marks = tokens(text, slots)
     total = np.zeros(SIZE)
     for at in range(0, len(found), 8192):
         total += vectors[found[at : at + 8192]].sum(axis=0)
@@ -146,9 +145,9 @@ class QualityModel:
         inner, bias, outer, last = self.layers
         return np.tanh((features - self.mean) / self.scale @ inner + bias) @ outer + last
 
-    def scores(self, texts: list[str | None]) -> np.ndarray:
+    def scores(self, texts: list[str | None], slots: Slots) -> np.ndarray:
         """The probability that each text is good."""
-        features = np.array([pooled(self.vectors, text) for text in texts]).reshape(len(texts), SIZE + MARKS)
+        features = np.array([pooled(self.vectors, text, slots) for text in texts]).reshape(len(texts), SIZE + MARKS)
         return sigmoid(self.logits(features) / self.temperature)
 
 
@@ -158,7 +157,8 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def train(texts: list[str | None], good: np.ndarray, vectors: np.ndarray) -> QualityModel:
     """Fit a model on word vectors. Every fifth text is kept from the network and sets the temperature."""
-    features = np.array([pooled(vectors, text) for text in texts]).reshape(len(texts), SIZE + MARKS)
+    slots = Slots()
+    features = np.array([pooled(vectors, text, slots) for text in texts]).reshape(len(texts), SIZE + MARKS)
     held = np.arange(len(texts)) % 5 == 4
     x, y = features[~held], good[~held].astype(float)
     mean, scale = (x.mean(axis=0), x.std(axis=0) + 1e-3) if len(x) else (np.zeros(SIZE + MARKS), np.ones(SIZE + MARKS))
@@ -206,12 +206,12 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 def fit(documents: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) -> QualityModel:
     """A model from the word vectors of all ``documents`` and up to ``most`` that have a quality label and aren't held out.
 
-    Documents with several labels take part once for each. The sample is by the hash of
+    Documents with several labels take part once for each; texts of over LONGEST characters don't. The sample is by the hash of
     doc_id, so it is the same in every run.
     """
     known = labels.where(F.col("quality").isin(0, 1) & ~held_out()).select("doc_id", "quality")
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(most)
-    rows = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").limit(most).collect()
+    rows = documents.where(F.coalesce(F.length("text"), F.lit(0)) <= LONGEST).select("doc_id", "text").join(F.broadcast(known), "doc_id").limit(most).collect()
     rows.sort(key=lambda row: (zlib.crc32(str(row["doc_id"]).encode()), row["doc_id"], row["quality"], row["text"] or ""))
     vectors = word_vectors(word_contexts(documents))
     return train([row["text"] for row in rows], np.array([row["quality"] for row in rows], int), vectors)
@@ -222,10 +222,11 @@ def score(documents: DataFrame, model: QualityModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = Slots()
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                found = pa.array(shared.value.scores(part["text"].to_pylist()), pa.float64())
+                found = pa.array(shared.value.scores(part["text"].to_pylist(), slots), pa.float64())
                 yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, "score"])
 
     own = documents.drop("score")
@@ -245,9 +246,9 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents``, all columns, without those that the classifier rejects."""
-    model = fit(documents, labels)
-    kept = score(documents.withColumnRenamed("score", "_own_score"), model).where(F.col("score") >= REJECTED_BELOW)
-    return kept.drop("score").withColumnRenamed("_own_score", "score").select(*documents.columns)
+    (own,) = free_names(documents, "own_score")
+    kept = score(documents.withColumnRenamed("score", own), fit(documents, labels)).where(F.col("score") >= REJECTED_BELOW)
+    return kept.drop("score").withColumnRenamed(own, "score").select(*documents.columns)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

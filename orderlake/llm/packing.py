@@ -165,6 +165,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, limits: Limits = Lim
                 yield rows()
         packer.finish()
         yield rows()
+        encoder(tokenizer).forget()
 
     prompt = F.col("prompt") if "prompt" in documents.columns else F.lit(None).cast("string").alias("prompt")
     return documents.select("doc_id", "text", prompt).mapInArrow(run, PIECES)

@@ -131,9 +131,9 @@ class Aligner:
         if len(self.known) > REMEMBERED // 2:
             self.older, self.known = self.known, {}
         new = words.difference(self.known)
-        for word in new.intersection(self.older) if self.older else ():
-            self.known[word] = self.older[word]
-            new.discard(word)
+        earlier = [word for word in new if word in self.older]
+        self.known.update(zip(earlier, map(self.older.__getitem__, earlier)))
+        new.difference_update(earlier)
         ends = [word for word in new if word[-1].isspace()]  # white space would join that of the next word
         rest = list(new.difference(ends))
         for row in [[word] for word in ends] + [rest[at : at + TOGETHER] for at in range(0, len(rest), TOGETHER)]:

@@ -47,7 +47,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode, forget = encoder(tokenizer).encode, encoder(tokenizer).forget
         filesystem, path = fs.FileSystem.from_uri(f"{folder}/{uuid.uuid4().hex}.tokens")
         lengths, names, unnamed = [], [], 0
         filesystem.create_dir(path.rpartition("/")[0], recursive=True)
@@ -64,6 +64,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
             parts = elias_fano.encode(ends), elias_fano.encode(np.concatenate([np.zeros(0, np.int64), *names]))
             total = int(ends[-1]) if lengths else 0
             out.write(b"".join(parts) + struct.pack(TAIL, total * id_bytes, len(parts[0]), len(parts[1]), unnamed, id_bytes))
+        forget()
         row = {"file_no": [TaskContext.get().partitionId()], "path": [path], "documents": [len(lengths)], "ids": [total]}
         yield pa.RecordBatch.from_pandas(pd.DataFrame(row).astype({"file_no": "int32"}), preserve_index=False)
 
@@ -87,7 +88,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
         .select("path", "before", "documents", first.alias("first"))
         .withColumn("last", F.least(F.col("first") + DOCUMENTS_AT_ONCE, "documents"))
     )
-    return ranges.repartition(F.col("path"), F.col("first")).mapInPandas(read, RANGES)
+    # An explicit number of partitions, one a range, as adaptive execution would merge the few bytes of their names into one task.
+    return ranges.repartition(max(1, ranges.count())).mapInPandas(read, RANGES)
 
 
 def _read_range(folder: str, path: str, first: int, last: int, before: int) -> pd.DataFrame:

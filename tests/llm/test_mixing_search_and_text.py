@@ -67,6 +67,21 @@ def test_class_names_of_wrappers_drop_no_article():
     assert page_text.blocks('<div class="Cookie-Banner">ok?</div><div class="download">text') == (["text"], False)
 
 
+def test_comments_teasers_and_adverts_go_though_they_are_articles():
+    page = """<article><p>main</p><label>a label</label><div class="ad-box">buy</div><div class="article-comments">c0</div>
+    <article class="comment">c1</article></article><section id="comments"><article>c2</article></section>
+    <div class="related-posts"><article>another story</article></div>"""
+    assert page_text.blocks(page) == (["main", "a label"], True)
+    assert page_text.blocks(f'<div class="widget">{page}</div>') == (["main", "a label"], True)
+
+
+def test_a_passage_that_pages_quote_stays(spark):
+    quote = " ".join(f"quoted{i}" for i in range(12))
+    rows = [(i, "http://h/", f"<p>page {i} quotes: {quote} and goes on</p><div>{quote} again</div>") for i in range(3)]
+    found = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"page {i} quotes: {quote} and goes on" for i in range(3)}
+
+
 def test_icons_closed_in_their_own_tag_hide_no_text():
     page = '<nav><svg class="icon" /></nav><article>one<math/> two<svg><text>icon</text></svg></article>'
     assert page_text.blocks(page) == (["one", "two"], True)
@@ -91,13 +106,13 @@ def test_words_without_a_label_get_vectors_from_their_use(spark):
     rows = [(i, f"the {('zebra', 'okapi')[i % 2]} grazes here") for i in range(40)] + [(100 + i, "good words") for i in range(5)]
     documents = spark.createDataFrame(rows + [(200, None)], "doc_id long, text string").repartition(3)
     vectors = quality.fit(documents, spark.createDataFrame([(100 + i, 1) for i in range(5)], "doc_id long, quality int")).vectors
-    a, b = (vectors[quality.slot(word)] for word in ("zebra", "okapi"))
+    a, b = (vectors[quality.Slots()[word]] for word in ("zebra", "okapi"))
     assert a @ b / np.linalg.norm(a) / np.linalg.norm(b) > 0.4
     places, signs = quality.random_ones()
     expected = np.zeros(quality.SIZE)
     for word in ("the", "grazes", "here"):
-        np.add.at(expected, places[quality.slot(word)], 20 * signs[quality.slot(word)])
-    assert quality.word_contexts(documents)[quality.slot("okapi")].tolist() == expected.tolist()
+        np.add.at(expected, places[quality.Slots()[word]], 20 * signs[quality.Slots()[word]])
+    assert quality.word_contexts(documents)[quality.Slots()["okapi"]].tolist() == expected.tolist()
 
 
 def test_classifiers_on_made_up_texts(spark):
@@ -121,3 +136,16 @@ def test_classifiers_on_made_up_texts(spark):
     named = {row.doc_id: row for row in language.identify(documents, language.fit(documents)).collect()}
     assert all(named[i].lang_pred == name for i, _, name, _ in rows[:300])
     assert [named[i].lang_pred for i in (1000, 1001, 1002, 1003)] == ["und", "und", "und", "xx"]
+
+
+def test_columns_of_any_name_pass_through_the_mix_and_the_classifier(spark):
+    schema = "doc_id long, text string, source string, taken_copy string, taken_copies string, own_score string, score string"
+    documents = spark.createDataFrame([(i, "some words here", "s", "a", "b", "c", "d") for i in range(20)], schema)
+    labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int")
+    for found in (mixing.mix_documents(documents), quality.keep_good(documents, labels)):
+        assert found.columns == documents.columns and {tuple(r)[3:] for r in found.collect()} == {("a", "b", "c", "d")}
+
+
+def test_pages_and_vectors_of_empty_tables(spark):
+    assert page_text.main_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
+    assert vector_search.top_k(spark.createDataFrame([], "vec_id long, embedding array<float>"), "vec_id = 0").isEmpty()

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orderlake.llm import elias_fano, packing, token_files, warc
@@ -89,6 +90,8 @@ def test_archives_store_equal_pages_once(spark):
             payload, row = (html or "").encode(), found[page_id]
             assert (row.payload_bytes, row.payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
             assert (row.record_type, row.refers_to) == (("revisit", 1) if page_id in (5, 8) else ("response", None))
+    read = warc.read_archives(archives, folder, 500).select("page_id", F.spark_partition_id().alias("task"))
+    assert read.select("task").distinct().count() > 4, "ranges are read by several tasks"
     for row in archives.collect():
         with gzip.open(row.path) as file:
             assert file.read(8) == b"WARC/1.1", "other tools can read the archive"

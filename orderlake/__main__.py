@@ -10,14 +10,32 @@ from __future__ import annotations
 import argparse
 import sys
 
-from orderlake import incremental, jobs
+from orderlake import drift, incremental, jobs
 from orderlake.csv_load import load_csv_folder
-from orderlake.plans import analytics, bronze, buyers, checks, gold, identity, landing, models, sales, silver
+from orderlake.plans import (
+    analytics,
+    bronze,
+    buyers,
+    changes,
+    checks,
+    forecast,
+    gold,
+    history,
+    identity,
+    items,
+    landing,
+    models,
+    restatements,
+    sales,
+    silver,
+)
 from orderlake.session import build_session
 from orderlake.sources.tables import RawTables
 from orderlake.warehouse import Warehouse
 
-QUERY_MODULES = (bronze, silver, gold, analytics, buyers, sales, checks, landing, identity, models)
+QUERY_MODULES = (
+    bronze, silver, gold, items, history, changes, restatements, analytics, buyers, sales, forecast, checks, landing, identity, models
+)
 
 
 def find_query(name: str):
@@ -31,7 +49,7 @@ def find_query(name: str):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="orderlake")
     sub = parser.add_subparsers(dest="command", required=True)
-    for cmd in ("full-refresh", "csv-load", "holiday-load", "bronze-ingest", "holiday-ingest", "silver-refresh", "gold-refresh", "incremental-ingest"):
+    for cmd in ("full-refresh", "csv-load", "holiday-load", "bronze-ingest", "holiday-ingest", "silver-refresh", "gold-refresh", "incremental-ingest", "feed-drift"):
         p = sub.add_parser(cmd)
         # For holiday-load, the API's address with {year} in place of the year.
         p.add_argument("--input", required=cmd not in ("silver-refresh", "gold-refresh"))
@@ -78,6 +96,8 @@ def main(argv: list[str] | None = None) -> int:
         job = incremental.IncrementalIngest(spark, args.warehouse, RawTables(spark, args.input))
         job.run_all()
         job.summary().show()
+    elif args.command == "feed-drift":
+        drift.feed_drift_alerts(spark, args.input, wh.location("monitoring", "file_profiles")).show(1000, truncate=False)
     return 0
 
 

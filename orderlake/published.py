@@ -10,7 +10,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans import bronze, checks, gold, history, landing, silver
+from orderlake.plans import activity, bronze, checks, cities, gold, history, items, landing, silver
 from orderlake.quarantine import quarantine_headers, quarantine_negative_amounts, quarantine_unparseable_lines
 from orderlake.sources.tables import RawTables
 from orderlake.warehouse import Warehouse
@@ -88,6 +88,22 @@ def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     return _table("gold", "fact_orders", gold.fact_orders(spark, folder))
 
 
+def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the item-level sales fact."""
+    return _table("gold", "fact_order_items", items.fact_order_items(spark, folder))
+
+
+def active_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a summary of each day's buyers, and estimate from it the buyers of the week, month and year up to each date."""
+    return activity.build_active_buyers(_table("gold", "daily_buyers", activity.daily_buyers(spark, folder)))
+
+
+def city_name_repair(silver_customers: DataFrame) -> DataFrame:
+    """Publish the corrections of misspelt cities, and return each customer's city as typed and as corrected."""
+    corrections = _table("silver", "city_corrections", cities.build_city_corrections(silver_customers))
+    return cities.repair_cities(silver_customers, corrections)
+
+
 def header_conformance(spark: SparkSession, folder: str) -> DataFrame:
     """Set landed files with unexpected headers aside, and return why."""
     warehouse = Warehouse.from_session(spark)

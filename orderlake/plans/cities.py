@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.session import checkpoint_dir
+
 TIMES_AS_COMMON = 4  # how much more common a city must be than its misspelling
 LEAST_LETTERS = 4  # shorter names are too often one letter apart
 
@@ -23,12 +25,13 @@ def build_city_corrections(customers: DataFrame) -> DataFrame:
     White space doesn't tell cities apart: of spellings that differ in nothing else, the most
     common one is right. A slip is a letter left out, added, changed or moved. If several
     common cities are one slip away, the most common one is taken; a city that is itself
-    corrected corrects no other. Rows are first counted per spelling. Spellings then meet through
+    corrected corrects no other. Rows are first counted per spelling, in one pass. Spellings then meet through
     an equality join on shortened names, each of which few names can share.
     """
+    checkpoint_dir(customers.sparkSession)
     state, city = F.col("customer_state").alias("state"), F.col("customer_city").alias("spelling")
     spellings = customers.groupBy(state, city).agg(F.count(F.lit(1)).alias("rows"))
-    spellings = spellings.withColumn("letters", F.regexp_replace("spelling", r"[\s\p{Z}]+", "")).where("letters != ''")
+    spellings = spellings.withColumn("letters", F.regexp_replace("spelling", r"[\s\p{Z}]+", "")).where("letters != ''").checkpoint()
     names = spellings.groupBy("state", "letters").agg(
         F.sum("rows").alias("rows"), F.max_by("spelling", F.struct("rows", "spelling")).alias("city")
     )

@@ -9,9 +9,10 @@ Delivery and carrier times are never features.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -72,6 +73,17 @@ def _feature_stages(numeric: Sequence[str] = NUMERIC_FEATURES):
     ]
 
 
+def stored_model(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """``model`` as saved and loaded again, without its training summary.
+
+    The summary of a binary classifier refers to the session, which can't be sent to tasks
+    once the session has observed metrics, as every write to a ``Warehouse`` does.
+    """
+    path = f"{checkpoint_dir(spark)}/models/{uuid.uuid4().hex}"
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def build_late_delivery_classifier(
     fact: DataFrame, cutoff: dt.date = DEFAULT_CUTOFF, reg_param: float = 0.01
 ) -> DataFrame:
@@ -96,7 +108,7 @@ def build_late_delivery_classifier(
     model = Pipeline(
         stages=[*_feature_stages(), LogisticRegression(maxIter=50, regParam=reg_param, labelCol="label")]
     ).fit(train)
-    scored = model.transform(score)
+    scored = stored_model(model, fact.sparkSession).transform(score)
     return scored.select("order_id", vector_to_array("probability")[1].alias("late_probability"))
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from orderlake.operators.graph import connected_components
@@ -131,6 +132,30 @@ def test_classifier_auc_and_determinism(fact):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, scored.collect()))
 
 
+def test_classifier_scores_after_the_session_observed_metrics(spark):
+    observed = Observation()
+    spark.range(3).observe(observed, F.count(F.lit(1)).alias("rows")).write.format("noop").mode("overwrite").save()
+    assert observed.get["rows"] == 3
+    # Made-up orders: those with a short promise arrive late.
+    fact = spark.range(40).select(
+        F.col("id").cast("string").alias("order_id"),
+        F.expr("timestamp_ntz'2018-06-11 10:00:00' + make_dt_interval(id)").alias("purchased_at"),
+        F.expr("timestamp_ntz'2018-06-11 12:00:00' + make_dt_interval(id)").alias("approved_at"),
+        F.expr("timestamp_ntz'2018-06-21 10:00:00' + make_dt_interval(id)").alias("delivered_at"),
+        F.expr("timestamp_ntz'2018-06-16 10:00:00' + make_dt_interval(id + 10 * (id % 2))").alias("estimated_delivery_at"),
+        F.lit("SP").alias("customer_state"),
+        F.lit(1).alias("item_count"),
+        F.lit(10.0).alias("product_value"),
+        F.lit(2.0).alias("freight_value"),
+        F.lit(False).alias("is_holiday_purchase"),
+        F.lit(True).alias("is_delivered"),
+        F.expr("id % 2 = 0").alias("is_late"),
+    )
+    scored = {int(r[0]): r[1] for r in models.build_late_delivery_classifier(fact).collect()}
+    assert sorted(scored) == list(range(20, 40))
+    assert all((p > 0.5) == (i % 2 == 0) for i, p in scored.items())
+
+
 def test_forecast_is_no_worse_than_the_mean_on_held_out_orders(fact):
     delivered = fact.where(F.col("is_delivered") & F.col("days_to_deliver").isNotNull())
     train = delivered.where(F.col("purchased_at") < "2018-01-01")

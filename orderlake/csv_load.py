@@ -7,7 +7,7 @@ the lines of all others. It returns a receipt of what each column of each file h
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -31,13 +31,15 @@ def load_csv_folder(
     source_name: str = SOURCE_NAME,
     multi_line: bool = True,
     sample_limit: int | None = None,
+    kind_folders: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Publish the bronze tables of the CSV files in ``folder`` and return the load's receipt.
 
     ``kind_of_file`` is an SQL expression over a file's ``path`` and ``source_file``; files of other
     kinds are ignored. See ``read_landed_csv`` for ``source_name`` and ``multi_line``. With
     ``sample_limit`` only that many order lines are taken, the first in landing order, with
-    all lines of their customers and items; the receipt then covers these.
+    all lines of their customers and items; the receipt then covers these. Where kinds have their own
+    folders inside ``folder``, name them in ``kind_folders``: else each file is read once per kind.
     """
     spark = warehouse.spark
     files = landed_headers(spark, folder, source_name).withColumn("kind", F.expr(kind_of_file))
@@ -45,8 +47,8 @@ def load_csv_folder(
     files = warehouse.replace_table("bronze", "_landed_files", files.where(F.col("kind").isin(*KIND_COLUMNS)))
     check_inputs(build_missing_inputs(spark, files))
     loadable = quarantine_headers(warehouse, files)
-    def lines(kind: str, files: DataFrame, paths: str | list[str] = folder, position: str | None = None) -> DataFrame:
-        return read_landed_csv(spark, paths, kind, source_name, multi_line, files, position)
+    def lines(kind: str, files: DataFrame, paths: list[str] | None = None, position: str | None = None) -> DataFrame:
+        return read_landed_csv(spark, paths or (kind_folders or {}).get(kind, folder), kind, source_name, multi_line, files, position)
 
     of_kind = {kind: loadable.where(F.col("kind") == kind) for kind in KIND_COLUMNS}
     if sample_limit is None:

@@ -2,9 +2,8 @@
 
 Landed lines arrive as files (one per landed file) under a folder per kind and
 are read with Spark's file source, oldest file first. Each micro-batch is
-handled by ``foreachBatch``: it reduces the batch to per-key candidates,
-appends them to the keyed tables, and recomputes only the derived rows the
-batch touched. Progress is checkpointed by the stream, and every write of a
+handled by ``foreachBatch``: it appends the batch's lines to the keyed tables
+and recomputes only the derived rows the batch touched. Progress is checkpointed by the stream, and every write of a
 batch can be repeated without changing the result, so a stop and restart
 neither loses nor repeats a line.
 """
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.operators.dedupe import drop_null_keys
+from orderlake.operators.key_filter import KeyFilter
 from orderlake.plans.bronze import build_bronze_lines
 from orderlake.plans.gold import FACT_COLUMNS, build_fact_orders
 from orderlake.plans.silver import (
@@ -46,6 +46,9 @@ ITEM_CANDIDATES = _text_schema(ITEM_COLUMNS)
 # Batches between snapshots of each table a stream keeps.
 COMPACT_EVERY = 8
 
+# Every column of every kind, as in a mixed stream.
+ALL_COLUMNS = tuple(dict.fromkeys([*ORDER_COLUMNS, *CUSTOMER_COLUMNS, *ITEM_COLUMNS]))
+
 LINE_KEYS = {"orders": ["order_id"], "customers": ["customer_id"], "order_items": ["order_id", "order_item_id"]}
 
 
@@ -131,14 +134,13 @@ class OrderUpsert:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         rows = _bronze("orders", batch)
-        touched = rows.select("order_id").distinct()
+        touched = KeyFilter(rows.select("order_id"), batch.count())
         before = self.alerts.current_for(touched, before_batch=batch_id).select("order_id")
         self.orders.append(rows, batch_id)
         now = self.current_alerts(self.orders.current_for(touched))
         # New or still-active alerts of touched orders, and withdrawals of alerts they no longer meet.
         withdrawn = (
-            before.join(touched, "order_id", "left_semi")
-            .join(now.select("order_id"), "order_id", "left_anti")
+            before.join(now.select("order_id"), "order_id", "left_anti")
             .select(
                 "order_id",
                 F.lit(None).cast("timestamp_ntz").alias("delivered_at"),
@@ -226,9 +228,8 @@ DAILY_SCHEMA = T.StructType(
 
 def tag_kind(lines: DataFrame, kind: str) -> DataFrame:
     """Lines of one kind in the common shape of a mixed stream: kind plus every column of every kind."""
-    all_columns = list(dict.fromkeys([*ORDER_COLUMNS, *CUSTOMER_COLUMNS, *ITEM_COLUMNS]))
     cols = [F.lit(kind).alias("kind")]
-    for c in all_columns:
+    for c in ALL_COLUMNS:
         cols.append(F.col(c) if c in lines.columns and c in KIND_COLUMNS[kind] else F.lit(None).cast("string").alias(c))
     cols.append(F.col("source_file"))
     return lines.select(*cols)
@@ -258,7 +259,8 @@ class FactUpkeep:
     orders of its customers), only their fact rows are recomputed and upserted,
     and the daily table is corrected by the difference between those orders'
     new and previous rows. Joins, shuffles and writes grow with the batch; to find
-    the touched rows, each batch still scans the stored tables once.
+    the touched rows, each batch still scans the stored tables, and drops all others
+    where it reads them.
     """
 
     spark: SparkSession
@@ -292,24 +294,22 @@ class FactUpkeep:
         by_kind = {k: _bronze(k, batch.where(F.col("kind") == k)) for k in KIND_COLUMNS}
         for k, rows in by_kind.items():
             self.tables[k].append(rows, batch_id)
+        lines = batch.count()
         # Orders of changed customers: any order line ever naming them (a superset is harmless).
-        changed_customers = by_kind["customers"].select("customer_id").distinct()
-        via_customers = (
-            self.tables["orders"].candidates().join(changed_customers, "customer_id", "left_semi").select("order_id")
-        )
-        touched = (
+        changed_customers = KeyFilter(by_kind["customers"].select("customer_id"), lines)
+        touched = KeyFilter(
             by_kind["orders"].select("order_id")
             .unionByName(by_kind["order_items"].select("order_id"))
-            .unionByName(via_customers)
-            .distinct()
-            .checkpoint()
+            .unionByName(self.tables["orders"].candidates(changed_customers).select("order_id")),
+            lines,
         )
         # Daily figures of the touched orders as they were before this batch, taken
         # out below; read from rows written before the batch, so a replay is exact.
         old = daily_figures(self.fact.current_for(touched, before_batch=batch_id), -1)
         o = type_orders(self.tables["orders"].current_for(touched))
         items = type_order_items(self.tables["order_items"].current_for(touched))
-        customers = type_customers(self.tables["customers"].current_for(o.select("customer_id").distinct()))
+        named = KeyFilter(self.tables["orders"].candidates(touched).select("customer_id"), lines)
+        customers = type_customers(self.tables["customers"].current_for(named))
         fact = build_fact_orders(o, customers, items, self.holidays, one_holiday_per_date=True)
         self.fact.upsert(fact.withColumn("removed", F.lit(False)), batch_id)
         delta = (
@@ -317,7 +317,7 @@ class FactUpkeep:
             .groupBy("purchase_date")
             .agg(*[F.sum(c).alias(c) for c in ("orders", "delivered_orders", "late_orders", "total_value")])
         )
-        before = self.daily.current_for(delta.select("purchase_date"), before_batch=batch_id)
+        before = self.daily.current(before_batch=batch_id)
         b = before.select("purchase_date", *[F.col(c).alias(f"_{c}") for c in ("orders", "delivered_orders", "late_orders", "total_value")])
         summed = delta.join(b, "purchase_date", "left").select(
             "purchase_date",
@@ -339,12 +339,25 @@ class FactUpkeep:
 
 
 def mixed_line_stream(spark: SparkSession, paths: dict[str, str], max_files_per_trigger: int = 1) -> DataFrame:
-    """Order, item and customer line files as one stream of tagged lines."""
-    out = None
-    for kind, path in paths.items():
-        s = tag_kind(read_line_stream(spark, path, kind, max_files_per_trigger), kind)
-        out = s if out is None else out.unionByName(s)
-    return out
+    """Order, item and customer line files as one stream of tagged lines, oldest file first whatever its kind.
+
+    So the lines of an order mostly come in one batch, as they land about the same time.
+    ``paths`` gives each kind's folder; the folders lie side by side. A batch takes up to
+    ``max_files_per_trigger`` files times the number of kinds.
+    """
+    parents = {path.rstrip("/").rpartition("/")[0] for path in paths.values()}
+    if len(parents) != 1:
+        raise ValueError(f"the folders of a mixed stream must lie side by side: {', '.join(paths.values())}")
+    kinds = {path.rstrip("/").rpartition("/")[2]: kind for kind, path in paths.items()}
+    lines = (
+        spark.readStream.schema(T.StructType([T.StructField(c, T.StringType()) for c in (*ALL_COLUMNS, "source_file")]))
+        .option("maxFilesPerTrigger", max_files_per_trigger * len(paths))
+        .option("latestFirst", "false")
+        .parquet(f"{parents.pop()}/{{{','.join(kinds)}}}")
+    )
+    folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+    kind = F.coalesce(*[F.when(folder == name, F.lit(kind)) for name, kind in kinds.items()])
+    return lines.select(kind.alias("kind"), *ALL_COLUMNS, "source_file")
 
 
 @dataclass

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.operators.dedupe import keep_first
+from orderlake.operators.key_filter import KeyFilter
 
 BATCH = "batch_id"
 SNAPSHOT_LOG_SCHEMA = T.StructType([T.StructField("upto", T.LongType()), T.StructField("path", T.StringType())])
@@ -35,6 +36,10 @@ class _BatchFolders:
     spark: SparkSession
     root: str
     schema: T.StructType
+    keys: list[str]
+
+    # From so many rows on, a read first finds the keys that are stored more than once.
+    many_rows = 100_000
 
     @property
     def _stored_schema(self) -> T.StructType:
@@ -46,7 +51,8 @@ class _BatchFolders:
         self.spark.createDataFrame([], SNAPSHOT_LOG_SCHEMA).write.mode("append").parquet(f"{self.root}/_snapshot_log")
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("append").parquet(f"{self.root}/{BATCH}={batch_id}")
+        # Ids are random text, which the default codec hardly shortens.
+        rows.select(*self.schema.fieldNames()).write.mode("append").option("compression", "zstd").parquet(f"{self.root}/{BATCH}={batch_id}")
 
     def _latest_snapshot(self):
         # Read once per table object: snapshots are recorded only by ``compact``
@@ -71,11 +77,21 @@ class _BatchFolders:
     def _resolve(self, rows: DataFrame) -> DataFrame:
         raise NotImplementedError
 
+    def _choose(self, rows: DataFrame) -> DataFrame:
+        """As ``_resolve``, but of many rows it shuffles only those whose key has several: most keys are written once."""
+        count = rows.count()
+        if count < self.many_rows:
+            return self._resolve(rows)
+        hashed = rows.withColumn("_key", F.xxhash64(*self.keys))
+        several = hashed.groupBy("_key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+        several = KeyFilter(several.select("_key"), count // 4)
+        return self._resolve(several.keep(hashed)).unionByName(several.leave(hashed)).drop("_key")
+
     def compact(self, upto_batch: int) -> None:
         """Snapshot the state of batches up to ``upto_batch``, then record it."""
-        state = self._resolve(self._stored(before_batch=upto_batch + 1))
+        state = self._choose(self._stored(before_batch=upto_batch + 1))
         path = f"{self.root}/_snapshots/upto={upto_batch}-{uuid.uuid4().hex[:8]}"
-        state.write.parquet(path)
+        state.write.option("compression", "zstd").parquet(path)
         self.spark.createDataFrame([(upto_batch, path)], SNAPSHOT_LOG_SCHEMA).write.mode("append").parquet(
             f"{self.root}/_snapshot_log"
         )
@@ -100,25 +116,24 @@ class CandidateTable(_BatchFolders):
         self.preference = preference
 
     def append(self, candidates: DataFrame, batch_id: int) -> None:
-        """Add a batch's candidates (the batch-local first row per key)."""
-        self._write(keep_first(candidates, self.keys, self.preference(candidates)), batch_id)
+        """Add a batch's candidates as they are: reads choose the first row per key, so nothing is shuffled here."""
+        self._write(candidates, batch_id)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         # Keeps the batch id of each winner, so a snapshot can be read like a batch.
         return keep_first(rows, self.keys, self.preference(rows))
 
-    def candidates(self) -> DataFrame:
-        return self._stored().select(*self.schema.fieldNames())
+    def candidates(self, keys: KeyFilter) -> DataFrame:
+        """All stored rows that pass ``keys``, a filter on any column."""
+        return keys.keep(self._stored()).select(*self.schema.fieldNames())
 
     def current(self) -> DataFrame:
         """The first row per key over all batches."""
-        return self._resolve(self._stored()).select(*self.schema.fieldNames())
+        return self._choose(self._stored()).select(*self.schema.fieldNames())
 
-    def current_for(self, keys: DataFrame) -> DataFrame:
-        """Current rows whose key columns match a row of ``keys`` (a semi join on the
-        columns ``keys`` has, before the choice)."""
-        rows = self._stored().join(keys, list(keys.columns), "left_semi")
-        return self._resolve(rows).select(*self.schema.fieldNames())
+    def current_for(self, keys: KeyFilter) -> DataFrame:
+        """Current rows that pass ``keys``, a filter on key columns (applied before the choice)."""
+        return self._resolve(keys.keep(self._stored())).select(*self.schema.fieldNames())
 
 
 class LatestTable(_BatchFolders):
@@ -138,9 +153,10 @@ class LatestTable(_BatchFolders):
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         # A batch replayed after a restart writes its rows again, and sums of doubles can then differ
-        # in the last bit. The full order picks the same one of them in every read.
-        order = [F.col(BATCH).desc()] + [F.col(c).asc_nulls_last() for c in self.schema.fieldNames() if c not in self.keys]
-        return keep_first(rows, self.keys, order)
+        # in the last bit. A hash of the whole row picks the same one of them in every read, also in
+        # reads of a few columns, which then needn't shuffle the others.
+        hashed = rows.withColumn("_row", F.xxhash64(*self.schema.fieldNames()))
+        return keep_first(hashed, self.keys, [F.col(BATCH).desc(), F.col("_row")]).drop("_row")
 
     def _visible(self, latest: DataFrame) -> DataFrame:
         if self.deleted:
@@ -149,13 +165,13 @@ class LatestTable(_BatchFolders):
 
     def current(self, before_batch: int | None = None) -> DataFrame:
         """Current rows, or the rows as they were before batch ``before_batch``."""
-        return self._visible(self._resolve(self._stored(before_batch)))
+        return self._visible(self._choose(self._stored(before_batch)))
 
-    def current_for(self, keys: DataFrame, before_batch: int | None = None) -> DataFrame:
-        """Current rows of the given keys only (semi join before the choice)."""
-        return self._visible(self._resolve(self._stored(before_batch).join(keys, list(keys.columns), "left_semi")))
+    def current_for(self, keys: KeyFilter, before_batch: int | None = None) -> DataFrame:
+        """Current rows that pass ``keys``, a filter on the key (applied before the choice)."""
+        return self._visible(self._resolve(keys.keep(self._stored(before_batch))))
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows one batch wrote, one per key however often it was replayed."""
         rows = self.spark.read.schema(self._stored_schema).parquet(self.root).where(F.col(BATCH) == batch_id)
-        return self._resolve(rows).select(*self.schema.fieldNames())
+        return self._choose(rows).select(*self.schema.fieldNames())

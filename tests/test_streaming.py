@@ -1,10 +1,13 @@
 """Streaming upkeep of the order fact, batch by batch, on made-up lines."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.operators.key_filter import KeyFilter
 from orderlake.sources.tables import CUSTOMER_COLUMNS, ITEM_COLUMNS, ORDER_COLUMNS
-from orderlake.streaming.jobs import FactUpkeep, tag_kind
+from orderlake.streaming.jobs import FactUpkeep, mixed_line_stream, tag_kind
 
 
 def lines(spark, kind, columns, *rows):
@@ -49,3 +52,29 @@ def test_late_lines_correct_earlier_days(spark, job):
     job.process(lines(spark, "customers", CUSTOMER_COLUMNS, ("c1", "u1", "1", "X", "sp")), 3)
     assert daily(job) == {1: (1, 1, 1, 0.0), 3: (1, 1, 1, 8.0)}
     assert {(r.order_id, r.customer_state, r.total_value) for r in job.fact_orders().collect()} == {("o1", "SP", 0.0), ("o2", "SP", 8.0)}
+
+
+def test_rows_of_other_keys_are_dropped_without_a_shuffle(spark):
+    keys = spark.range(0, 1000, 10).selectExpr("cast(id as string) AS k")
+    rows = spark.range(1000).selectExpr("cast(id as string) AS k", "id").unionByName(spark.sql("SELECT cast(NULL AS string) AS k, -1L AS id"))
+    wanted = KeyFilter(keys, 100)
+    kept, left = ({r.id for r in part(rows).collect()} for part in (wanted.keep, wanted.leave))
+    assert set(range(0, 1000, 10)) <= kept and len(kept) < 120
+    assert kept | left == {-1, *range(1000)} and not kept & left and -1 in left
+    assert "hashpartitioning" not in wanted.keep(rows)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_mixed_stream_takes_the_oldest_files_whatever_their_kind(spark, tmp_path):
+    columns = {"orders": ORDER_COLUMNS, "customers": CUSTOMER_COLUMNS, "order_items": ITEM_COLUMNS}
+    landed = [("orders", "a"), ("orders", "b"), ("order_items", "c"), ("customers", "d")]
+    for at, (kind, name) in enumerate(landed):
+        row = spark.createDataFrame([("x",) * len(columns[kind]) + (name,)], [*columns[kind], "source_file"])
+        (tmp_path / kind).mkdir(exist_ok=True)
+        row.toPandas().to_parquet(tmp_path / kind / f"{name}.parquet")
+        os.utime(tmp_path / kind / f"{name}.parquet", (1_000_000 + at,) * 2)
+    batches = []
+    stream = mixed_line_stream(spark, {kind: str(tmp_path / kind) for kind in columns})
+    stream.writeStream.foreachBatch(lambda df, _: batches.append(sorted((r.kind, r.source_file) for r in df.collect()))).trigger(
+        availableNow=True
+    ).option("checkpointLocation", str(tmp_path / "checkpoint")).start().awaitTermination()
+    assert batches == [[("order_items", "c"), ("orders", "a"), ("orders", "b")], [("customers", "d")]]

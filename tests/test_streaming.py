@@ -54,6 +54,16 @@ def test_late_lines_correct_earlier_days(spark, job):
     assert {(r.order_id, r.customer_state, r.total_value) for r in job.fact_orders().collect()} == {("o1", "SP", 0.0), ("o2", "SP", 8.0)}
 
 
+def test_reads_of_many_rows_choose_among_repeated_keys_only(spark, job):
+    for table in (job.fact, job.daily, *job.tables.values()):
+        table.many_rows = 0
+    job.process(lines(spark, "orders", ORDER_COLUMNS, order("o1", 1), order("o2", 1), order("o2", 2)), 0)
+    job.process(lines(spark, "order_items", ITEM_COLUMNS, ("o2", "1", "p", "s", None, "7", "1")), 1)
+    assert daily(job) == {1: (1, 1, 1, 0.0), 2: (1, 1, 1, 8.0)}
+    assert sorted((r.order_id, r.total_value) for r in job.fact_orders().collect()) == [("o1", 0.0), ("o2", 8.0)]
+    assert job.tables["orders"].current().count() == 2
+
+
 def test_rows_of_other_keys_are_dropped_without_a_shuffle(spark):
     keys = spark.range(0, 1000, 10).selectExpr("cast(id as string) AS k")
     rows = spark.range(1000).selectExpr("cast(id as string) AS k", "id").unionByName(spark.sql("SELECT cast(NULL AS string) AS k, -1L AS id"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.jobs import GOLD_TABLES, LINE_TABLES, SILVER_TABLES, run_gold_refresh, run_silver_refresh
+from orderlake.operators.key_filter import KeyFilter, without_keys
 from orderlake.warehouse import Warehouse
 
 LAYERS = {"bronze": (*LINE_TABLES, "holidays"), "silver": SILVER_TABLES, "gold": GOLD_TABLES}
@@ -28,12 +29,14 @@ def remaining_lines(customers: DataFrame, orders: DataFrame, items: DataFrame, p
     orders. Ids match as exact text; a missing id ties nothing together.
     """
     persons = keys(persons, "customer_unique_id")
-    customer_ids = keys(customers.join(persons, "customer_unique_id", "left_semi"), "customer_id")
-    order_ids = keys(orders.join(customer_ids, "customer_id", "left_semi"), "order_id")
+    named = KeyFilter(persons, persons.count()).keep(customers)
+    customer_ids = keys(named.join(persons, "customer_unique_id", "left_semi"), "customer_id")
+    bought = KeyFilter(customer_ids, customer_ids.count()).keep(orders)
+    order_ids = keys(bought.join(customer_ids, "customer_id", "left_semi"), "order_id")
     return {
-        "customers": customers.join(persons, "customer_unique_id", "left_anti").join(customer_ids, "customer_id", "left_anti"),
-        "orders": orders.join(customer_ids, "customer_id", "left_anti").join(order_ids, "order_id", "left_anti"),
-        "order_items": items.join(order_ids, "order_id", "left_anti"),
+        "customers": without_keys(without_keys(customers, persons), customer_ids),
+        "orders": without_keys(without_keys(orders, customer_ids), order_ids),
+        "order_items": without_keys(items, order_ids),
     }
 
 

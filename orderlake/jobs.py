@@ -130,9 +130,9 @@ def run_silver_refresh(
     """
     b = {t: warehouse.table("bronze", t) for t in SILVER_TABLES} | (bronze or {})
     built = {
-        "orders": build_silver_orders(b["orders"]),
-        "customers": build_silver_customers(b["customers"]),
-        "order_items": build_silver_order_items(b["order_items"]),
+        "orders": build_silver_orders(b["orders"], stored=True),
+        "customers": build_silver_customers(b["customers"], stored=True),
+        "order_items": build_silver_order_items(b["order_items"], stored=True),
         "holidays": build_silver_holidays(b["holidays"]),
     }
     written = {t: warehouse.replace_table("silver", t, df) for t, df in built.items()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from orderlake.session import checkpoint_dir
 # Slots per expected key, and the fewest and most slots: 128 KB and 64 MB of bits.
 SLOTS_PER_KEY, FEWEST_SLOTS, MOST_SLOTS = 16, 1 << 20, 1 << 29
 
+# From so many rows on, it pays to find the repeated keys before choosing a row of each.
+MANY_ROWS = 100_000
+
 
 class KeyFilter:
     """One bit for each slot that a key of the set hashes to.
@@ -48,3 +53,26 @@ class KeyFilter:
         passes = F.col(self.key).isNotNull() & (F.getbit(byte, (at % 8).cast("int")) == 1)
         joined = rows.join(F.broadcast(self.bits), F.bitmap_bucket_number(self._slot()) == F.col("_bucket"), "left")
         return joined.withColumn("_passes", F.coalesce(passes, F.lit(False)))
+
+
+def choose_among_repeated(
+    rows: DataFrame, keys: Sequence[str], choose: Callable[[DataFrame], DataFrame], many_rows: int = MANY_ROWS
+) -> DataFrame:
+    """``choose(rows)``, where ``choose`` keeps one row of each key, for stored rows whose keys mostly come once.
+
+    Of many rows only those whose key has several are shuffled. They are found by a hash of
+    the key, at the cost of two more scans.
+    """
+    count = rows.count()
+    if count < many_rows:
+        return choose(rows)
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    several = hashed.groupBy("_key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
+    several = KeyFilter(several.select("_key"), count // 4)
+    return choose(several.keep(hashed).drop("_key")).unionByName(several.leave(hashed).drop("_key"))
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key isn't among ``keys``, few of all: rows that the filter rules out aren't shuffled."""
+    few = KeyFilter(keys, keys.count())
+    return few.leave(rows).unionByName(few.keep(rows).join(keys, few.key, "left_anti"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.casts import parse_date, parse_double, parse_int, parse_timestamp
 from orderlake.functions.text import clean_lower, clean_trim, clean_upper
 from orderlake.operators.dedupe import asc_last, drop_null_keys, keep_first
+from orderlake.operators.key_filter import choose_among_repeated
 from orderlake.plans import bronze
 from orderlake.sources.holidays import DEFAULT_SOURCE_TAG, STANDARD_RUN_TIME
 from orderlake.sources.tables import ORDER_TIMESTAMP_COLUMNS, RawTables
@@ -101,22 +102,33 @@ def type_order_items(df: DataFrame) -> DataFrame:
     )
 
 
-def build_silver_orders(bronze_orders: DataFrame) -> DataFrame:
-    """One row per order id: the preferred raw line, then cleaned and typed."""
+def _preferred(rows: DataFrame, keys: list[str], preference, stored: bool) -> DataFrame:
+    def choose(some: DataFrame) -> DataFrame:
+        return keep_first(some, keys, preference(some))
+
+    return choose_among_repeated(rows, keys, choose) if stored else choose(rows)
+
+
+def build_silver_orders(bronze_orders: DataFrame, stored: bool = False) -> DataFrame:
+    """One row per order id: the preferred raw line, then cleaned and typed.
+
+    With ``stored``, as for the other line tables, the lines are scanned first for the
+    keys that are repeated, and only their lines are shuffled; use it when bronze is stored.
+    """
     rows = drop_null_keys(bronze_orders, ["order_id"])
-    return type_orders(keep_first(rows, ["order_id"], order_preference(rows)))
+    return type_orders(_preferred(rows, ["order_id"], order_preference, stored))
 
 
-def build_silver_customers(bronze_customers: DataFrame) -> DataFrame:
+def build_silver_customers(bronze_customers: DataFrame, stored: bool = False) -> DataFrame:
     """One row per customer id with integer zip prefix, lower-case city, upper-case state."""
     rows = drop_null_keys(bronze_customers, ["customer_id"])
-    return type_customers(keep_first(rows, ["customer_id"], customer_preference(rows)))
+    return type_customers(_preferred(rows, ["customer_id"], customer_preference, stored))
 
 
-def build_silver_order_items(bronze_items: DataFrame) -> DataFrame:
+def build_silver_order_items(bronze_items: DataFrame, stored: bool = False) -> DataFrame:
     """One row per raw (order id, item number) text pair, typed after the choice."""
     rows = drop_null_keys(bronze_items, ["order_id", "order_item_id"])
-    return type_order_items(keep_first(rows, ["order_id", "order_item_id"], item_preference(rows)))
+    return type_order_items(_preferred(rows, ["order_id", "order_item_id"], item_preference, stored))
 
 
 def build_silver_holidays(bronze_holidays: DataFrame) -> DataFrame:

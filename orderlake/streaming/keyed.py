@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.operators.dedupe import keep_first
-from orderlake.operators.key_filter import KeyFilter
+from orderlake.operators.key_filter import MANY_ROWS, KeyFilter, choose_among_repeated
 
 BATCH = "batch_id"
 SNAPSHOT_LOG_SCHEMA = T.StructType([T.StructField("upto", T.LongType()), T.StructField("path", T.StringType())])
@@ -39,7 +39,7 @@ class _BatchFolders:
     keys: list[str]
 
     # From so many rows on, a read first finds the keys that are stored more than once.
-    many_rows = 100_000
+    many_rows = MANY_ROWS
 
     @property
     def _stored_schema(self) -> T.StructType:
@@ -79,13 +79,7 @@ class _BatchFolders:
 
     def _choose(self, rows: DataFrame) -> DataFrame:
         """As ``_resolve``, but of many rows it shuffles only those whose key has several: most keys are written once."""
-        count = rows.count()
-        if count < self.many_rows:
-            return self._resolve(rows)
-        hashed = rows.withColumn("_key", F.xxhash64(*self.keys))
-        several = hashed.groupBy("_key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
-        several = KeyFilter(several.select("_key"), count // 4)
-        return self._resolve(several.keep(hashed)).unionByName(several.leave(hashed)).drop("_key")
+        return choose_among_repeated(rows, self.keys, self._resolve, self.many_rows)
 
     def compact(self, upto_batch: int) -> None:
         """Snapshot the state of batches up to ``upto_batch``, then record it."""

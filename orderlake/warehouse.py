@@ -60,6 +60,7 @@ class Warehouse:
     def _write(self, df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
         counted = Observation()
         writer: DataFrameWriter = df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        writer = writer.option("compression", "zstd")  # ids are random text, which the default codec hardly shortens
         (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
         self._rows[path] = counted.get["rows"]
 

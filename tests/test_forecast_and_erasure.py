@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake import jobs
+from orderlake.operators.dedupe import keep_first
+from orderlake.operators.key_filter import choose_among_repeated, without_keys
 from orderlake.erasure import erase_persons
 from orderlake.plans import forecast, gold, silver
 from orderlake.sources.tables import RawTables
@@ -71,3 +73,22 @@ def test_erased_persons_are_in_no_file_of_the_warehouse(spark, sf0001, tmp_path)
     again = erase_persons(warehouse, requests).collect()
     assert all(r.rows_before == r.rows_after == counts[r.layer, r.table_name][1] for r in again)
     assert files == sorted(map(str, Path(warehouse.root).rglob("*.parquet")))
+
+
+def test_rows_of_few_keys_are_taken_out(spark):
+    rows = spark.range(2000).selectExpr("cast(id % 1000 AS string) AS k", "id").unionByName(spark.sql("SELECT cast(NULL AS string) AS k, -1L AS id"))
+    left = without_keys(rows, spark.createDataFrame([("7",), ("12",)], "k string"))
+    assert sorted(r.id for r in left.collect()) == [i for i in range(-1, 2000) if i % 1000 not in (7, 12) or i < 0]
+
+
+def test_only_repeated_keys_are_chosen_among(spark):
+    rows = spark.createDataFrame([("a", "1", 1), ("a", "1", 2), ("a", "2", 3), ("b", "1", 4), ("b", "1", 4)], "k string, n string, v int")
+    seen = []
+
+    def choose(some):
+        seen.append(some)
+        return keep_first(some, ["k", "n"], [some["v"].desc()])
+
+    chosen = choose_among_repeated(rows, ["k", "n"], choose, many_rows=0)
+    assert sorted(map(tuple, chosen.collect())) == [("a", "1", 2), ("a", "2", 3), ("b", "1", 4)]
+    assert ("a", "2", 3) not in map(tuple, seen[0].collect())

@@ -10,6 +10,7 @@ neither loses nor repeats a line.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -281,16 +282,18 @@ class FactUpkeep:
         self.daily.initialize()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._process(batch, batch_id)
-            if (batch_id + 1) % self.compact_every == 0:
-                for t in (*self.tables.values(), self.fact, self.daily):
-                    t.compact(batch_id)
-        finally:
-            batch.unpersist()
+        with ExitStack() as kept:
+            self._process(batch, batch_id, kept)
+        if (batch_id + 1) % self.compact_every == 0:
+            for t in (*self.tables.values(), self.fact, self.daily):
+                t.compact(batch_id)
 
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, batch: DataFrame, batch_id: int, kept: ExitStack) -> None:
+        def keep(rows: DataFrame) -> DataFrame:
+            kept.callback(rows.persist().unpersist)
+            return rows
+
+        keep(batch)
         by_kind = {k: _bronze(k, batch.where(F.col("kind") == k)) for k in KIND_COLUMNS}
         for k, rows in by_kind.items():
             self.tables[k].append(rows, batch_id)
@@ -306,10 +309,11 @@ class FactUpkeep:
         # Daily figures of the touched orders as they were before this batch, taken
         # out below; read from rows written before the batch, so a replay is exact.
         old = daily_figures(self.fact.current_for(touched, before_batch=batch_id), -1)
-        o = type_orders(self.tables["orders"].current_for(touched))
-        items = type_order_items(self.tables["order_items"].current_for(touched))
-        named = KeyFilter(self.tables["orders"].candidates(touched).select("customer_id"), lines)
-        customers = type_customers(self.tables["customers"].current_for(named))
+        order_lines = keep(self.tables["orders"].candidates(touched))
+        named = KeyFilter(order_lines.select("customer_id"), lines)
+        o = type_orders(self.tables["orders"].current_among(order_lines))
+        items = type_order_items(self.tables["order_items"].current_among(keep(self.tables["order_items"].candidates(touched))))
+        customers = type_customers(self.tables["customers"].current_among(keep(self.tables["customers"].candidates(named))))
         fact = build_fact_orders(o, customers, items, self.holidays, one_holiday_per_date=True)
         self.fact.upsert(fact.withColumn("removed", F.lit(False)), batch_id)
         delta = (

@@ -129,6 +129,14 @@ class CandidateTable(_BatchFolders):
         """Current rows that pass ``keys``, a filter on key columns (applied before the choice)."""
         return self._resolve(keys.keep(self._stored())).select(*self.schema.fieldNames())
 
+    def current_among(self, candidates: DataFrame) -> DataFrame:
+        """The first row per key of ``candidates``, which hold all stored rows of their keys.
+
+        They are read several times if there are many, so persist them first. Columns that only
+        the choice needs are then shuffled for repeated keys alone.
+        """
+        return self._choose(candidates)
+
 
 class LatestTable(_BatchFolders):
     """Rows upserted by key: each batch writes the new rows of the keys it

@@ -64,6 +64,17 @@ def test_reads_of_many_rows_choose_among_repeated_keys_only(spark, job):
     assert job.tables["orders"].current().count() == 2
 
 
+def test_lines_of_a_batch_are_chosen_by_shuffling_repeated_keys_only(spark, job):
+    items = job.tables["order_items"]
+    items.many_rows = 0
+    rows = [("o1", "1", "p", "s", "2018-01-02", "7", "1"), ("o1", "1", "q", "s", "2018-01-03", "8", "1"), ("o2", "1", "p", "s", None, "5", "1")]
+    items.append(lines(spark, "order_items", ITEM_COLUMNS, *rows).select(*ITEM_COLUMNS, *[F.lit("f").alias(c) for c in ("_ingestion_source_file", "_ingestion_layer")]), 0)
+    chosen = items.current_among(items.candidates(KeyFilter(spark.createDataFrame([("o1",), ("o2",)], "order_id string"), 2)))
+    assert sorted((r.order_id, r.product_id) for r in chosen.collect()) == [("o1", "q"), ("o2", "p")]
+    repeated, single = chosen._jdf.queryExecution().optimizedPlan().children().mkString("\n---\n").split("\n---\n")
+    assert "Window" in repeated and "Window" not in single
+
+
 def test_rows_of_other_keys_are_dropped_without_a_shuffle(spark):
     keys = spark.range(0, 1000, 10).selectExpr("cast(id as string) AS k")
     rows = spark.range(1000).selectExpr("cast(id as string) AS k", "id").unionByName(spark.sql("SELECT cast(NULL AS string) AS k, -1L AS id"))

@@ -17,11 +17,28 @@ ITEM_KEY = ["order_id", "order_item_id"]
 LINE_FATES = ("null_key", "repeated", "superseded", "orphan", "in_fact")
 
 
+CUBE_DIMENSIONS = ("month", "customer_state", "status_id")
+# Orders of the dimensions in which every set of them leads one.
+CUBE_SORTS = (CUBE_DIMENSIONS, ("customer_state", "status_id", "month"), ("status_id", "month", "customer_state"))
+
+
+def first_of_buyer(kept: frozenset[str]) -> Column:
+    """Whether a row is its buyer's first with its values of the ``kept`` dimensions.
+
+    Rows of unknown buyers are spread by ``_spread``, which is NULL for all others.
+    """
+    order = next(o for o in CUBE_SORTS if kept == set(o[: len(kept)]))
+    rows = Window.partitionBy("customer_unique_id", "_spread").orderBy(*order)
+    values = F.struct(F.lit(True), *order[: len(kept)])
+    return F.col("customer_unique_id").isNotNull() & ~values.eqNullSafe(F.lag(values).over(rows))
+
+
 def build_dashboard_cube(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders, buyers, lateness and value for each mix of month, state and status, with all subtotals.
 
-    ``fact`` needs no customer place. Orders are totalled per customer id before the join and
-    per person before the cube, which then multiplies far fewer rows than there are orders.
+    ``fact`` needs no customer place. Buyers of a subtotal can't be added up from its details, so
+    each buyer's rows are brought together and marked where they are the first for a subtotal.
+    All measures are then sums: the rows are added up per detail, and only the details are cubed.
     """
     measures = ["orders", "delivered_orders", "late_orders", "total_value"]
     per_customer = fact.groupBy("customer_id", month_of("purchase_date_id").alias("month"), "status_id").agg(
@@ -30,18 +47,25 @@ def build_dashboard_cube(fact: DataFrame, customers: DataFrame) -> DataFrame:
         F.count_if(F.col("is_delivered") & F.col("is_late")).alias("late_orders"),
         F.sum("total_value").alias("total_value"),
     )
-    per_person = (
-        per_customer.join(customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id", "left")
-        .groupBy("month", "customer_state", "status_id", "customer_unique_id")
-        .agg(*[F.sum(m).alias(m) for m in measures])
+    spread = F.when(F.col("customer_unique_id").isNull(), F.xxhash64("customer_id", "month", "status_id"))
+    rows = per_customer.join(
+        customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id", "left"
+    ).select("customer_unique_id", *CUBE_DIMENSIONS, *measures, spread.alias("_spread"))
+    # As grouping_id() numbers them: a bit for each dimension that is totalled, the last dimension's the lowest.
+    kept_sets = [frozenset(d for bit, d in zip((4, 2, 1), CUBE_DIMENSIONS, strict=True) if not totalled & bit) for totalled in range(8)]
+    buyers = [f"_buyers_{totalled}" for totalled in range(8)]
+    details = (
+        rows.select("*", *[first_of_buyer(kept).alias(name) for kept, name in zip(kept_sets, buyers, strict=True)])
+        .groupBy(*CUBE_DIMENSIONS)
+        .agg(*[F.sum(m).alias(m) for m in measures], *[F.count_if(name).alias(name) for name in buyers])
     )
     return (
-        per_person.cube("month", "customer_state", "status_id")
+        details.cube(*CUBE_DIMENSIONS)
         .agg(
             (F.grouping("month") == 1).alias("all_months"),
             (F.grouping("customer_state") == 1).alias("all_states"),
             (F.grouping("status_id") == 1).alias("all_statuses"),
-            F.count_distinct("customer_unique_id").alias("buyers"),
+            F.get(F.array(*[F.sum(name) for name in buyers]), F.grouping_id().cast("int")).alias("buyers"),
             *[F.sum(m).alias(m) for m in measures],
         )
         .select(

@@ -99,3 +99,24 @@ def test_reports_agree_with_the_order_fact(spark, tables, request):
     assert {s: r.orders for s, r in by_state.items()} == {r[0]: r[1] for r in fact.groupBy("customer_state").count().collect()}
     assert total.late_orders == fact.where("is_delivered and is_late").count()
     assert total.buyers <= sum(r.buyers for r in by_state.values())
+
+
+def test_cube_counts_a_buyer_once_in_every_subtotal_without_multiplying_the_orders(spark):
+    day, later = date(2018, 1, 5), date(2018, 2, 5)
+    fact = spark.createDataFrame(
+        [("c1", day, "delivered"), ("c1", later, "delivered"), ("c2", day, "shipped"), ("c3", day, None), ("c4", None, "shipped"), ("c9", day, "shipped")],
+        "customer_id string, purchase_date_id date, status_id string",
+    ).selectExpr("*", "status_id <=> 'delivered' AS is_delivered", "false AS is_late", "1D AS total_value")
+    customers = spark.createDataFrame(
+        [("c1", "u1", "SP"), ("c2", "u1", "RJ"), ("c3", "u2", None), ("c4", None, "SP")],
+        "customer_id string, customer_unique_id string, customer_state string",
+    )
+    cube = sales.build_dashboard_cube(fact, customers)
+    buyers = {tuple(r)[:6]: (r.orders, r.buyers) for r in cube.collect()}
+    january, february = day.replace(day=1), later.replace(day=1)
+    assert buyers[None, None, None, True, True, True] == (6, 2)
+    assert {k[0]: v for k, v in buyers.items() if k[3:] == (False, True, True)} == {january: (4, 2), february: (1, 1), None: (1, 0)}
+    assert {k[1]: v for k, v in buyers.items() if k[3:] == (True, False, True)} == {"SP": (3, 1), "RJ": (1, 1), None: (2, 1)}
+    assert {k[2]: v for k, v in buyers.items() if k[3:] == (True, True, False)} == {"delivered": (2, 1), "shipped": (3, 1), None: (1, 1)}
+    plan = cube._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not any("Expand" in step and "customer_unique_id" in step for step in plan)

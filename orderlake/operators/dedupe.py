@@ -40,15 +40,12 @@ def asc_last(*cols: str) -> list[Column]:
 def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
     """Rows whose count differs between ``left`` and ``right`` (both directions), with
     the side holding the extra copies. Empty exactly when the two are equal as
-    multisets. Compares by grouping, so no row travels to the driver."""
+    multisets. Both sides are counted in one grouping, so each row is shuffled once and
+    none travels to the driver."""
     cols = list(left.columns)
-    a = left.groupBy(*cols).agg(F.count(F.lit(1)).alias("_left"))
-    b = right.groupBy(*cols).agg(F.count(F.lit(1)).alias("_right"))
-    b = b.select(*[F.col(c).alias(f"_r_{i}") for i, c in enumerate(cols)], "_right")
-    cond = [F.col(c).eqNullSafe(F.col(f"_r_{i}")) for i, c in enumerate(cols)]
-    joined = a.join(b, cond, "full_outer").select(
-        *[F.coalesce(F.col(c), F.col(f"_r_{i}")).alias(c) for i, c in enumerate(cols)],
-        F.coalesce(F.col("_left"), F.lit(0)).alias("left_count"),
-        F.coalesce(F.col("_right"), F.lit(0)).alias("right_count"),
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    both = left.select(*cols, one.alias("_left"), none.alias("_right")).unionByName(
+        right.select(*cols, none.alias("_left"), one.alias("_right"))
     )
-    return joined.where(F.col("left_count") != F.col("right_count"))
+    counts = both.groupBy(*cols).agg(F.sum("_left").alias("left_count"), F.sum("_right").alias("right_count"))
+    return counts.where(F.col("left_count") != F.col("right_count"))

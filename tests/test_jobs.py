@@ -337,3 +337,13 @@ def test_full_refresh_on_odd_tables_matches_row_counts(spark, odd, duck_odd, war
     assert_same(counts, duck_odd, TABLE_ROW_COUNTS_SQL)
     assert set(reports) == {"silver", "gold"}
     assert warehouse.table("silver", "_quality_report").count() == 4
+
+
+def test_multisets_are_compared_in_one_grouping(spark):
+    from orderlake.operators.dedupe import multiset_difference
+
+    left = spark.createDataFrame([("a", None), ("a", None), ("b", 1)], "k string, n int")
+    right = spark.createDataFrame([("a", None), ("b", 1), ("c", 2)], "k string, n int")
+    differing = multiset_difference(left, right)
+    assert sorted(map(tuple, differing.collect())) == [("a", None, 2, 1), ("c", 2, 0, 1)]
+    assert "Join" not in differing._jdf.queryExecution().optimizedPlan().toString()

@@ -1,7 +1,8 @@
 """Safe casts from raw text: a value that does not have the exact shape is NULL.
 
-Each rule first trims the text (clean_trim), then checks its shape with an
-anchored pattern, and only then casts. The shape check keeps loose inputs that
+Each rule trims the text (clean_trim), checks its shape with an anchored pattern,
+and only then casts. Text that has the shape as it stands needs no trimming, which
+costs more than the other two steps together. The shape check keeps loose inputs that
 Spark's own cast would accept (such as '2018' as a date) out of typed columns.
 """
 
@@ -24,8 +25,9 @@ DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _shaped(c: str | Column, pattern: str, to: str) -> Column:
-    text = clean_trim(c)
-    return F.when(text.rlike(pattern), text.try_cast(to))
+    text = F.col(c) if isinstance(c, str) else c
+    trimmed = clean_trim(text)
+    return F.when(text.rlike(pattern), text.try_cast(to)).when(trimmed.rlike(pattern), trimmed.try_cast(to))
 
 
 def parse_timestamp(c: str | Column) -> Column:

@@ -98,3 +98,13 @@ def test_timestamp_rule_matches_python(spark):
     got = {r.t: r.ts for r in df.select("t", parse_timestamp("t").alias("ts")).collect()}
     for c in CASES:
         assert got[c] == _py_timestamp(c), c
+
+
+def test_text_of_the_right_shape_is_cast_without_trimming(spark):
+    from orderlake.functions.casts import parse_double
+
+    df = spark.createDataFrame([("1.5",), ("\t1.5\u2003",), ("1,5",), ("\u00a01.5",), (None,)], "t string")
+    parsed = df.select(parse_double("t").alias("v"))
+    assert [r.v for r in parsed.collect()] == [1.5, 1.5, None, None, None]
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE(t#" in plan

@@ -29,7 +29,7 @@ from orderlake.plans.silver import (
     type_order_items,
     type_orders,
 )
-from orderlake.session import checkpoint_dir
+from orderlake.session import bound_listing_tasks, checkpoint_dir
 from orderlake.sources.tables import CUSTOMER_COLUMNS, ITEM_COLUMNS, KIND_COLUMNS, ORDER_COLUMNS
 from orderlake.streaming.keyed import CandidateTable, LatestTable
 
@@ -64,6 +64,7 @@ def line_schema(kind: str) -> T.StructType:
 
 def read_line_stream(spark: SparkSession, path: str, kind: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Landed line files of one kind as a stream, oldest file first."""
+    bound_listing_tasks(spark)
     return (
         spark.readStream.schema(line_schema(kind))
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -353,6 +354,7 @@ def mixed_line_stream(spark: SparkSession, paths: dict[str, str], max_files_per_
     if len(parents) != 1:
         raise ValueError(f"the folders of a mixed stream must lie side by side: {', '.join(paths.values())}")
     kinds = {path.rstrip("/").rpartition("/")[2]: kind for kind, path in paths.items()}
+    bound_listing_tasks(spark)
     lines = (
         spark.readStream.schema(T.StructType([T.StructField(c, T.StringType()) for c in (*ALL_COLUMNS, "source_file")]))
         .option("maxFilesPerTrigger", max_files_per_trigger * len(paths))

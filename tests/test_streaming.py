@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators.key_filter import KeyFilter
+from orderlake.session import LISTING_TASKS
 from orderlake.sources.tables import CUSTOMER_COLUMNS, ITEM_COLUMNS, ORDER_COLUMNS
-from orderlake.streaming.jobs import FactUpkeep, mixed_line_stream, tag_kind
+from orderlake.streaming.jobs import FactUpkeep, mixed_line_stream, read_line_stream, tag_kind
 
 
 def lines(spark, kind, columns, *rows):
@@ -99,3 +100,25 @@ def test_a_mixed_stream_takes_the_oldest_files_whatever_their_kind(spark, tmp_pa
         availableNow=True
     ).option("checkpointLocation", str(tmp_path / "checkpoint")).start().awaitTermination()
     assert batches == [[("order_items", "c"), ("orders", "a"), ("orders", "b")], [("customers", "d")]]
+
+
+def order_lines(spark, *rows):
+    return spark.createDataFrame([(*r, "orders.csv") for r in rows], ", ".join(f"{c} string" for c in (*ORDER_COLUMNS, "source_file")))
+
+
+def test_files_of_a_stream_are_looked_up_in_few_tasks(spark, tmp_path):
+    folder = str(tmp_path / "orders")
+    order_lines(spark, *[order(f"o{i}", 1) for i in range(80)]).withColumn("line_no", F.lit(1).cast("long")).repartition(80).write.parquet(folder)
+    tasks = []
+    before = spark.conf.get(LISTING_TASKS, None)
+    spark.conf.unset(LISTING_TASKS)
+    try:
+        stream = read_line_stream(spark, folder, "orders", 100)
+        tasks.append(int(spark.conf.get(LISTING_TASKS)))
+        spark.conf.set(LISTING_TASKS, "7")
+        read_line_stream(spark, folder, "orders", 100)
+        tasks.append(int(spark.conf.get(LISTING_TASKS)))
+    finally:
+        spark.conf.unset(LISTING_TASKS) if before is None else spark.conf.set(LISTING_TASKS, before)
+    assert stream.isStreaming
+    assert tasks == [4 * spark.sparkContext.defaultParallelism, 7]

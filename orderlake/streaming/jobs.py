@@ -125,33 +125,18 @@ class OrderUpsert:
         self.alerts.initialize()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._process(batch, batch_id)
-            if (batch_id + 1) % self.compact_every == 0:
-                self.orders.compact(batch_id)
-                self.alerts.compact(batch_id)
-        finally:
-            batch.unpersist()
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = _bronze("orders", batch)
-        touched = KeyFilter(rows.select("order_id"), batch.count())
+        self.orders.append(_bronze("orders", batch), batch_id)
+        # The ids are read from the stored lines, so that the landed files are read only once.
+        ids = self.orders.written(batch_id).select("order_id")
+        touched = KeyFilter(ids, ids.count())
         before = self.alerts.current_for(touched, before_batch=batch_id).select("order_id")
-        self.orders.append(rows, batch_id)
-        now = self.current_alerts(self.orders.current_for(touched))
+        now = self.current_alerts(self.orders.current_for(touched)).withColumn("withdrawn", F.lit(False))
         # New or still-active alerts of touched orders, and withdrawals of alerts they no longer meet.
-        withdrawn = (
-            before.join(now.select("order_id"), "order_id", "left_anti")
-            .select(
-                "order_id",
-                F.lit(None).cast("timestamp_ntz").alias("delivered_at"),
-                F.lit(None).cast("timestamp_ntz").alias("estimated_delivery_at"),
-                F.lit(None).cast("long").alias("days_late"),
-                F.lit(True).alias("withdrawn"),
-            )
-        )
-        self.alerts.upsert(now.withColumn("withdrawn", F.lit(False)).unionByName(withdrawn), batch_id)
+        alerts = now.join(before, "order_id", "full_outer")
+        self.alerts.upsert(alerts.withColumn("withdrawn", F.coalesce("withdrawn", F.lit(True))), batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            self.orders.compact(batch_id)
+            self.alerts.compact(batch_id)
 
     @staticmethod
     def current_alerts(order_candidates: DataFrame) -> DataFrame:

@@ -74,6 +74,10 @@ class _BatchFolders:
             rows = rows.where(F.col(BATCH) < before_batch)
         return rows
 
+    def written(self, batch_id: int) -> DataFrame:
+        """The rows one batch wrote, again for each time that it was replayed."""
+        return self.spark.read.schema(self._stored_schema).parquet(self.root).where(F.col(BATCH) == batch_id)
+
     def _resolve(self, rows: DataFrame) -> DataFrame:
         raise NotImplementedError
 
@@ -175,5 +179,4 @@ class LatestTable(_BatchFolders):
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows one batch wrote, one per key however often it was replayed."""
-        rows = self.spark.read.schema(self._stored_schema).parquet(self.root).where(F.col(BATCH) == batch_id)
-        return self._choose(rows).select(*self.schema.fieldNames())
+        return self._choose(self.written(batch_id)).select(*self.schema.fieldNames())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.key_filter import KeyFilter
 from orderlake.session import LISTING_TASKS
 from orderlake.sources.tables import CUSTOMER_COLUMNS, ITEM_COLUMNS, ORDER_COLUMNS
-from orderlake.streaming.jobs import FactUpkeep, mixed_line_stream, read_line_stream, tag_kind
+from orderlake.streaming.jobs import FactUpkeep, OrderUpsert, mixed_line_stream, read_line_stream, tag_kind
 
 
 def lines(spark, kind, columns, *rows):
@@ -106,6 +106,30 @@ def order_lines(spark, *rows):
     return spark.createDataFrame([(*r, "orders.csv") for r in rows], ", ".join(f"{c} string" for c in (*ORDER_COLUMNS, "source_file")))
 
 
+def test_alerts_are_raised_and_withdrawn_from_one_choice_of_the_orders(spark, tmp_path, monkeypatch):
+    job = OrderUpsert(spark, str(tmp_path / "tables"))
+    job.initialize()
+    choices = []
+    upsert = job.alerts.upsert
+
+    def counted(rows, batch_id):
+        choices.append(rows._jdf.queryExecution().optimizedPlan().toString().count("Window [row_number"))
+        upsert(rows, batch_id)
+
+    monkeypatch.setattr(job.alerts, "upsert", counted)
+
+    def process(batch_id, *rows):
+        job.process(order_lines(spark, *rows), batch_id)
+        return {(r.order_id, r.days_late) for r in job.late_alerts().collect()}
+
+    on_time = ("o1", "c1", "delivered", "2018-01-02 08:00:00", None, None, "2018-01-07 08:00:00", "2018-01-08 00:00:00")
+    assert process(0, order("o1", 1), order("o2", 1), (None, *order("o3", 1)[1:])) == {("o1", 1), ("o2", 1)}
+    # A later purchase time replaces the first order's line, which withdraws its alert.
+    assert process(1, on_time, order("o4", 1)) == {("o2", 1), ("o4", 1)}
+    assert process(1, on_time, order("o4", 1)) == {("o2", 1), ("o4", 1)}
+    assert choices == [2, 2, 2]  # of the orders and of the earlier alerts
+
+
 def test_files_of_a_stream_are_looked_up_in_few_tasks(spark, tmp_path):
     folder = str(tmp_path / "orders")
     order_lines(spark, *[order(f"o{i}", 1) for i in range(80)]).withColumn("line_no", F.lit(1).cast("long")).repartition(80).write.parquet(folder)
